@@ -62,9 +62,9 @@ def keyed_previous(df: DataFrame, key: str, order: str, value: str,
                    block_rows: int = DEFAULT_BLOCK_ROWS, default=None, name: str | None = None) -> DataFrame:
     """Attach the key's previous ``value`` in arrival order (``default`` for the first row)."""
     name = name or f"prev_{value}"
-    out = keyed_running(df, [key], [order], [Scan("_prev", "prev", F.col(value))], block_rows)
-    prev = F.col("_prev") if default is None else F.coalesce(F.col("_prev"), F.lit(default))
-    return out.withColumn(name, prev).drop("_prev")
+    out = keyed_running(df, [key], [order], [Scan("_prev_scan", "prev", F.col(value))], block_rows)
+    prev = F.col("_prev_scan") if default is None else F.coalesce(F.col("_prev_scan"), F.lit(default))
+    return out.withColumn(name, prev).drop("_prev_scan")
 
 
 def keyed_history(df: DataFrame, key: str, order: str, value: str, n: int,

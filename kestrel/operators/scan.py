@@ -80,9 +80,12 @@ def keyed_running(df: DataFrame, keys: list[str], order: list[str], scans: list[
 
     ``keys`` partition the series (empty for one series over the whole
     table), ``order`` is a unique arrival order whose first column defines
-    the arrival blocks.
+    the arrival blocks.  If ``df`` already has the block column it is reused
+    (and kept in the output).
     """
-    d = with_arrival_block(df, order[0], block_rows, max_blocks)
+    # A frame that already carries arrival blocks (from an earlier scan over
+    # the same rows) keeps them, so the block statistics are computed once.
+    d = df if BLOCK in df.columns else with_arrival_block(df, order[0], block_rows, max_blocks)
     part = [*keys, BLOCK]
     w = Window.partitionBy(*part).orderBy(*order)
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -115,7 +115,14 @@ def window_fire_points(df: DataFrame, order: str, ts: str, size: int, delay: int
     per_bucket = (df.groupBy(bucket.alias("b"))
                   .agg(F.min(F.when(F.col(ts) - bucket >= F.lit(inner), F.col(order))).alias("within"),
                        F.min(order).alias("whole")))
-    later = keyed_running(per_bucket.withColumn("_desc", -F.col("b")), [], ["_desc"],
+    # The bucket that decides a window's firing may itself hold no rows, so
+    # every window's deciding bucket is added as a candidate.
+    empty = F.lit(None).cast(per_bucket.schema["whole"].dataType)
+    deciding = per_bucket.select((F.col("b") + F.lit(size + shift)).alias("b"),
+                                 empty.alias("within"), empty.alias("whole"))
+    buckets = (per_bucket.unionByName(deciding).groupBy("b")
+               .agg(F.min("within").alias("within"), F.min("whole").alias("whole")))
+    later = keyed_running(buckets.withColumn("_desc", -F.col("b")), [], ["_desc"],
                           [Scan("after", "min_before", F.col("whole"))], block_rows)
     return later.select((F.col("b") - F.lit(shift)).alias("window_end"),
                         F.least(F.col("within"), F.col("after")).alias(f"fire_{order}"))

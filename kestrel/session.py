@@ -40,7 +40,12 @@ def build_session(app_name: str = "kestrel", master: str | None = None,
 
 
 def prepare(spark: SparkSession) -> SparkSession:
-    """Apply the runtime settings the jobs depend on to an existing session."""
+    """Apply the runtime settings the jobs depend on to an existing session.
+
+    Also makes the package's Python functions travel with the tasks that use
+    them (pickled by value), so executors need no installed copy.
+    """
+    _ship_by_value()
     for key, value in SESSION_DEFAULTS.items():
         try:
             spark.conf.set(key, value)
@@ -49,6 +54,17 @@ def prepare(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def _ship_by_value() -> None:
+    from pyspark import cloudpickle
+
+    import kestrel
+
+    try:
+        cloudpickle.register_pickle_by_value(kestrel)
+    except ValueError:
+        pass  # already registered
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 

@@ -18,14 +18,14 @@ def data_dir(sf: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], sf)
 
 
-def duck(root: str, sql: str) -> pd.DataFrame:
+def duck(root: str, sql: str) -> list[tuple]:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
         path = os.path.join(root, f"{t}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    return con.execute(sql).df()
+    return con.execute(sql).fetchall()
 
 
 def _norm(v):
@@ -33,6 +33,8 @@ def _norm(v):
         return None
     if isinstance(v, float) and math.isnan(v):
         return "NaN"
+    if isinstance(v, dict):
+        return tuple(sorted((k, _norm(x)) for k, x in v.items()))
     if isinstance(v, (pd.Timestamp,)):
         if v is pd.NaT:
             return None
@@ -62,7 +64,10 @@ def _norm(v):
         return _norm(pd.Timestamp(v))
     import datetime
     if isinstance(v, datetime.datetime):
-        return _norm(pd.Timestamp(v))
+        if v.tzinfo is None:
+            v = v.replace(tzinfo=datetime.timezone.utc)
+        epoch = datetime.datetime(1970, 1, 1, tzinfo=datetime.timezone.utc)
+        return (v - epoch) // datetime.timedelta(microseconds=1)
     import decimal
     if isinstance(v, decimal.Decimal):
         return int(v) if v == v.to_integral_value() else float(v)
@@ -91,10 +96,8 @@ def _close(a, b, rel):
 def assert_same(spark_df, root: str, sql: str, rel: float = 1e-9, limit_report: int = 5) -> int:
     """Assert that ``spark_df`` and ``sql`` hold the same multiset of rows; returns the row count."""
     columns = spark_df.columns
-    got = rows(spark_df.toPandas(), columns)
-    want_pdf = duck(root, sql)
-    want_pdf.columns = columns
-    want = rows(want_pdf, columns)
+    got = [tuple(_norm(x) for x in r) for r in spark_df.collect()]
+    want = [tuple(_norm(x) for x in r) for r in duck(root, sql)]
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
     got.sort(key=_key)
     want.sort(key=_key)
