@@ -66,11 +66,42 @@ def map_with_setup(df: DataFrame, open_fn: Callable[[int], object],
 
 
 def window_apply(df: DataFrame, key: str, ts: str, size: int,
-                 fn: Callable[[pd.DataFrame], pd.DataFrame], schema: str) -> DataFrame:
+                 fn: Callable[[pd.DataFrame], pd.DataFrame], schema: str,
+                 batched: bool = False) -> DataFrame:
     """Apply ``fn`` to all rows of each key and ``size``-second window at once.
 
-    ``fn`` receives the window's rows with a ``window_start`` column; groups
-    are one key's rows in one window, bounded by the window length.
+    Rows are clustered by ``(key, window_start)`` and sorted, then streamed
+    through :func:`pyspark.sql.DataFrame.mapInPandas`; a window split across
+    two Arrow batches is carried over, so ``fn`` always sees whole windows.
+    With ``batched=False`` ``fn`` gets one window's rows at a time; with
+    ``batched=True`` it gets a frame of several whole windows and must group
+    them itself (much faster for vectorised functions).  Windows are bounded
+    by their length, so no group grows with the table.
     """
     windowed = df.withColumn("window_start", window_start(F.col(ts), size))
-    return windowed.groupBy(key, "window_start").applyInPandas(fn, schema)
+    clustered = (windowed.repartition(key, "window_start")
+                 .sortWithinPartitions(key, "window_start"))
+    keys = [key, "window_start"]
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        carry = None
+        for batch in batches:
+            if carry is not None:
+                batch = pd.concat([carry, batch], ignore_index=True)
+            if batch.empty:
+                continue
+            last = tuple(batch.iloc[-1][k] for k in keys)
+            tail = (batch[keys[0]] == last[0]) & (batch[keys[1]] == last[1])
+            carry, whole = batch[tail], batch[~tail]
+            if not whole.empty:
+                yield from _apply(whole)
+        if carry is not None and not carry.empty:
+            yield from _apply(carry)
+
+    def _apply(frame: pd.DataFrame) -> Iterator[pd.DataFrame]:
+        if batched:
+            yield fn(frame)
+        else:
+            yield pd.concat([fn(g) for _, g in frame.groupby(keys, sort=False)], ignore_index=True)
+
+    return clustered.mapInPandas(run, schema)
