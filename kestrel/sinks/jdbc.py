@@ -38,10 +38,14 @@ def execute(spark: SparkSession, url: str, statement: str, properties: dict | No
 
 
 def merge_statement(table: str, staging: str, key: str, value: str) -> str:
-    """A standard SQL ``MERGE`` that updates matched keys and inserts new ones (no deletes)."""
-    return (f"MERGE INTO {table} t USING {staging} s ON t.{key} = s.{key} "
-            f"WHEN MATCHED THEN UPDATE SET {value} = s.{value} "
-            f"WHEN NOT MATCHED THEN INSERT ({key}, {value}) VALUES (s.{key}, s.{value})")
+    """A standard SQL ``MERGE`` that updates matched keys and inserts new ones (no deletes).
+
+    Column names are quoted the way Spark's JDBC writer creates them.
+    """
+    k, v = f'"{key}"', f'"{value}"'
+    return (f"MERGE INTO {table} t USING {staging} s ON t.{k} = s.{k} "
+            f"WHEN MATCHED THEN UPDATE SET {v} = s.{v} "
+            f"WHEN NOT MATCHED THEN INSERT ({k}, {v}) VALUES (s.{k}, s.{v})")
 
 
 def upsert_latest(df: DataFrame, url: str, table: str, key: str, value: str, order: str,

@@ -18,7 +18,8 @@ def read_envelopes(spark: SparkSession, path: str, record_schema: str) -> tuple[
     files = (spark.read.schema(schema).option("multiLine", "true").option("mode", "PERMISSIVE")
              .option("columnNameOfCorruptRecord", CORRUPT).json(path)
              .withColumn("path", F.input_file_name()))
-    bad = files.where(F.col(CORRUPT).isNotNull()).select("path")
-    good = files.where(F.col(CORRUPT).isNull())
+    unreadable = F.col(CORRUPT).isNotNull() | F.col("RECORDS").isNull()
+    bad = files.where(unreadable).select("path")
+    good = files.where(~unreadable)
     records = good.select("path", F.posexplode("RECORDS").alias("pos", "rec")).select("path", "pos", "rec.*")
     return records, bad
