@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kestrel.operators.running import keyed_previous
-from kestrel.operators.scan import DEFAULT_BLOCK_ROWS, Scan, keyed_running, with_arrival_block
+from kestrel.operators.scan import BLOCK, DEFAULT_BLOCK_ROWS, Scan, keyed_running, plan_blocks
 
 _RISE_OUT = "id STRING, fired_at_us BIGINT"
 
@@ -84,13 +84,16 @@ def rise_alerts(df: DataFrame, key: str, order: str, value: str, clock: str, int
     ``clock`` is a timestamp that never decreases along ``order`` (the
     processing time of each row).
     """
-    base = with_arrival_block(df.select(key, order, value, clock), order, block_rows)
-    prev = keyed_previous(base, key, order, value, block_rows, default=0.0, name="_prev")
+    base = df.select(key, order, value, clock)
+    blocking = plan_blocks(base, order, block_rows)
+    if not blocking.single:
+        base = base.withColumn(BLOCK, blocking.column(order))
+    prev = keyed_previous(base, key, order, value, block_rows, default=0.0, name="_prev", blocking=blocking)
     flagged = prev.select(key, order, clock,
                           (F.col(value) > F.col("_prev")).alias("rise"),
                           (F.col(value) < F.col("_prev")).alias("fall"))
     segs = keyed_running(flagged, [key], [order],
-                         [Scan("_falls", "sum", F.col("fall").cast("long"))], block_rows)
+                         [Scan("_falls", "sum", F.col("fall").cast("long"))], block_rows, blocking=blocking)
     end_us = df.select(F.max(F.unix_micros(F.col(clock)))).scalar()
     staged = segs.select(F.col(key).alias("id"),
                          (F.col("_falls") - F.col("fall").cast("long")).alias("seg"),

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kestrel.operators.scan import DEFAULT_BLOCK_ROWS, Scan, keyed_running
+from kestrel.operators.scan import DEFAULT_BLOCK_ROWS, Blocking, Scan, keyed_running
 
 
 def running_sum(df: DataFrame, key: str, order: str, value: str, ts: str,
@@ -59,10 +59,12 @@ def running_min_latest(df: DataFrame, key: str, order: str, value: str, ts: str,
 
 
 def keyed_previous(df: DataFrame, key: str, order: str, value: str,
-                   block_rows: int = DEFAULT_BLOCK_ROWS, default=None, name: str | None = None) -> DataFrame:
+                   block_rows: int = DEFAULT_BLOCK_ROWS, default=None, name: str | None = None,
+                   blocking: Blocking | None = None) -> DataFrame:
     """Attach the key's previous ``value`` in arrival order (``default`` for the first row)."""
     name = name or f"prev_{value}"
-    out = keyed_running(df, [key], [order], [Scan("_prev_scan", "prev", F.col(value))], block_rows)
+    out = keyed_running(df, [key], [order], [Scan("_prev_scan", "prev", F.col(value))], block_rows,
+                        blocking=blocking)
     prev = F.col("_prev_scan") if default is None else F.coalesce(F.col("_prev_scan"), F.lit(default))
     return out.withColumn(name, prev).drop("_prev_scan")
 

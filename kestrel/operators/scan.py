@@ -32,23 +32,48 @@ MAX_BLOCKS = 1 << 15
 BLOCK = "_arrival_block"
 
 
+@dataclass(frozen=True)
+class Blocking:
+    """How a table is cut into arrival blocks: ``block = (order - lo) div width``."""
+
+    lo: int
+    width: int
+    blocks: int
+
+    @property
+    def single(self) -> bool:
+        return self.blocks <= 1
+
+    def column(self, order_col: str) -> Column:
+        if self.single:
+            return F.lit(0).cast("long")
+        return F.floor((F.col(order_col) - F.lit(self.lo)) / F.lit(self.width)).cast("long")
+
+
+def plan_blocks(df: DataFrame, order_col: str, block_rows: int = DEFAULT_BLOCK_ROWS,
+                max_blocks: int = MAX_BLOCKS) -> Blocking:
+    """Choose arrival blocks of about ``block_rows`` rows from the order column's range and count.
+
+    One small aggregate (minimum, maximum, count) runs to size the blocks; at
+    most ``max_blocks`` blocks are made, so tables of block totals stay small.
+    """
+    lo, hi, n = df.agg(F.min(order_col), F.max(order_col), F.count(F.lit(1))).first()
+    if not n or lo is None or n <= block_rows:
+        return Blocking(int(lo or 0), 1, 1)
+    span = int(hi) - int(lo) + 1
+    width = max(1, -(-span * block_rows // n), -(-span // max_blocks))
+    return Blocking(int(lo), int(width), -(-span // width))
+
+
 def with_arrival_block(df: DataFrame, order_col: str, block_rows: int = DEFAULT_BLOCK_ROWS,
-                       max_blocks: int = MAX_BLOCKS, name: str = BLOCK) -> DataFrame:
+                       max_blocks: int = MAX_BLOCKS, name: str = BLOCK,
+                       blocking: Blocking | None = None) -> DataFrame:
     """Add ``name``: the arrival block of each row, by ranges of ``order_col``.
 
-    Block width is derived from the table's own minimum, maximum and row count
-    through scalar subqueries, so no action runs on the driver.  Blocks are
-    monotone in ``order_col``, hence contiguous in arrival order.
+    Blocks are monotone in ``order_col``, hence contiguous in arrival order.
     """
-    stats = df.select(F.min(order_col).alias("lo"), F.max(order_col).alias("hi"),
-                      F.count(F.lit(1)).alias("n"))
-    lo = stats.select("lo").scalar()
-    hi = stats.select("hi").scalar()
-    n = stats.select("n").scalar()
-    span = (hi - lo).cast("double") + F.lit(1.0)
-    width = F.greatest(F.ceil(span * F.lit(float(block_rows)) / F.greatest(n, F.lit(1))),
-                       F.ceil(span / F.lit(float(max_blocks))), F.lit(1)).cast("double")
-    return df.withColumn(name, F.floor((F.col(order_col) - lo).cast("double") / width).cast("long"))
+    blocking = blocking or plan_blocks(df, order_col, block_rows, max_blocks)
+    return df.withColumn(name, blocking.column(order_col))
 
 
 @dataclass(frozen=True)
@@ -75,7 +100,8 @@ class Scan:
 
 
 def keyed_running(df: DataFrame, keys: list[str], order: list[str], scans: list[Scan],
-                  block_rows: int = DEFAULT_BLOCK_ROWS, max_blocks: int = MAX_BLOCKS) -> DataFrame:
+                  block_rows: int = DEFAULT_BLOCK_ROWS, max_blocks: int = MAX_BLOCKS,
+                  blocking: Blocking | None = None) -> DataFrame:
     """Add the running values in ``scans`` to every row of ``df``.
 
     ``keys`` partition the series (empty for one series over the whole
@@ -85,7 +111,13 @@ def keyed_running(df: DataFrame, keys: list[str], order: list[str], scans: list[
     """
     # A frame that already carries arrival blocks (from an earlier scan over
     # the same rows) keeps them, so the block statistics are computed once.
-    d = df if BLOCK in df.columns else with_arrival_block(df, order[0], block_rows, max_blocks)
+    if BLOCK not in df.columns:
+        blocking = blocking or plan_blocks(df, order[0], block_rows, max_blocks)
+        if blocking.single:
+            return _plain_running(df, keys, order, scans)
+        d = df.withColumn(BLOCK, blocking.column(order[0]))
+    else:
+        d = df
     part = [*keys, BLOCK]
     w = Window.partitionBy(*part).orderBy(*order)
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -173,6 +205,32 @@ def keyed_running(df: DataFrame, keys: list[str], order: list[str], scans: list[
     return joined.select(*df.columns, *out)
 
 
+def _plain_running(df: DataFrame, keys: list[str], order: list[str], scans: list[Scan]) -> DataFrame:
+    """The single-block case: one window per key (the table holds at most one block of rows)."""
+    w = Window.partitionBy(*keys).orderBy(*order) if keys else Window.orderBy(*order)
+    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before = w.rowsBetween(Window.unboundedPreceding, -1)
+    out = []
+    for s in scans:
+        v = s.value
+        if s.kind in ("sum", "min", "max"):
+            col = getattr(F, s.kind)(v).over(upto)
+        elif s.kind in ("max_before", "min_before"):
+            col = (F.max if s.kind == "max_before" else F.min)(v).over(before)
+        elif s.kind == "count":
+            col = F.row_number().over(w).cast("long")
+        elif s.kind == "first":
+            col = F.first(v).over(upto)
+        elif s.kind == "prev":
+            col = F.lag(v).over(w)
+        elif s.kind == "last_n":
+            col = F.collect_list(v).over(w.rowsBetween(-(s.n - 1), 0))
+        else:
+            raise ValueError(f"unknown scan kind {s.kind!r}")
+        out.append(col.alias(s.name))
+    return df.select(*df.columns, *out)
+
+
 def _last_n(arr: Column, n: int) -> Column:
     start = F.greatest(F.size(arr) - F.lit(n - 1), F.lit(1))
     return F.slice(arr, start, F.lit(n))

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kestrel.functions.numbers import DECIMAL_TEXT, epoch_seconds
 from kestrel.functions.readings import reading_line_fields, valid_readings
+from kestrel.functions.text import split_fields, trim_control
 from kestrel.session import prepare
 from kestrel.sources.tables import read_table
 
@@ -35,10 +37,22 @@ def parsed_lines(spark: SparkSession, root: str, extra: list[str] | None = None)
 
 
 def lines_to_readings(raw: DataFrame, extra: list[str] | None = None) -> DataFrame:
-    """Keep the valid lines of a ``(line_id, line, ...)`` frame, typed as readings."""
-    decoded = decode_lines(raw)
-    return decoded.where(F.col("r.valid")).select(
-        "line_id", "r.id", "r.ts", "r.temperature", *(extra or []))
+    """Keep the valid lines of a ``(line_id, line, ...)`` frame, typed as readings.
+
+    The same rule as :func:`kestrel.functions.readings.reading_line_fields`,
+    written as consecutive projections so each field is split, trimmed and
+    matched once per line.
+    """
+    keep = ["line_id", *(extra or [])]
+    parts = raw.select(*keep, split_fields(F.col("line"), ",").alias("_f"))
+    fields = parts.select(*keep, F.get("_f", 0).alias("id"), F.get("_f", 1).alias("_ts"),
+                          trim_control(F.get("_f", 2)).alias("_t"))
+    typed = fields.select(*keep, "id", epoch_seconds(F.col("_ts")).alias("ts"),
+                          F.when(F.col("_t").rlike(DECIMAL_TEXT), F.col("_t").try_cast("double")).alias("_v"))
+    finite = typed.select(*keep, "id", "ts",
+                          F.when(~F.col("_v").isin(float("inf"), float("-inf")), F.col("_v")).alias("temperature"))
+    return finite.where(F.col("ts").isNotNull() & F.col("temperature").isNotNull()).select(
+        "line_id", "id", "ts", "temperature", *(extra or []))
 
 
 def rejected_lines(raw: DataFrame) -> DataFrame:
