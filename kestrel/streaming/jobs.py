@@ -30,6 +30,7 @@ def enable_state_store(spark: SparkSession) -> None:
 
 def running_word_count_stream(lines: DataFrame) -> DataFrame:
     """``(line_id, pos, word, n)``: the count of each word so far, kept as per-word state."""
+    enable_state_store(lines.sparkSession)
     tokens = words.nonempty_tokens(lines, "line", ["line_id"])
     return tokens.groupBy("word").transformWithStateInPandas(
         P.RunningCount("word", ["line_id", "pos"]),
@@ -39,6 +40,7 @@ def running_word_count_stream(lines: DataFrame) -> DataFrame:
 def jump_alert_stream(readings: DataFrame, key: str, order: str, value: str, threshold: float,
                       seed: float | None = None) -> DataFrame:
     """Jump alerts with the key's last value kept as state across micro-batches and restarts."""
+    enable_state_store(readings.sparkSession)
     return readings.select(key, order, value).groupBy(key).transformWithStateInPandas(
         P.PreviousValueAlert(key, order, value, threshold, seed),
         f"{order} BIGINT, {key} STRING, prev_{value} DOUBLE, {value} DOUBLE", "append", "None")
@@ -46,6 +48,7 @@ def jump_alert_stream(readings: DataFrame, key: str, order: str, value: str, thr
 
 def history_stream(readings: DataFrame, key: str, order: str, value: str, n: int) -> DataFrame:
     """Every row with the key's last ``n`` values, from a state bounded to ``n`` values."""
+    enable_state_store(readings.sparkSession)
     return readings.select(key, order, value).groupBy(key).transformWithStateInPandas(
         P.BoundedHistory(key, order, value, n),
         f"{order} BIGINT, {key} STRING, history ARRAY<DOUBLE>", "append", "None")
@@ -53,6 +56,7 @@ def history_stream(readings: DataFrame, key: str, order: str, value: str, n: int
 
 def count_changelog_stream(readings: DataFrame, key: str, order: str) -> DataFrame:
     """The retract changelog of the running count per key."""
+    enable_state_store(readings.sparkSession)
     return readings.select(key, order).groupBy(key).transformWithStateInPandas(
         P.CountChangelog(key, order), f"{order} BIGINT, {key} STRING, is_add BOOLEAN, cnt BIGINT",
         "append", "None")
@@ -61,6 +65,7 @@ def count_changelog_stream(readings: DataFrame, key: str, order: str) -> DataFra
 def rise_alert_stream(readings: DataFrame, key: str, order: str, value: str, clock: str,
                       interval_s: int) -> DataFrame:
     """Rise alerts with last value and deadline as state and timers on the recorded clock."""
+    enable_state_store(readings.sparkSession)
     return (readings.select(key, order, value, clock).withWatermark(clock, "0 seconds")
             .groupBy(key).transformWithStateInPandas(
                 P.RiseAlert(key, order, value, clock, interval_s),
@@ -166,3 +171,49 @@ def lateness_results(spark: SparkSession, out_path: str, key: str, size: int) ->
 def parsed_line_stream(lines: DataFrame, extra: list[str] | None = None) -> DataFrame:
     """Valid readings of a stream of ``(line_id, line, ...)`` rows."""
     return lines_to_readings(lines, extra)
+
+
+def previous_value_stream(readings: DataFrame, key: str, order: str, value: str) -> DataFrame:
+    """Every row with the key's previous value, from value state."""
+    enable_state_store(readings.sparkSession)
+    return readings.select(key, order, value).groupBy(key).transformWithStateInPandas(
+        P.PreviousValue(key, order, value),
+        f"{order} BIGINT, {key} STRING, {value} DOUBLE, prev_{value} DOUBLE", "append", "None")
+
+
+def latest_by_subkey_stream(readings: DataFrame, key: str, order: str, subkey, value: str) -> DataFrame:
+    """Per key, the map of sub-key to latest value, re-emitted whenever the key changes."""
+    enable_state_store(readings.sparkSession)
+    staged = readings.select(key, order, subkey.alias("sub_key"), value)
+    return staged.groupBy(key).transformWithStateInPandas(
+        P.LatestBySubkey(key, order, "sub_key", value), f"{key} STRING, latest MAP<STRING, DOUBLE>",
+        "append", "None")
+
+
+def event_deadlines_stream(readings: DataFrame, key: str, order: str, ts: str, register, delay: int) -> DataFrame:
+    """Deadlines ``ts + delay`` kept as event-time timers per key; emitted when they expire."""
+    enable_state_store(readings.sparkSession)
+    staged = (readings.select(key, order, ts, register.alias("register_flag"))
+              .withColumn("event_time", F.timestamp_seconds(F.col(ts)))
+              .withWatermark("event_time", "0 seconds"))
+    return staged.groupBy(key).transformWithStateInPandas(
+        P.EventDeadlines(key, order, ts, "register_flag", delay), f"{key} STRING, deadline BIGINT",
+        "append", "EventTime")
+
+
+def windowed_stream(readings: DataFrame, key: str, order: str, ts: str, value: str, size: int,
+                    delay: int, lateness: int = 0) -> DataFrame:
+    """Event-time tumbling windows with Spark's native watermark (bounded disorder).
+
+    The watermark delay is ``delay + lateness``: in ``update`` mode a window
+    is re-emitted for every batch that changes it until the watermark passes
+    its end plus the lateness; in ``append`` mode it is emitted once, final.
+    A ``delay`` of 0 with a 1 ms tolerance is the ascending-timestamp case.
+    """
+    t = F.timestamp_seconds(F.col(ts))
+    tolerance = f"{delay + lateness} seconds" if delay + lateness > 0 else "1 millisecond"
+    return (readings.withColumn("_event_time", t).withWatermark("_event_time", tolerance)
+            .groupBy(key, F.window("_event_time", f"{size} seconds").alias("w"))
+            .agg(F.min(value).alias("min_temperature"), F.max_by(ts, order).alias("last_ts"))
+            .select(key, F.unix_seconds(F.col("w.start")).alias("window_start"),
+                    F.unix_seconds(F.col("w.end")).alias("window_end"), "min_temperature", "last_ts"))

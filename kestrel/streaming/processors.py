@@ -2,7 +2,8 @@
 
 Within a micro-batch a key's rows may arrive in several chunks and in any
 order, so each processor gathers the chunks and sorts them by the arrival
-order column before replaying them against its state.
+order column before replaying them against its state.  Input column names
+must not start with an underscore (the grouped input drops such columns).
 """
 
 from __future__ import annotations
@@ -190,3 +191,89 @@ class RiseAlert(StatefulProcessor):
 
     def close(self) -> None:
         pass
+
+
+class PreviousValue(StatefulProcessor):
+    """Every row with the key's previous value (value state: read, then update)."""
+
+    def __init__(self, key: str, order: str, value: str):
+        self.key, self.order, self.value = key, order, value
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.last = handle.getValueState("last", StructType([StructField("v", DoubleType())]))
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        pdf = _gather(rows, [self.order])
+        if pdf.empty:
+            return
+        values = pdf[self.value].astype(float)
+        prev = values.shift(1)
+        prev.iloc[0] = self.last.get()[0] if self.last.exists() else np.nan
+        self.last.update((float(values.iloc[-1]),))
+        yield pd.DataFrame({self.order: pdf[self.order], self.key: pdf[self.key], self.value: values,
+                            f"prev_{self.value}": prev})
+
+    def close(self) -> None:
+        pass
+
+
+class LatestBySubkey(StatefulProcessor):
+    """The latest value per sub-key of each key, kept in map state; emits the key's whole map."""
+
+    def __init__(self, key: str, order: str, subkey: str, value: str):
+        self.key, self.order, self.subkey, self.value = key, order, subkey, value
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        from pyspark.sql.types import StringType
+        self.latest = handle.getMapState("latest", StructType([StructField("sub", StringType())]),
+                                         StructType([StructField("v", DoubleType())]))
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        pdf = _gather(rows, [self.order])
+        if pdf.empty:
+            return
+        last = pdf.groupby(self.subkey, sort=False)[self.value].last()
+        for sub, v in last.items():
+            self.latest.updateValue((str(sub),), (float(v),))
+        entries = {k[0]: v[0] for k, v in self.latest.iterator()}
+        yield pd.DataFrame({self.key: [key[0]], "latest": [entries]})
+
+    def close(self) -> None:
+        pass
+
+
+class EventDeadlines(StatefulProcessor):
+    """Event-time deadlines per key: register or delete ``ts + delay``; expired ones are emitted.
+
+    Timers are registered in event time (milliseconds); a deadline whose last
+    action was a registration fires once the watermark passes it.
+    """
+
+    def __init__(self, key: str, order: str, ts: str, register: str, delay: int):
+        self.key, self.order, self.ts, self.register, self.delay = key, order, ts, register, delay
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        pdf = _gather(rows, [self.order])
+        if pdf.empty:
+            return
+        registered = set(self.handle.listTimers())
+        for t, reg in zip(pdf[self.ts].astype("int64"), pdf[self.register].astype(bool)):
+            ms = (int(t) + self.delay) * 1000
+            if reg and ms not in registered:
+                self.handle.registerTimer(ms)
+                registered.add(ms)
+            elif not reg and ms in registered:
+                self.handle.deleteTimer(ms)
+                registered.discard(ms)
+        return
+        yield
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        deadline = expiredTimerInfo.getExpiryTimeInMs() // 1000
+        yield pd.DataFrame({self.key: [key[0]], "deadline": [int(deadline)]})
+
+    def close(self) -> None:
+        pass
