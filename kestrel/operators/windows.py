@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kestrel.operators.running import arrival_number
-from kestrel.operators.scan import DEFAULT_BLOCK_ROWS
+from kestrel.operators.scan import BLOCK, DEFAULT_BLOCK_ROWS, Scan, keyed_running, plan_blocks
 
 
 def window_start(ts: Column, size: int, offset: int = 0) -> Column:
@@ -104,3 +104,32 @@ def min_by_window(df: DataFrame, key: str, ts: str, size: int, value: str, order
     return (df.groupBy(key, start.alias("window_start")).agg(best.alias("b"))
             .select(key, "window_start", F.col("b.o").alias(order), F.col("b.t").alias(ts),
                     F.col("b.v").alias(value)))
+
+
+def gap_sessions(df: DataFrame, key: str, ts: str, gap: int, order: str, value: str,
+                 block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+    """Per key, sessions of ``ts`` split where consecutive times are more than ``gap`` apart.
+
+    Rows are first combined per ``(key, ts)`` (partial aggregation absorbs
+    repeated and simultaneous readings), then two arrival-block scans over
+    event time find each session's start: a row starts a session when the
+    previous time of its key is more than ``gap`` earlier, and every row
+    belongs to the latest start at or before it.  A key with a long busy
+    series is therefore spread over many tasks.  Returns ``(key,
+    session_start, session_end, n, min_temperature, last_ts)`` with
+    ``session_end`` = greatest time + ``gap`` and ``last_ts`` the time of the
+    last-arrived row.
+    """
+    per_ts = df.groupBy(key, ts).agg(F.count(F.lit(1)).alias("_n"), F.min(value).alias("_min"),
+                                     F.max(order).alias("_last"))
+    blocking = plan_blocks(per_ts, ts, block_rows)
+    base = per_ts if blocking.single else per_ts.withColumn(BLOCK, blocking.column(ts))
+    t = F.col(ts)
+    with_prev = keyed_running(base, [key], [ts], [Scan("_prev_ts", "prev", t)], block_rows, blocking=blocking)
+    starts = with_prev.withColumn(
+        "_start", F.when(F.col("_prev_ts").isNull() | (t - F.col("_prev_ts") > F.lit(gap)), t))
+    sess = keyed_running(starts, [key], [ts], [Scan("session_start", "max", F.col("_start"))], block_rows,
+                         blocking=blocking)
+    return (sess.groupBy(key, "session_start")
+            .agg((F.max(ts) + F.lit(gap)).alias("session_end"), F.sum("_n").alias("n"),
+                 F.min("_min").alias("min_temperature"), F.max_by(ts, "_last").alias("last_ts")))

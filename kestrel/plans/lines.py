@@ -310,3 +310,24 @@ def alert_feed(spark: SparkSession, root: str) -> DataFrame:
         F.lit("rise").alias("kind"), "id", F.col("fired_at").alias("alert_at"),
         F.lit(None).cast("bigint").alias("seq"))
     return routing.union_all(jumps, rises)
+
+
+def write_parsed(spark: SparkSession, root: str, out: str) -> None:
+    """Write valid lines to ``out/readings`` and invalid lines, unchanged, to ``out/rejects``."""
+    prepare(spark)
+    raw = read_table(spark, root, "sensor_lines", ["line_id", "line"])
+    lines_to_readings(raw).write.mode("overwrite").parquet(f"{out.rstrip('/')}/readings")
+    rejected_lines(raw).write.mode("overwrite").parquet(f"{out.rstrip('/')}/rejects")
+
+
+def write_routes(routed: DataFrame, out: str, route: str = "route") -> None:
+    """Write both outputs in one pass: ``route=high`` is the main output, ``route=low`` the side output."""
+    routed.write.mode("overwrite").partitionBy(route).parquet(out)
+
+
+def route_batches(out: str, route: str = "route"):
+    """A ``foreachBatch`` function writing each micro-batch's main and side outputs in one pass."""
+    def run(batch: DataFrame, batch_id: int) -> None:
+        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite") \
+            .partitionBy(route, "batch_id").option("partitionOverwriteMode", "dynamic").parquet(out)
+    return run

@@ -235,9 +235,7 @@ SELECT seq, id || ',' || CAST(ts AS VARCHAR) || ',' || CAST(temperature AS VARCH
 def window_session(spark: SparkSession, root: str) -> DataFrame:
     """Per sensor, event-time sessions split by gaps of more than 10 s."""
     df = valid(spark, root, ["seq", "id", "ts", "temperature"])
-    out = windows.sessions(df, "id", "ts", 10, [
-        F.count(F.lit(1)).alias("n"), F.min("temperature").alias("min_temperature"),
-        F.max_by("ts", "seq").alias("last_ts")])
+    out = windows.gap_sessions(df, "id", "ts", 10, "seq", "temperature")
     return out.select("id", "session_start", "session_end", "n", "min_temperature", "last_ts")
 
 
@@ -251,6 +249,20 @@ FROM s GROUP BY id, sid
 """
 
 
+def running_min_latest(spark: SparkSession, root: str) -> DataFrame:
+    """Per sensor in arrival order: lowest temperature so far beside the current reading's own ts."""
+    df = valid(spark, root, ["seq", "id", "ts", "temperature"])
+    return running.running_min_latest(df, "id", "seq", "temperature", "ts")
+
+
+RUNNING_MIN_LATEST_SQL = f"""
+WITH v AS ({VALID_READINGS_SQL})
+SELECT seq, id, ts,
+       min(temperature) OVER (PARTITION BY id ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS min_temperature
+FROM v
+"""
+
+
 def window_count_tumbling(spark: SparkSession, root: str) -> DataFrame:
     """Per sensor, every 10 consecutive readings in arrival order; incomplete tails dropped."""
     df = valid(spark, root, ["seq", "id", "ts", "temperature"])

@@ -80,3 +80,10 @@ def test_rise_alerts_many_blocks_equal_one_block(spark, root):
     one = rise_alerts(df, "id", "line_id", "temperature", "arrived_at", 10)
     many = rise_alerts(df, "id", "line_id", "temperature", "arrived_at", 10, block_rows=500)
     assert sorted(one.collect()) == sorted(many.collect())
+
+
+def test_gap_sessions_many_blocks(spark, root):
+    df = valid(spark, root, ["seq", "id", "ts", "temperature"])
+    out = windows.gap_sessions(df, "id", "ts", 10, "seq", "temperature", block_rows=500)
+    assert_same(out.select("id", "session_start", "session_end", "n", "min_temperature", "last_ts"), root,
+                sensors.WINDOW_SESSION_SQL)

@@ -157,3 +157,58 @@ def test_console_label(spark, capsys):
     df = spark.createDataFrame([("sensor_1", 1)], "id STRING, ts BIGINT")
     console.show(df, "high")
     assert "high> " in capsys.readouterr().out
+
+
+def test_text_stream_reads_each_file_once(spark, work):
+    folder, out, ck = (os.path.join(work, d) for d in ("txt-in", "txt-out", "txt-ck"))
+    os.makedirs(folder)
+    for name, body in (("a.txt", "one\ntwo\n"), ("b.txt", "three\n")):
+        with open(os.path.join(folder, name), "w") as f:
+            f.write(body)
+    jobs.start(text_source.stream_lines(spark, folder), "parquet", ck, path=out).awaitTermination(300)
+    with open(os.path.join(folder, "c.txt"), "w") as f:
+        f.write("four\n\nfive\n")
+    jobs.start(text_source.stream_lines(spark, folder), "parquet", ck, path=out).awaitTermination(300)
+    got = sorted(r.line for r in spark.read.parquet(out).collect())
+    assert got == sorted(["one", "two", "three", "four", "", "five"])
+
+
+def test_routes_written_in_one_pass(spark, work):
+    root = data_dir(SCALE)
+    routed = lines.threshold_side_output(spark, root)
+    out = os.path.join(work, "routes")
+    lines.write_routes(routed, out)
+    high = spark.read.parquet(os.path.join(out, "route=high")).count()
+    low = spark.read.parquet(os.path.join(out, "route=low")).count()
+    assert (high, low) == (routed.where("route = 'high'").count(), routed.where("route = 'low'").count())
+
+
+def test_parse_job_writes_rejects(spark, work):
+    root = data_dir("odd")
+    out = os.path.join(work, "parsed")
+    lines.write_parsed(spark, root, out)
+    good = spark.read.parquet(os.path.join(out, "readings")).count()
+    bad = spark.read.parquet(os.path.join(out, "rejects"))
+    total = spark.read.parquet(os.path.join(root, "sensor_lines.parquet")).count()
+    assert good + bad.count() == total
+    assert bad.columns == ["line_id", "line"]
+
+
+def test_keyed_reduce_updates_end_at_batch_result(spark, work):
+    root = data_dir(SCALE)
+    prepared = os.path.join(work, "reduce-parts")
+    parts = split_table(spark, root, "readings", "seq", 3, prepared)
+    inbox, out, ck = (os.path.join(work, d) for d in ("kr-in", "kr-out", "kr-ck"))
+    arrive(parts, inbox)
+    valid = stream_of(spark, "readings", inbox).where("temperature IS NOT NULL AND NOT isnan(temperature)")
+    summary = jobs.keyed_reduce_stream(valid, "id", "seq", "temperature", "ts")
+
+    def keep(batch, batch_id):
+        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(out)
+
+    jobs.start_batches(summary, keep, ck, mode="update").awaitTermination(300)
+    updates = spark.read.parquet(out)
+    final = updates.groupBy("id").agg(F.max_by(F.struct("min_temperature", "last_ts"), "batch_id").alias("s"))
+    got = sorted((r.id, r.s.min_temperature, r.s.last_ts) for r in final.collect())
+    want = sorted(tuple(r) for r in sensors.keyed_reduce(spark, root).collect())
+    assert got == want
