@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kestrel.operators.running import keyed_previous
-from kestrel.operators.scan import BLOCK, DEFAULT_BLOCK_ROWS, Scan, keyed_running, plan_blocks
+from kestrel.operators.scan import BLOCK, DEFAULT_BLOCK_ROWS, Blocking, Scan, keyed_running, plan_blocks
 
 _RISE_OUT = "id STRING, fired_at_us BIGINT"
 
@@ -78,14 +78,14 @@ def _replay_segments(batches: Iterator[pd.DataFrame], interval_us: int) -> Itera
 
 
 def rise_alerts(df: DataFrame, key: str, order: str, value: str, clock: str, interval_s: int,
-                block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+                block_rows: int = DEFAULT_BLOCK_ROWS, blocking: Blocking | None = None) -> DataFrame:
     """Alerts ``(key, fired_at, interval_s)`` for rises not followed by a fall within ``interval_s``.
 
     ``clock`` is a timestamp that never decreases along ``order`` (the
     processing time of each row).
     """
     base = df.select(key, order, value, clock)
-    blocking = plan_blocks(base, order, block_rows)
+    blocking = blocking or plan_blocks(base, order, block_rows)
     if not blocking.single:
         base = base.withColumn(BLOCK, blocking.column(order))
     prev = keyed_previous(base, key, order, value, block_rows, default=0.0, name="_prev", blocking=blocking)

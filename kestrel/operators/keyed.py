@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kestrel.operators.running import arrival_number
-from kestrel.operators.scan import DEFAULT_BLOCK_ROWS
+from kestrel.operators.scan import DEFAULT_BLOCK_ROWS, Blocking
 
 
 def group_count(df: DataFrame, key: str, name: str = "cnt") -> DataFrame:
@@ -31,13 +31,14 @@ def latest_by_subkey(df: DataFrame, key: str, subkey: Column, order: str, value:
         F.map_from_entries(F.collect_list(F.struct("_sub", "_v"))).alias(name))
 
 
-def count_changelog(df: DataFrame, key: str, order: str, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+def count_changelog(df: DataFrame, key: str, order: str, block_rows: int = DEFAULT_BLOCK_ROWS,
+                    blocking: Blocking | None = None) -> DataFrame:
     """A retract changelog of the running count per key.
 
     The ``k``-th row of a key yields ``(false, k - 1)`` when ``k > 1`` and
     always ``(true, k)``: the old count is withdrawn, the new one added.
     """
-    numbered = arrival_number(df.select(key, order), key, order, block_rows, name="_k")
+    numbered = arrival_number(df.select(key, order), key, order, block_rows, name="_k", blocking=blocking)
     k = F.col("_k")
     changes = F.array(
         F.struct(F.lit(False).alias("is_add"), (k - 1).alias("cnt")),

@@ -13,38 +13,42 @@ from kestrel.operators.scan import DEFAULT_BLOCK_ROWS, Blocking, Scan, keyed_run
 
 
 def running_sum(df: DataFrame, key: str, order: str, value: str, ts: str,
-                block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+                block_rows: int = DEFAULT_BLOCK_ROWS,
+                blocking: Blocking | None = None) -> DataFrame:
     """Sum of ``value`` so far, with ``ts`` frozen at the key's first row."""
     out = keyed_running(df, [key], [order], [Scan("running_sum", "sum", F.col(value)),
-                                             Scan("_first_ts", "first", F.col(ts))], block_rows)
+                                             Scan("_first_ts", "first", F.col(ts))], block_rows, blocking=blocking)
     return out.select(order, key, F.col("_first_ts").alias(ts), "running_sum")
 
 
 def running_min(df: DataFrame, key: str, order: str, value: str, ts: str,
-                block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+                block_rows: int = DEFAULT_BLOCK_ROWS,
+                blocking: Blocking | None = None) -> DataFrame:
     """Lowest ``value`` so far, with ``ts`` frozen at the key's first row."""
     out = keyed_running(df, [key], [order], [Scan("min_temperature", "min", F.col(value)),
-                                             Scan("_first_ts", "first", F.col(ts))], block_rows)
+                                             Scan("_first_ts", "first", F.col(ts))], block_rows, blocking=blocking)
     return out.select(order, key, F.col("_first_ts").alias(ts), "min_temperature")
 
 
 def running_min_max_ts(df: DataFrame, key: str, order: str, value: str, ts: str,
-                       block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+                       block_rows: int = DEFAULT_BLOCK_ROWS,
+                blocking: Blocking | None = None) -> DataFrame:
     """Lowest ``value`` so far paired with the greatest ``ts`` so far."""
     out = keyed_running(df, [key], [order], [Scan("min_temperature", "min", F.col(value)),
-                                             Scan("max_ts", "max", F.col(ts))], block_rows)
+                                             Scan("max_ts", "max", F.col(ts))], block_rows, blocking=blocking)
     return out.select(order, key, "min_temperature", "max_ts")
 
 
 def running_min_by(df: DataFrame, key: str, order: str, value: str, ts: str,
-                   block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+                   block_rows: int = DEFAULT_BLOCK_ROWS,
+                blocking: Blocking | None = None) -> DataFrame:
     """The row holding the lowest ``value`` so far (earliest arrival wins a tie).
 
     Returns the current row's ``ts`` beside ``min_<value>``, the order value of
     the row holding the minimum and that row's ``ts``.
     """
     arg = F.struct(F.col(value).alias("v"), F.col(order).alias("o"), F.col(ts).alias("t"))
-    out = keyed_running(df, [key], [order], [Scan("_argmin", "min", arg)], block_rows)
+    out = keyed_running(df, [key], [order], [Scan("_argmin", "min", arg)], block_rows, blocking=blocking)
     return out.select(order, key, ts,
                       F.col("_argmin.v").alias("min_temperature"),
                       F.col("_argmin.o").alias(f"min_{order}"),
@@ -52,9 +56,10 @@ def running_min_by(df: DataFrame, key: str, order: str, value: str, ts: str,
 
 
 def running_min_latest(df: DataFrame, key: str, order: str, value: str, ts: str,
-                       block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+                       block_rows: int = DEFAULT_BLOCK_ROWS,
+                blocking: Blocking | None = None) -> DataFrame:
     """Lowest ``value`` so far beside the current (last-arrived) row's ``ts``."""
-    out = keyed_running(df, [key], [order], [Scan("min_temperature", "min", F.col(value))], block_rows)
+    out = keyed_running(df, [key], [order], [Scan("min_temperature", "min", F.col(value))], block_rows, blocking=blocking)
     return out.select(order, key, ts, "min_temperature")
 
 
@@ -70,24 +75,26 @@ def keyed_previous(df: DataFrame, key: str, order: str, value: str,
 
 
 def keyed_history(df: DataFrame, key: str, order: str, value: str, n: int,
-                  block_rows: int = DEFAULT_BLOCK_ROWS, name: str = "history") -> DataFrame:
+                  block_rows: int = DEFAULT_BLOCK_ROWS, name: str = "history",
+                  blocking: Blocking | None = None) -> DataFrame:
     """Attach the key's last ``n`` values up to and including this row, oldest first."""
-    return keyed_running(df, [key], [order], [Scan(name, "last_n", F.col(value), n)], block_rows)
+    return keyed_running(df, [key], [order], [Scan(name, "last_n", F.col(value), n)], block_rows, blocking=blocking)
 
 
 def arrival_number(df: DataFrame, key: str, order: str, block_rows: int = DEFAULT_BLOCK_ROWS,
-                   name: str = "rn") -> DataFrame:
+                   name: str = "rn", blocking: Blocking | None = None) -> DataFrame:
     """Number each key's rows 1, 2, 3, ... in arrival order."""
-    return keyed_running(df, [key], [order], [Scan(name, "count", F.lit(1))], block_rows)
+    return keyed_running(df, [key], [order], [Scan(name, "count", F.lit(1))], block_rows, blocking=blocking)
 
 
 def jump_alerts(df: DataFrame, key: str, order: str, value: str, threshold: float,
-                seed: float | None = None, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+                seed: float | None = None, block_rows: int = DEFAULT_BLOCK_ROWS,
+                blocking: Blocking | None = None) -> DataFrame:
     """Rows whose ``value`` differs from the key's previous value by more than ``threshold``.
 
     With ``seed=None`` a key's first row never alerts; with a seed (such as
     0.0) the first row is compared with the seed.
     """
     prev = f"prev_{value}"
-    out = keyed_previous(df, key, order, value, block_rows, default=seed, name=prev)
+    out = keyed_previous(df, key, order, value, block_rows, default=seed, name=prev, blocking=blocking)
     return out.where(F.col(prev).isNotNull() & (F.abs(F.col(value) - F.col(prev)) > F.lit(threshold)))

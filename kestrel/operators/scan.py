@@ -12,9 +12,11 @@ whole table - and run the scan in three steps:
    each key;
 3. joining that prefix back and combining finishes every row.
 
-Step 1 is the only full shuffle (the same one a plain window does); the block
-totals come from the same partitioning without another exchange.  With a
-single block the result equals the plain window.
+Step 1 is the only shuffle of whole rows (the same one a plain window does);
+the block totals are a partial aggregate whose exchange carries one row per
+key and block per task.  Blocks are sized from the table's order range and
+row count (:func:`plan_blocks`); a table that fits in one block runs as a
+plain window per key.
 """
 
 from __future__ import annotations
@@ -58,6 +60,16 @@ def plan_blocks(df: DataFrame, order_col: str, block_rows: int = DEFAULT_BLOCK_R
     most ``max_blocks`` blocks are made, so tables of block totals stay small.
     """
     lo, hi, n = df.agg(F.min(order_col), F.max(order_col), F.count(F.lit(1))).first()
+    return blocks_for(lo, hi, n, block_rows, max_blocks)
+
+
+def blocks_for(lo: int | None, hi: int | None, n: int, block_rows: int = DEFAULT_BLOCK_ROWS,
+               max_blocks: int = MAX_BLOCKS) -> Blocking:
+    """Blocks for ``n`` rows whose order values lie in ``[lo, hi]``.
+
+    ``n`` may be an upper bound (such as the row count of a raw table before
+    invalid rows are dropped): that only makes blocks smaller.
+    """
     if not n or lo is None or n <= block_rows:
         return Blocking(int(lo or 0), 1, 1)
     span = int(hi) - int(lo) + 1
@@ -153,8 +165,8 @@ def keyed_running(df: DataFrame, keys: list[str], order: list[str], scans: list[
     local_cols["_l_pos"] = F.row_number().over(w)
     local = d.select("*", *[col.alias(name) for name, col in local_cols.items()])
 
-    # Block totals: the running values at each block's last row.  The frame is
-    # already partitioned by (keys, block), so this adds no exchange.
+    # Block totals: the running values at each block's last row, as a partial
+    # aggregate whose exchange carries one row per key and block per task.
     last = F.max_by(F.struct(*[col.alias(name) for name, col in total_cols.items()]),
                     F.struct(*order))
     totals = local.groupBy(*part).agg(last.alias("_t")).select(*part, "_t.*")

@@ -17,20 +17,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kestrel.operators.scan import DEFAULT_BLOCK_ROWS, Scan, keyed_running
+from kestrel.operators.scan import DEFAULT_BLOCK_ROWS, Blocking, Scan, keyed_running
 from kestrel.operators.windows import window_start
 
 ON_TIME, ACCEPTED, TOO_LATE = "on_time", "accepted", "too_late"
 
 
 def arrival_watermark(df: DataFrame, order: str, ts: str, delay: int, marker: Column | None = None,
-                      name: str = "wm", block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+                      name: str = "wm", block_rows: int = DEFAULT_BLOCK_ROWS,
+                      blocking: Blocking | None = None) -> DataFrame:
     """Add ``name``: greatest ``ts`` among earlier rows minus ``delay`` (null for the first).
 
     With ``marker``, only rows where it is true advance the watermark.
     """
     value = F.col(ts) if marker is None else F.when(marker, F.col(ts))
-    out = keyed_running(df, [], [order], [Scan("_seen", "max_before", value)], block_rows)
+    out = keyed_running(df, [], [order], [Scan("_seen", "max_before", value)], block_rows, blocking=blocking)
     return out.withColumn(name, F.col("_seen") - F.lit(delay)).drop("_seen")
 
 
@@ -47,9 +48,9 @@ def lateness_class(wm: Column, end: Column, lateness: int) -> Column:
 
 
 def classify_lateness(df: DataFrame, order: str, ts: str, size: int, delay: int, lateness: int,
-                      block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+                      block_rows: int = DEFAULT_BLOCK_ROWS, blocking: Blocking | None = None) -> DataFrame:
     """Add ``wm``, ``window_start`` and the lateness ``class`` of every row."""
-    out = arrival_watermark(df, order, ts, delay, block_rows=block_rows)
+    out = arrival_watermark(df, order, ts, delay, block_rows=block_rows, blocking=blocking)
     start = window_start(F.col(ts), size)
     return (out.withColumn("window_start", start)
             .withColumn("class", lateness_class(F.col("wm"), start + F.lit(size), lateness)))
@@ -72,13 +73,13 @@ def windows_after_lateness(classified: DataFrame, key: str, order: str, ts: str,
 
 
 def ascending_windows(df: DataFrame, key: str, order: str, ts: str, value: str, size: int,
-                      block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+                      block_rows: int = DEFAULT_BLOCK_ROWS, blocking: Blocking | None = None) -> DataFrame:
     """Tumbling windows under an ascending-time watermark.
 
     A row is dropped when the greatest earlier event time has reached its
     window's end; equal times are never late.  Open windows are included.
     """
-    marked = arrival_watermark(df, order, ts, 0, block_rows=block_rows)
+    marked = arrival_watermark(df, order, ts, 0, block_rows=block_rows, blocking=blocking)
     start = window_start(F.col(ts), size)
     kept = marked.where(F.col("wm").isNull() | (F.col("wm") < start + F.lit(size)))
     return (kept.groupBy(key, start.alias("window_start"))
@@ -88,9 +89,10 @@ def ascending_windows(df: DataFrame, key: str, order: str, ts: str, value: str,
 
 
 def sliding_counts_with_watermark(df: DataFrame, key: str, order: str, ts: str, size: int, slide: int,
-                                  delay: int, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+                                  delay: int, block_rows: int = DEFAULT_BLOCK_ROWS,
+                                  blocking: Blocking | None = None) -> DataFrame:
     """Row counts per key and sliding window; a row is left out of windows its watermark has closed."""
-    marked = arrival_watermark(df, order, ts, delay, block_rows=block_rows)
+    marked = arrival_watermark(df, order, ts, delay, block_rows=block_rows, blocking=blocking)
     last = window_start(F.col(ts), slide)
     starts = F.array(*[last - F.lit(i * slide) for i in range(size // slide)])
     exploded = marked.select(key, "wm", F.explode(starts).alias("window_start"))
@@ -122,14 +124,18 @@ def window_fire_points(df: DataFrame, order: str, ts: str, size: int, delay: int
                                  empty.alias("within"), empty.alias("whole"))
     buckets = (per_bucket.unionByName(deciding).groupBy("b")
                .agg(F.min("within").alias("within"), F.min("whole").alias("whole")))
+    # Blocks of ``block_rows`` window buckets each, fixed in event time, so no
+    # pass over the input is needed to size them.
+    bucket_blocks = Blocking(0, size * block_rows, 2)
     later = keyed_running(buckets.withColumn("_desc", -F.col("b")), [], ["_desc"],
-                          [Scan("after", "min_before", F.col("whole"))], block_rows)
+                          [Scan("after", "min_before", F.col("whole"))], block_rows, blocking=bucket_blocks)
     return later.select((F.col("b") - F.lit(shift)).alias("window_end"),
                         F.least(F.col("within"), F.col("after")).alias(f"fire_{order}"))
 
 
 def allowed_lateness_emissions(df: DataFrame, key: str, order: str, ts: str, value: str, size: int,
-                               delay: int, lateness: int, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+                               delay: int, lateness: int, block_rows: int = DEFAULT_BLOCK_ROWS,
+                               blocking: Blocking | None = None) -> DataFrame:
     """Every result a window with allowed lateness emits: its first firing and each late revision.
 
     A window fires right after the first arrival whose watermark reaches its
@@ -138,7 +144,7 @@ def allowed_lateness_emissions(df: DataFrame, key: str, order: str, ts: str, val
     = the row itself).  A window that never fires emits once at the end with
     a null ``emit_<order>``.  Too-late rows are not counted.
     """
-    classified = classify_lateness(df, order, ts, size, delay, lateness, block_rows)
+    classified = classify_lateness(df, order, ts, size, delay, lateness, block_rows, blocking)
     counted = classified.where(F.col("class") != TOO_LATE)
     fires = window_fire_points(df, order, ts, size, delay, block_rows)
     fire = F.col(f"fire_{order}")

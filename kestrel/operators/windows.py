@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kestrel.operators.running import arrival_number
-from kestrel.operators.scan import BLOCK, DEFAULT_BLOCK_ROWS, Scan, keyed_running, plan_blocks
+from kestrel.operators.scan import BLOCK, DEFAULT_BLOCK_ROWS, Blocking, Scan, keyed_running, plan_blocks
 
 
 def window_start(ts: Column, size: int, offset: int = 0) -> Column:
@@ -64,9 +64,9 @@ def sessions(df: DataFrame, key: str, ts: str, gap: int, aggs: list[Column]) ->
 
 
 def count_tumbling(df: DataFrame, key: str, order: str, value: str, ts: str, size: int,
-                   block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+                   block_rows: int = DEFAULT_BLOCK_ROWS, blocking: Blocking | None = None) -> DataFrame:
     """Every ``size`` consecutive rows of a key form a window; incomplete tails are dropped."""
-    numbered = arrival_number(df, key, order, block_rows)
+    numbered = arrival_number(df, key, order, block_rows, blocking=blocking)
     win = ((F.col("rn") - 1) / F.lit(size)).cast("long") + 1
     return (numbered.groupBy(key, win.alias("window_no"))
             .agg(F.count(F.lit(1)).alias("_n"), F.min(order).alias(f"first_{order}"),
@@ -76,14 +76,14 @@ def count_tumbling(df: DataFrame, key: str, order: str, value: str, ts: str, siz
 
 
 def count_sliding(df: DataFrame, key: str, order: str, value: str, ts: str, size: int, slide: int,
-                  block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+                  block_rows: int = DEFAULT_BLOCK_ROWS, blocking: Blocking | None = None) -> DataFrame:
     """On every ``slide``-th row of a key, summarise its last ``size`` rows (or fewer).
 
     Each row is copied to the (at most ``size / slide``) firings that include
     it and the firings are aggregated, so no key is ever held in one window
     frame.
     """
-    numbered = arrival_number(df, key, order, block_rows)
+    numbered = arrival_number(df, key, order, block_rows, blocking=blocking)
     rn = F.col("rn")
     first_fire = ((rn + F.lit(slide - 1)) / F.lit(slide)).cast("long") * slide
     ends = F.sequence(first_fire, rn + F.lit(size - 1), F.lit(slide))
@@ -107,7 +107,7 @@ def min_by_window(df: DataFrame, key: str, ts: str, size: int, value: str, order
 
 
 def gap_sessions(df: DataFrame, key: str, ts: str, gap: int, order: str, value: str,
-                 block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+                 block_rows: int = DEFAULT_BLOCK_ROWS, blocking: Blocking | None = None) -> DataFrame:
     """Per key, sessions of ``ts`` split where consecutive times are more than ``gap`` apart.
 
     Rows are first combined per ``(key, ts)`` (partial aggregation absorbs
@@ -122,7 +122,9 @@ def gap_sessions(df: DataFrame, key: str, ts: str, gap: int, order: str, value:
     """
     per_ts = df.groupBy(key, ts).agg(F.count(F.lit(1)).alias("_n"), F.min(value).alias("_min"),
                                      F.max(order).alias("_last"))
-    blocking = plan_blocks(per_ts, ts, block_rows)
+    # Blocks over event time, sized from the input (its row count bounds the
+    # number of (key, ts) pairs), unless the caller planned them.
+    blocking = blocking or plan_blocks(df, ts, block_rows)
     base = per_ts if blocking.single else per_ts.withColumn(BLOCK, blocking.column(ts))
     t = F.col(ts)
     with_prev = keyed_running(base, [key], [ts], [Scan("_prev_ts", "prev", t)], block_rows, blocking=blocking)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kestrel.functions.text import space_tokens
-from kestrel.operators.scan import DEFAULT_BLOCK_ROWS, Scan, keyed_running
+from kestrel.operators.scan import DEFAULT_BLOCK_ROWS, Blocking, Scan, keyed_running
 
 
 def tokenize(df: DataFrame, line: str, keep: list[str], token: str = "token") -> DataFrame:
@@ -32,10 +32,10 @@ def word_count(tokens: DataFrame, token: str = "token") -> DataFrame:
 
 
 def running_word_count(tokens: DataFrame, order: list[str], word: str = "word",
-                       block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+                       block_rows: int = DEFAULT_BLOCK_ROWS, blocking: Blocking | None = None) -> DataFrame:
     """For every token occurrence, the count of that word so far in ``order``.
 
     Frequent words are spread over arrival blocks, so the most common word
     does not end up in a single task.
     """
-    return keyed_running(tokens, [word], order, [Scan("n", "count", F.lit(1))], block_rows)
+    return keyed_running(tokens, [word], order, [Scan("n", "count", F.lit(1))], block_rows, blocking=blocking)

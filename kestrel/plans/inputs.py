@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from kestrel.functions.numbers import DECIMAL_TEXT, epoch_seconds
 from kestrel.functions.readings import reading_line_fields, valid_readings
 from kestrel.functions.text import split_fields, trim_control
+from kestrel.operators.scan import DEFAULT_BLOCK_ROWS, Blocking, plan_blocks
 from kestrel.session import prepare
 from kestrel.sources.tables import read_table
 
@@ -24,6 +25,25 @@ def valid(spark: SparkSession, root: str, columns: list[str]) -> DataFrame:
     return valid_readings(readings(spark, root, cols)).select(*columns)
 
 
+def line_blocking(spark: SparkSession, root: str) -> Blocking:
+    """Arrival blocks for jobs over sensor lines, sized from the raw ``line_id`` column.
+
+    Planning from the stored column avoids parsing the lines an extra time;
+    the raw row count bounds the number of valid lines.
+    """
+    return plan_blocks(read_table(spark, root, "sensor_lines", ["line_id"]), "line_id")
+
+
+def word_line_blocking(spark: SparkSession, root: str, tokens_per_line: int = 16) -> Blocking:
+    """Arrival blocks over ``line_id`` for jobs over the tokens of text lines.
+
+    A block holds about ``DEFAULT_BLOCK_ROWS`` tokens if lines average
+    ``tokens_per_line`` tokens.
+    """
+    return plan_blocks(read_table(spark, root, "word_lines", ["line_id"]), "line_id",
+                       max(1, DEFAULT_BLOCK_ROWS // tokens_per_line))
+
+
 def decode_lines(lines: DataFrame, line: str = "line") -> DataFrame:
     """Add the decoded reading struct ``r`` to each raw line."""
     return lines.withColumn("r", reading_line_fields(F.col(line)))

@@ -18,7 +18,7 @@ from kestrel.functions.text import split_fields, trim_control
 from kestrel.operators import keyed as keyed_ops
 from kestrel.operators import routing, running, watermarks
 from kestrel.operators.alerts import rise_alerts
-from kestrel.plans.inputs import lines_to_readings, parsed_lines, rejected_lines, valid
+from kestrel.plans.inputs import line_blocking, lines_to_readings, parsed_lines, rejected_lines, valid
 from kestrel.session import prepare
 from kestrel.sources.tables import read_table
 
@@ -58,7 +58,7 @@ def parse_rejects(spark: SparkSession, root: str) -> DataFrame:
 def sensor_running_min(spark: SparkSession, root: str) -> DataFrame:
     """Per sensor in arrival order: lowest temperature so far, the line holding it and this line's ts."""
     df = parsed_lines(spark, root)
-    return running.running_min_by(df, "id", "line_id", "temperature", "ts")
+    return running.running_min_by(df, "id", "line_id", "temperature", "ts", blocking=line_blocking(spark, root))
 
 
 SENSOR_RUNNING_MIN_SQL = f"""
@@ -84,7 +84,7 @@ FROM ({VALID_LINES_SQL})
 def jump_alert(spark: SparkSession, root: str) -> DataFrame:
     """Lines whose temperature differs from the sensor's previous line by more than 10 degrees."""
     df = parsed_lines(spark, root)
-    out = running.jump_alerts(df, "id", "line_id", "temperature", JUMP)
+    out = running.jump_alerts(df, "id", "line_id", "temperature", JUMP, blocking=line_blocking(spark, root))
     return out.select("line_id", "id", "prev_temperature", "temperature")
 
 
@@ -99,13 +99,15 @@ WHERE prev_temperature IS NOT NULL AND abs(temperature - prev_temperature) > 10.
 def rise_alert(spark: SparkSession, root: str) -> DataFrame:
     """Rises not followed by a fall within 10 s of arrival time: (id, fired_at, interval_s)."""
     df = parsed_lines(spark, root, ["arrived_at"])
-    return rise_alerts(df, "id", "line_id", "temperature", "arrived_at", RISE_INTERVAL_S)
+    return rise_alerts(df, "id", "line_id", "temperature", "arrived_at", RISE_INTERVAL_S,
+                       blocking=line_blocking(spark, root))
 
 
 def window_lateness(spark: SparkSession, root: str) -> DataFrame:
     """Final per-sensor 15 s window results with a 3 s bound, 1 min lateness and too-late lines left out."""
     df = parsed_lines(spark, root)
-    classified = watermarks.classify_lateness(df, "line_id", "ts", WINDOW_S, DELAY_S, LATENESS_S)
+    classified = watermarks.classify_lateness(df, "line_id", "ts", WINDOW_S, DELAY_S, LATENESS_S,
+                                              blocking=line_blocking(spark, root))
     return watermarks.windows_after_lateness(classified, "id", "line_id", "ts", "temperature", WINDOW_S)
 
 
@@ -122,7 +124,8 @@ FROM m WHERE wm IS NULL OR wm < ws + 75 GROUP BY id, ws
 def late_rows(spark: SparkSession, root: str) -> DataFrame:
     """The side output of the windowed job: lines that arrive after their window's lateness has passed."""
     df = parsed_lines(spark, root)
-    classified = watermarks.classify_lateness(df, "line_id", "ts", WINDOW_S, DELAY_S, LATENESS_S)
+    classified = watermarks.classify_lateness(df, "line_id", "ts", WINDOW_S, DELAY_S, LATENESS_S,
+                                              blocking=line_blocking(spark, root))
     return (classified.where(F.col("class") == watermarks.TOO_LATE)
             .select("line_id", "id", "ts", "temperature", "window_start", "wm"))
 
@@ -173,7 +176,8 @@ def sensor_count_changelog(spark: SparkSession, root: str) -> DataFrame:
     """The running count of lines per sensor as a retract changelog (line_id, id, is_add, cnt)."""
     parsed_lines(spark, root).createOrReplaceTempView("sensor_line_table")
     table = spark.table("sensor_line_table")
-    return keyed_ops.count_changelog(table, "id", "line_id").select("line_id", "id", "is_add", "cnt")
+    out = keyed_ops.count_changelog(table, "id", "line_id", blocking=line_blocking(spark, root))
+    return out.select("line_id", "id", "is_add", "cnt")
 
 
 SENSOR_COUNT_CHANGELOG_SQL = f"""

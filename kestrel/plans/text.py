@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.operators import words
+from kestrel.plans.inputs import word_line_blocking
 from kestrel.session import prepare
 from kestrel.sources.tables import read_table
 
@@ -46,7 +47,7 @@ WORD_COUNT_SQL = f"SELECT token AS word, count(*) AS n FROM ({TOKENS_SQL}) GROUP
 def word_count_running(spark: SparkSession, root: str) -> DataFrame:
     """For each non-empty token occurrence (line_id, pos), the count of its word so far."""
     tokens = words.nonempty_tokens(_lines(spark, root, ["line_id", "line"]), "line", ["line_id"])
-    out = words.running_word_count(tokens, ["line_id", "pos"])
+    out = words.running_word_count(tokens, ["line_id", "pos"], blocking=word_line_blocking(spark, root))
     return out.select("line_id", "pos", "word", "n")
 
 
