@@ -13,30 +13,36 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kestrel.operators.scan import BLOCK, DEFAULT_BLOCK_ROWS, with_arrival_block
+from kestrel.operators.scan import BLOCK, DEFAULT_BLOCK_ROWS, Blocking, plan_blocks
 from kestrel.operators.windows import window_start
 
 
 def fold_by_key(df: DataFrame, keys: list[str], order: str, fields: list[str],
                 reducer: Callable[[dict, dict], dict], schema: str,
-                block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+                block_rows: int = DEFAULT_BLOCK_ROWS, blocking: Blocking | None = None) -> DataFrame:
     """Fold ``reducer(acc, row) -> acc`` over each key's rows in arrival order.
 
     ``reducer`` must be associative (like ``min``, or "minimum with the later
     timestamp"): each key is first folded per arrival block, then the block
     results are folded in block order, so a hot key never sits in one group.
-    ``schema`` lists the key columns followed by ``fields``.
+    A table that fits in one block is folded in a single pass.  ``schema``
+    lists the key columns followed by ``fields``.
     """
     cols = [*keys, *fields]
 
     def fold(pdf: pd.DataFrame, sort_by: str) -> pd.DataFrame:
+        ordered = pdf.sort_values(sort_by, kind="stable")
         acc = None
-        for row in pdf.sort_values(sort_by).to_dict("records"):
-            item = {f: row[f] for f in fields}
+        for values in zip(*(ordered[f].to_numpy() for f in fields)):
+            item = dict(zip(fields, values))
             acc = item if acc is None else reducer(acc, item)
         return pd.DataFrame([{**{k: pdf[k].iloc[0] for k in keys}, **acc}], columns=cols)
 
-    blocked = with_arrival_block(df.select(*keys, order, *fields), order, block_rows)
+    source = df.select(*keys, order, *fields)
+    blocking = blocking or plan_blocks(source, order, block_rows)
+    if blocking.single:
+        return source.groupBy(*keys).applyInPandas(lambda pdf: fold(pdf, order), schema)
+    blocked = source.withColumn(BLOCK, blocking.column(order))
     part_schema = f"{schema}, {BLOCK} BIGINT"
     partial = blocked.groupBy(*keys, BLOCK).applyInPandas(
         lambda pdf: fold(pdf, order).assign(**{BLOCK: pdf[BLOCK].iloc[0]}), part_schema)

@@ -18,6 +18,7 @@ from kestrel.functions.text import split_fields, trim_control
 from kestrel.operators import keyed as keyed_ops
 from kestrel.operators import routing, running, watermarks
 from kestrel.operators.alerts import rise_alerts
+from kestrel.operators.scan import plan_blocks
 from kestrel.plans.inputs import line_blocking, lines_to_readings, parsed_lines, rejected_lines, valid
 from kestrel.session import prepare
 from kestrel.sources.tables import read_table
@@ -308,9 +309,10 @@ FROM sensor_temps s FULL OUTER JOIN l ON s.id = l.id
 def alert_feed(spark: SparkSession, root: str) -> DataFrame:
     """Jump alerts and rise alerts over typed readings, merged into one stream tagged by kind."""
     df = valid(spark, root, ["seq", "id", "temperature", "ingest_ts"])
-    jumps = running.jump_alerts(df, "id", "seq", "temperature", JUMP).select(
+    blocking = plan_blocks(read_table(spark, root, "readings", ["seq"]), "seq")
+    jumps = running.jump_alerts(df, "id", "seq", "temperature", JUMP, blocking=blocking).select(
         F.lit("jump").alias("kind"), "id", F.col("ingest_ts").alias("alert_at"), "seq")
-    rises = rise_alerts(df, "id", "seq", "temperature", "ingest_ts", RISE_INTERVAL_S).select(
+    rises = rise_alerts(df, "id", "seq", "temperature", "ingest_ts", RISE_INTERVAL_S, blocking=blocking).select(
         F.lit("rise").alias("kind"), "id", F.col("fired_at").alias("alert_at"),
         F.lit(None).cast("bigint").alias("seq"))
     return routing.union_all(jumps, rises)

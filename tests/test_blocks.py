@@ -87,3 +87,14 @@ def test_gap_sessions_many_blocks(spark, root):
     out = windows.gap_sessions(df, "id", "ts", 10, "seq", "temperature", block_rows=500)
     assert_same(out.select("id", "session_start", "session_end", "n", "min_temperature", "last_ts"), root,
                 sensors.WINDOW_SESSION_SQL)
+
+
+def test_fold_many_blocks(spark, root):
+    from kestrel.operators import custom
+    from kestrel.plans.extensions import CUSTOM_REDUCE_SQL, min_with_latest
+
+    df = valid(spark, root, ["seq", "id", "ts", "temperature"])
+    out = custom.fold_by_key(df, ["id"], "seq", ["temperature", "ts"], min_with_latest,
+                             "id STRING, temperature DOUBLE, ts BIGINT", block_rows=SMALL)
+    assert_same(out.select("id", F.col("temperature").alias("min_temperature"), F.col("ts").alias("last_ts")),
+                root, CUSTOM_REDUCE_SQL)
