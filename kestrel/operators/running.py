@@ -1,7 +1,10 @@
 """Running aggregates per key in arrival order: one output row per input row.
 
 All of them go through :func:`kestrel.operators.scan.keyed_running`, which
-keeps a hot key spread over many tasks.
+keeps a hot key spread over many tasks.  ``blocking`` may carry arrival
+blocks planned from a cheaper upstream table (see
+:func:`kestrel.operators.scan.plan_blocks`); otherwise they are planned from
+``df``.
 """
 
 from __future__ import annotations
@@ -12,43 +15,45 @@ from pyspark.sql import functions as F
 from kestrel.operators.scan import DEFAULT_BLOCK_ROWS, Blocking, Scan, keyed_running
 
 
+def _run(df: DataFrame, key: str, order: str, scans: list[Scan], block_rows: int,
+         blocking: Blocking | None) -> DataFrame:
+    return keyed_running(df, [key], [order], scans, block_rows, blocking=blocking)
+
+
 def running_sum(df: DataFrame, key: str, order: str, value: str, ts: str,
-                block_rows: int = DEFAULT_BLOCK_ROWS,
-                blocking: Blocking | None = None) -> DataFrame:
+                block_rows: int = DEFAULT_BLOCK_ROWS, blocking: Blocking | None = None) -> DataFrame:
     """Sum of ``value`` so far, with ``ts`` frozen at the key's first row."""
-    out = keyed_running(df, [key], [order], [Scan("running_sum", "sum", F.col(value)),
-                                             Scan("_first_ts", "first", F.col(ts))], block_rows, blocking=blocking)
+    out = _run(df, key, order, [Scan("running_sum", "sum", F.col(value)),
+                                Scan("_first_ts", "first", F.col(ts))], block_rows, blocking)
     return out.select(order, key, F.col("_first_ts").alias(ts), "running_sum")
 
 
 def running_min(df: DataFrame, key: str, order: str, value: str, ts: str,
-                block_rows: int = DEFAULT_BLOCK_ROWS,
-                blocking: Blocking | None = None) -> DataFrame:
+                block_rows: int = DEFAULT_BLOCK_ROWS, blocking: Blocking | None = None) -> DataFrame:
     """Lowest ``value`` so far, with ``ts`` frozen at the key's first row."""
-    out = keyed_running(df, [key], [order], [Scan("min_temperature", "min", F.col(value)),
-                                             Scan("_first_ts", "first", F.col(ts))], block_rows, blocking=blocking)
+    out = _run(df, key, order, [Scan("min_temperature", "min", F.col(value)),
+                                Scan("_first_ts", "first", F.col(ts))], block_rows, blocking)
     return out.select(order, key, F.col("_first_ts").alias(ts), "min_temperature")
 
 
 def running_min_max_ts(df: DataFrame, key: str, order: str, value: str, ts: str,
-                       block_rows: int = DEFAULT_BLOCK_ROWS,
-                blocking: Blocking | None = None) -> DataFrame:
+                       block_rows: int = DEFAULT_BLOCK_ROWS, blocking: Blocking | None = None) -> DataFrame:
     """Lowest ``value`` so far paired with the greatest ``ts`` so far."""
-    out = keyed_running(df, [key], [order], [Scan("min_temperature", "min", F.col(value)),
-                                             Scan("max_ts", "max", F.col(ts))], block_rows, blocking=blocking)
+    out = _run(df, key, order, [Scan("min_temperature", "min", F.col(value)),
+                                Scan("max_ts", "max", F.col(ts))], block_rows, blocking)
     return out.select(order, key, "min_temperature", "max_ts")
 
 
 def running_min_by(df: DataFrame, key: str, order: str, value: str, ts: str,
-                   block_rows: int = DEFAULT_BLOCK_ROWS,
-                blocking: Blocking | None = None) -> DataFrame:
+                   block_rows: int = DEFAULT_BLOCK_ROWS, blocking: Blocking | None = None) -> DataFrame:
     """The row holding the lowest ``value`` so far (earliest arrival wins a tie).
 
-    Returns the current row's ``ts`` beside ``min_<value>``, the order value of
-    the row holding the minimum and that row's ``ts``.
+    Returns the current row's ``ts`` beside ``min_temperature``, the order
+    value of the row holding the minimum (``min_<order>``) and its ``ts``
+    (``min_ts``).
     """
     arg = F.struct(F.col(value).alias("v"), F.col(order).alias("o"), F.col(ts).alias("t"))
-    out = keyed_running(df, [key], [order], [Scan("_argmin", "min", arg)], block_rows, blocking=blocking)
+    out = _run(df, key, order, [Scan("_argmin", "min", arg)], block_rows, blocking)
     return out.select(order, key, ts,
                       F.col("_argmin.v").alias("min_temperature"),
                       F.col("_argmin.o").alias(f"min_{order}"),
@@ -56,10 +61,9 @@ def running_min_by(df: DataFrame, key: str, order: str, value: str, ts: str,
 
 
 def running_min_latest(df: DataFrame, key: str, order: str, value: str, ts: str,
-                       block_rows: int = DEFAULT_BLOCK_ROWS,
-                blocking: Blocking | None = None) -> DataFrame:
+                       block_rows: int = DEFAULT_BLOCK_ROWS, blocking: Blocking | None = None) -> DataFrame:
     """Lowest ``value`` so far beside the current (last-arrived) row's ``ts``."""
-    out = keyed_running(df, [key], [order], [Scan("min_temperature", "min", F.col(value))], block_rows, blocking=blocking)
+    out = _run(df, key, order, [Scan("min_temperature", "min", F.col(value))], block_rows, blocking)
     return out.select(order, key, ts, "min_temperature")
 
 
@@ -68,8 +72,7 @@ def keyed_previous(df: DataFrame, key: str, order: str, value: str,
                    blocking: Blocking | None = None) -> DataFrame:
     """Attach the key's previous ``value`` in arrival order (``default`` for the first row)."""
     name = name or f"prev_{value}"
-    out = keyed_running(df, [key], [order], [Scan("_prev_scan", "prev", F.col(value))], block_rows,
-                        blocking=blocking)
+    out = _run(df, key, order, [Scan("_prev_scan", "prev", F.col(value))], block_rows, blocking)
     prev = F.col("_prev_scan") if default is None else F.coalesce(F.col("_prev_scan"), F.lit(default))
     return out.withColumn(name, prev).drop("_prev_scan")
 
@@ -78,13 +81,13 @@ def keyed_history(df: DataFrame, key: str, order: str, value: str, n: int,
                   block_rows: int = DEFAULT_BLOCK_ROWS, name: str = "history",
                   blocking: Blocking | None = None) -> DataFrame:
     """Attach the key's last ``n`` values up to and including this row, oldest first."""
-    return keyed_running(df, [key], [order], [Scan(name, "last_n", F.col(value), n)], block_rows, blocking=blocking)
+    return _run(df, key, order, [Scan(name, "last_n", F.col(value), n)], block_rows, blocking)
 
 
 def arrival_number(df: DataFrame, key: str, order: str, block_rows: int = DEFAULT_BLOCK_ROWS,
                    name: str = "rn", blocking: Blocking | None = None) -> DataFrame:
     """Number each key's rows 1, 2, 3, ... in arrival order."""
-    return keyed_running(df, [key], [order], [Scan(name, "count", F.lit(1))], block_rows, blocking=blocking)
+    return _run(df, key, order, [Scan(name, "count", F.lit(1))], block_rows, blocking)
 
 
 def jump_alerts(df: DataFrame, key: str, order: str, value: str, threshold: float,
