@@ -82,8 +82,13 @@ def rise_alerts(df: DataFrame, key: str, order: str, value: str, clock: str, int
     """Alerts ``(key, fired_at, interval_s)`` for rises not followed by a fall within ``interval_s``.
 
     ``clock`` is a timestamp that never decreases along ``order`` (the
-    processing time of each row).
+    processing time of each row).  On a streaming frame the rule runs as a
+    keyed state machine with event-time timers on the clock.
     """
+    if df.isStreaming:
+        from kestrel.streaming.jobs import rise_alert_stream
+
+        return rise_alert_stream(df, key, order, value, clock, interval_s)
     base = df.select(key, order, value, clock)
     blocking = blocking or plan_blocks(base, order, block_rows)
     if not blocking.single:
@@ -113,7 +118,13 @@ def event_deadlines(df: DataFrame, key: str, order: str, ts: str, register, dela
     Each row registers (``register`` true) or deletes (false) the deadline
     ``ts + delay`` of its key; for every ``(key, deadline)`` the last action
     in arrival order decides, and registered deadlines expire at the end.
+    On a streaming frame the deadlines are event-time timers that fire as the
+    watermark passes them.
     """
+    if df.isStreaming:
+        from kestrel.streaming.jobs import event_deadlines_stream
+
+        return event_deadlines_stream(df, key, order, ts, register, delay)
     deadline = F.col(ts) + F.lit(delay)
     last = F.max_by(register, F.col(order))
     return (df.groupBy(key, deadline.alias("deadline")).agg(last.alias("_registered"))

@@ -24,8 +24,13 @@ def latest_by_subkey(df: DataFrame, key: str, subkey: Column, order: str, value:
     """Per key, a map from sub-key to the ``value`` of the last-arrived row with that sub-key.
 
     Aggregated per ``(key, sub-key)`` first, so each map holds at most one
-    entry per distinct sub-key.
+    entry per distinct sub-key.  On a streaming frame the map is kept as map
+    state and re-emitted whenever the key changes.
     """
+    if df.isStreaming:
+        from kestrel.streaming.jobs import latest_by_subkey_stream
+
+        return latest_by_subkey_stream(df, key, order, subkey, value).withColumnRenamed("latest", name)
     per_sub = df.groupBy(key, subkey.alias("_sub")).agg(F.max_by(value, order).alias("_v"))
     return per_sub.groupBy(key).agg(
         F.map_from_entries(F.collect_list(F.struct("_sub", "_v"))).alias(name))

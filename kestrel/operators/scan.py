@@ -119,8 +119,11 @@ def keyed_running(df: DataFrame, keys: list[str], order: list[str], scans: list[
     ``keys`` partition the series (empty for one series over the whole
     table), ``order`` is a unique arrival order whose first column defines
     the arrival blocks.  If ``df`` already has the block column it is reused
-    (and kept in the output).
+    (and kept in the output).  On a streaming frame the same values come from
+    per-key state (``transformWithStateInPandas``), micro-batch by micro-batch.
     """
+    if df.isStreaming:
+        return _streaming_running(df, keys, order, scans)
     # A frame that already carries arrival blocks (from an earlier scan over
     # the same rows) keeps them, so the block statistics are computed once.
     if BLOCK not in df.columns:
@@ -217,6 +220,36 @@ def keyed_running(df: DataFrame, keys: list[str], order: list[str], scans: list[
     return joined.select(*df.columns, *out)
 
 
+def _streaming_running(df: DataFrame, keys: list[str], order: list[str], scans: list[Scan]) -> DataFrame:
+    """Running values on a stream: one state machine per key keeps the carried values."""
+    from pyspark.sql.types import ArrayType, LongType, StructField, StructType
+
+    from kestrel.streaming.processors import RunningScan
+    from kestrel.streaming.state import enable_state_store
+
+    if not keys:
+        raise ValueError("a streaming running value needs a key; use a watermark for global event time")
+    enable_state_store(df.sparkSession)
+    cols = {f"v{i}": s.value for i, s in enumerate(scans)}
+    staged = df.select(*df.columns, *[c.alias(n) for n, c in cols.items()])
+    types = {f.name: f.dataType for f in staged.schema.fields}
+    specs, state_fields, out_fields = [], [], [f for f in df.schema.fields]
+    for i, s in enumerate(scans):
+        vt = types[f"v{i}"]
+        if s.kind == "count":
+            st = ot = LongType()
+        elif s.kind == "last_n":
+            st = ot = ArrayType(vt)
+        else:
+            st = ot = vt
+        specs.append((s.name, s.kind, f"v{i}", s.n))
+        state_fields.append(StructField(f"s{i}", st))
+        out_fields.append(StructField(s.name, ot))
+    processor = RunningScan(order, list(df.columns), specs, StructType(state_fields))
+    return staged.groupBy(*keys).transformWithStateInPandas(
+        processor, StructType(out_fields), "append", "None")
+
+
 def _plain_running(df: DataFrame, keys: list[str], order: list[str], scans: list[Scan]) -> DataFrame:
     """The single-block case: one window per key (the table holds at most one block of rows)."""
     w = Window.partitionBy(*keys).orderBy(*order) if keys else Window.orderBy(*order)

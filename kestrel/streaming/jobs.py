@@ -20,12 +20,7 @@ from kestrel.plans.purchases import clean_purchases, quarantine
 from kestrel.sinks import jdbc
 from kestrel.streaming import processors as P
 
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-
-def enable_state_store(spark: SparkSession) -> None:
-    """Use RocksDB for streaming state (required by ``transformWithStateInPandas``)."""
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+from kestrel.streaming.state import enable_state_store
 
 
 def running_word_count_stream(lines: DataFrame) -> DataFrame:

@@ -277,3 +277,77 @@ class EventDeadlines(StatefulProcessor):
 
     def close(self) -> None:
         pass
+
+
+class RunningScan(StatefulProcessor):
+    """Running values per key in arrival order, for every row, from per-key value state.
+
+    ``specs`` are ``(name, kind, column, n)`` with ``kind`` one of ``sum``,
+    ``min``, ``max``, ``max_before``, ``min_before``, ``first``, ``count``,
+    ``prev`` or ``last_n`` (see :class:`kestrel.operators.scan.Scan`).
+    ``keep`` columns are passed through.  State holds one scalar per spec
+    (and at most ``n`` values for ``last_n``), never the key's history.
+    """
+
+    def __init__(self, order: list[str], keep: list[str], specs: list[tuple[str, str, str, int]],
+                 state_schema: StructType):
+        self.order, self.keep, self.specs, self.state_schema = order, keep, specs, state_schema
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.state = handle.getValueState("scan", self.state_schema)
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        pdf = _gather(rows, self.order)
+        if pdf.empty:
+            return
+        carry = list(self.state.get()) if self.state.exists() else [None] * len(self.specs)
+        out = {c: pdf[c] for c in self.keep}
+        new_carry = []
+        for (name, kind, col, n), held in zip(self.specs, carry):
+            values = pdf[col]
+            if kind == "sum":
+                res = values.cumsum() + (held if held is not None else 0)
+                new = res.iloc[-1]
+            elif kind in ("min", "max", "min_before", "max_before"):
+                fn = np.fmin if kind.startswith("min") else np.fmax
+                arr = values.to_numpy(dtype=float)
+                start = np.nan if held is None else float(held)
+                acc = fn.accumulate(np.concatenate([[start], arr]))
+                picked = acc[1:] if kind in ("min", "max") else acc[:-1]
+                new = None if np.isnan(acc[-1]) else acc[-1]
+                if values.dtype.kind in "iu":
+                    res = pd.Series(pd.array(np.where(np.isnan(picked), 0, picked).astype(np.int64),
+                                             dtype="Int64"), index=values.index)
+                    res[np.isnan(picked)] = pd.NA
+                    new = None if new is None else int(new)
+                else:
+                    res = pd.Series(picked, index=values.index)
+            elif kind == "first":
+                first = held if held is not None else values.iloc[0]
+                res = pd.Series([first] * len(values), index=values.index)
+                new = first
+            elif kind == "count":
+                start = held or 0
+                res = pd.Series(np.arange(start + 1, start + len(values) + 1, dtype=np.int64), index=values.index)
+                new = int(res.iloc[-1])
+            elif kind == "prev":
+                res = values.shift(1).astype(object)
+                res.iloc[0] = held
+                new = values.iloc[-1]
+            elif kind == "last_n":
+                window = list(held) if held is not None else []
+                res_list = []
+                for v in values:
+                    window = (window + [v])[-n:]
+                    res_list.append(list(window))
+                res = pd.Series(res_list, index=values.index)
+                new = window
+            else:
+                raise ValueError(f"unknown scan kind {kind!r}")
+            out[name] = res
+            new_carry.append(new.item() if hasattr(new, "item") else new)
+        self.state.update(tuple(new_carry))
+        yield pd.DataFrame(out)
+
+    def close(self) -> None:
+        pass
