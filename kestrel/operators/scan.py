@@ -13,8 +13,8 @@ whole table - and run the scan in three steps:
 3. joining that prefix back and combining finishes every row.
 
 Step 1 is the only shuffle of whole rows (the same one a plain window does);
-the block totals are a partial aggregate whose exchange carries one row per
-key and block per task.  Blocks are sized from the table's order range and
+the block totals are aggregates of the input, combined inside each task, so
+their exchange carries one row per key and block per task.  Blocks are sized from the table's order range and
 row count (:func:`plan_blocks`); a table that fits in one block runs as a
 plain window per key.
 """
@@ -168,11 +168,31 @@ def keyed_running(df: DataFrame, keys: list[str], order: list[str], scans: list[
     local_cols["_l_pos"] = F.row_number().over(w)
     local = d.select("*", *[col.alias(name) for name, col in local_cols.items()])
 
-    # Block totals: the running values at each block's last row, as a partial
-    # aggregate whose exchange carries one row per key and block per task.
-    last = F.max_by(F.struct(*[col.alias(name) for name, col in total_cols.items()]),
-                    F.struct(*order))
-    totals = local.groupBy(*part).agg(last.alias("_t")).select(*part, "_t.*")
+    # Block totals.  They are aggregates of the input rows, so Spark combines
+    # them inside each task before its small exchange and the rows are
+    # shuffled only once (for the window above).  The last ``n`` values of a
+    # block are the exception: they are read at the block's last row.
+    okey = F.col(order[0]) if len(order) == 1 else F.struct(*order)
+    if any(s.kind == "last_n" for s in scans):
+        last = F.max_by(F.struct(*[col.alias(name) for name, col in total_cols.items()]), F.struct(*order))
+        totals = local.groupBy(*part).agg(last.alias("_t")).select(*part, "_t.*")
+    else:
+        aggs = []
+        for s in scans:
+            v = s.value
+            if s.kind == "sum":
+                aggs.append(F.sum(v).alias(s.name))
+            elif s.kind in ("min", "min_before"):
+                aggs.append(F.min(v).alias(s.name))
+            elif s.kind in ("max", "max_before"):
+                aggs.append(F.max(v).alias(s.name))
+            elif s.kind == "count":
+                aggs.append(F.count(F.lit(1)).alias(s.name))
+            elif s.kind == "first":
+                aggs.append(F.min_by(v, okey).alias(s.name))
+            elif s.kind == "prev":
+                aggs.append(F.max_by(v, okey).alias(s.name))
+        totals = d.groupBy(*part).agg(*aggs)
 
     # Exclusive prefix over each key's blocks.
     wb = Window.partitionBy(*keys).orderBy(BLOCK) if keys else Window.orderBy(BLOCK)
