@@ -100,12 +100,15 @@ def purchase_etl_batches(url: str, table: str, quarantine_path: str, batch_size:
     """A ``foreachBatch`` function: clean messages, append rows in JDBC batches, quarantine rejects.
 
     Rows keep a ``date_fallback`` flag for purchase times that fell back to
-    the epoch.  Rejects are written per batch id, so a replayed batch
-    overwrites its own quarantine files instead of adding copies.
+    the epoch, and the ``batch_id`` that wrote them: a batch replayed after a
+    restart first deletes its own earlier rows, so the table never holds a
+    message twice.  Rejects are written per batch id for the same reason.
     """
     def run(batch: DataFrame, batch_id: int) -> None:
-        clean = clean_purchases(batch)
-        jdbc.append(clean.select("msg_id", "userid", "items", "create_date", "date_fallback"),
+        clean = clean_purchases(batch).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        jdbc.execute(batch.sparkSession, url, f'DELETE FROM {table} WHERE "batch_id" = {int(batch_id)}',
+                     properties)
+        jdbc.append(clean.select("msg_id", "userid", "items", "create_date", "date_fallback", "batch_id"),
                     url, table, batch_size, properties)
         (quarantine(batch).write.mode("overwrite")
          .parquet(f"{quarantine_path.rstrip('/')}/batch_id={batch_id}"))

@@ -78,7 +78,8 @@ def test_jdbc_upsert_updates_in_place_and_replays(spark, work):
 def test_purchase_etl_stream_appends_and_quarantines(spark, work):
     root = data_dir(SCALE)
     url = _derby(work, "warehouse_db")
-    spark.createDataFrame([], "msg_id BIGINT, userid INT, items STRING, create_date STRING, date_fallback BOOLEAN") \
+    spark.createDataFrame([], "msg_id BIGINT, userid INT, items STRING, create_date STRING, "
+                          "date_fallback BOOLEAN, batch_id BIGINT") \
         .write.mode("overwrite").jdbc(url, "PURCHASES")
     prepared = os.path.join(work, "purchase-parts")
     parts = split_table(spark, root, "purchase_messages", "msg_id", 2, prepared)
@@ -86,6 +87,8 @@ def test_purchase_etl_stream_appends_and_quarantines(spark, work):
     arrive(parts, inbox)
     fn = jobs.purchase_etl_batches(url, "PURCHASES", quarantine, batch_size=5)
     jobs.start_batches(stream_of(spark, "purchase_messages", inbox), fn, ck).awaitTermination(300)
+    # A batch replayed after a restart leaves the table unchanged.
+    fn(spark.read.parquet(parts[-1]), 1)
     stored = spark.read.jdbc(url, "PURCHASES")
     got = sorted(tuple(r) for r in stored.select("msg_id", "userid", "items", "create_date").collect())
     want = sorted(tuple(r) for r in purchases.purchase_etl(spark, root).collect())
