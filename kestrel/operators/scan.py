@@ -30,6 +30,12 @@ from pyspark.sql import functions as F
 # so the table of block totals has a proven size bound.
 DEFAULT_BLOCK_ROWS = 1 << 21
 MAX_BLOCKS = 1 << 15
+# A table this small is scanned as one block (a plain window per key); a
+# larger one gets at least four blocks per core of the cluster, each of at
+# least MIN_BLOCK_ROWS rows, so a hot key is spread over every core.
+SINGLE_BLOCK_ROWS = 1 << 20
+MIN_BLOCK_ROWS = 1 << 16
+BLOCKS_PER_CORE = 4
 
 BLOCK = "_arrival_block"
 
@@ -60,23 +66,36 @@ def plan_blocks(df: DataFrame, order_col: str, block_rows: int = DEFAULT_BLOCK_R
     most ``max_blocks`` blocks are made, so tables of block totals stay small.
     """
     lo, hi, n = df.agg(F.min(order_col), F.max(order_col), F.count(F.lit(1))).first()
-    return blocks_for(lo, hi, n, block_rows, max_blocks)
+    return blocks_for(lo, hi, n, block_rows, max_blocks, _parallelism(df))
 
 
 def blocks_for(lo: int | None, hi: int | None, n: int, block_rows: int = DEFAULT_BLOCK_ROWS,
-               max_blocks: int = MAX_BLOCKS) -> Blocking:
+               max_blocks: int = MAX_BLOCKS, parallelism: int = 1) -> Blocking:
     """Blocks for ``n`` rows whose order values lie in ``[lo, hi]``.
 
+    One block when ``n`` is at most ``block_rows`` and at most
+    ``SINGLE_BLOCK_ROWS``; otherwise enough blocks for ``block_rows`` rows
+    each and for ``BLOCKS_PER_CORE`` blocks per core (no block under
+    ``MIN_BLOCK_ROWS`` rows for that rule), never more than ``max_blocks``.
     ``n`` may be an upper bound (such as the row count of a raw table before
     invalid rows are dropped): that only makes blocks smaller.
     """
-    if not n or lo is None or n <= block_rows:
+    if not n or lo is None or n <= min(block_rows, SINGLE_BLOCK_ROWS):
         return Blocking(int(lo or 0), 1, 1)
+    want = max(-(-n // block_rows), min(BLOCKS_PER_CORE * parallelism, -(-n // MIN_BLOCK_ROWS)))
+    want = max(1, min(want, max_blocks))
     span = int(hi) - int(lo) + 1
-    width = max(1, -(-span * block_rows // n), -(-span // max_blocks))
+    width = max(1, -(-span // want))
     return Blocking(int(lo), int(width), -(-span // width))
 
 
+def _parallelism(df: DataFrame) -> int:
+    try:
+        return int(df.sparkSession.sparkContext.defaultParallelism)
+    except Exception:  # sessions without a SparkContext (Spark Connect)
+        return int(df.sparkSession.conf.get("spark.default.parallelism", "1") or 1)
+
+
 def with_arrival_block(df: DataFrame, order_col: str, block_rows: int = DEFAULT_BLOCK_ROWS,
                        max_blocks: int = MAX_BLOCKS, name: str = BLOCK,
                        blocking: Blocking | None = None) -> DataFrame:
