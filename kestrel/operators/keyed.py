@@ -36,6 +36,20 @@ def latest_by_subkey(df: DataFrame, key: str, subkey: Column, order: str, value:
         F.map_from_entries(F.collect_list(F.struct("_sub", "_v"))).alias(name))
 
 
+def upsert_latest(current: DataFrame, updates: DataFrame, key: str, order: str, value: str,
+                  target_value: str) -> DataFrame:
+    """The table after applying ``updates`` as upserts in arrival order: the last arrival per key wins.
+
+    ``current`` holds ``(key, target_value)``; keys without updates keep
+    their row, new keys are inserted and nothing is deleted.  Updates are
+    reduced to one row per key (combined inside each task) before the join.
+    """
+    latest = updates.groupBy(key).agg(F.max_by(value, order).alias("_new"))
+    merged = current.join(latest, on=key, how="full_outer")
+    return merged.select(key, F.when(F.col("_new").isNotNull(), F.col("_new"))
+                         .otherwise(F.col(target_value)).alias(target_value))
+
+
 def count_changelog(df: DataFrame, key: str, order: str, block_rows: int = DEFAULT_BLOCK_ROWS,
                     blocking: Blocking | None = None) -> DataFrame:
     """A retract changelog of the running count per key.

@@ -11,16 +11,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
-from kestrel.functions.numbers import epoch_seconds, finite_double
 from kestrel.functions.readings import reading_text, search_document
-from kestrel.functions.text import split_fields, trim_control
 from kestrel.operators import keyed as keyed_ops
 from kestrel.operators import routing, running, watermarks
 from kestrel.operators.alerts import rise_alerts
 from kestrel.operators.scan import plan_blocks
 from kestrel.plans.inputs import line_blocking, lines_to_readings, parsed_lines, rejected_lines, valid
 from kestrel.session import prepare
+from kestrel.sources.csv_table import typed_fields
 from kestrel.sources.tables import read_table
 
 WINDOW_S, DELAY_S, LATENESS_S = 15, 3, 60
@@ -28,6 +28,9 @@ THRESHOLD, JUMP = 30.0, 10.0
 RISE_INTERVAL_S = 10
 SELECTED_SENSOR = "sensor_1"
 INDEX_NAME = "sensor"
+# Declared schema of the reading topic table: id, event time in seconds, temperature.
+READING_TOPIC_SCHEMA = StructType([StructField("id", StringType()), StructField("ts", LongType()),
+                                   StructField("temperature", DoubleType())])
 
 VALID_LINES_SQL = r"""
 SELECT line_id, arrived_at, id, CAST(ts_txt AS BIGINT) AS ts, CAST(t_txt AS DOUBLE) AS temperature
@@ -192,16 +195,11 @@ UNION ALL SELECT line_id, id, false, k - 1 FROM k WHERE k > 1
 def decode_csv_messages(messages: DataFrame, value: str = "line") -> DataFrame:
     """Decode every comma-separated message into ``(id, ts, temperature)``, nulls for bad fields.
 
-    No message is dropped: the first field is the id, the second a BIGINT
-    when it is 1-18 digits, the third a finite decimal after trimming.
+    No message is dropped: fields are typed by the declared reading schema
+    with the strict CSV rules, and a field that fails its type is null.
     """
-    parts = split_fields(F.col(value), ",")
-    return messages.select(
-        "*",
-        F.get(parts, 0).alias("id"),
-        epoch_seconds(F.get(parts, 1)).alias("ts"),
-        finite_double(trim_control(F.get(parts, 2))).alias("temperature"),
-    )
+    cols, _ = typed_fields(F.col(value), READING_TOPIC_SCHEMA)
+    return messages.select("*", *cols)
 
 
 def kafka_csv_table(spark: SparkSession, root: str) -> DataFrame:
@@ -279,24 +277,11 @@ FROM ({VALID_LINES_SQL})
 """
 
 
-def upsert_latest(current: DataFrame, updates: DataFrame, key: str, order: str, value: str,
-                  target_value: str) -> DataFrame:
-    """The table after applying ``updates`` as upserts in arrival order: the last arrival per key wins.
-
-    ``current`` holds ``(key, target_value)``; keys without updates keep
-    their row, new keys are inserted and nothing is deleted.
-    """
-    latest = updates.groupBy(key).agg(F.max_by(value, order).alias("_new"))
-    merged = current.join(latest, on=key, how="full_outer")
-    return merged.select(key, F.when(F.col("_new").isNotNull(), F.col("_new"))
-                         .otherwise(F.col(target_value)).alias(target_value))
-
-
 def jdbc_upsert_table(spark: SparkSession, root: str) -> DataFrame:
     """The latest-temperature table after upserting every valid line into ``sensor_temps``."""
     prepare(spark)
     current = read_table(spark, root, "sensor_temps", ["id", "temp"])
-    return upsert_latest(current, parsed_lines(spark, root), "id", "line_id", "temperature", "temp")
+    return keyed_ops.upsert_latest(current, parsed_lines(spark, root), "id", "line_id", "temperature", "temp")
 
 
 JDBC_UPSERT_TABLE_SQL = f"""
