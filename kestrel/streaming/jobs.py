@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from kestrel.operators import keyed as keyed_ops
 from kestrel.operators import words
 from kestrel.operators.scan import DEFAULT_BLOCK_ROWS, Scan, keyed_running
-from kestrel.operators.windows import window_start
+from kestrel.operators.windows import min_and_last, time_windows, window_start
 from kestrel.plans.inputs import lines_to_readings
 from kestrel.plans.purchases import clean_purchases, quarantine
 from kestrel.sinks import jdbc
@@ -215,3 +215,16 @@ def windowed_stream(readings: DataFrame, key: str, order: str, ts: str, value: s
             .agg(F.min(value).alias("min_temperature"), F.max_by(ts, order).alias("last_ts"))
             .select(key, F.unix_seconds(F.col("w.start")).alias("window_start"),
                     F.unix_seconds(F.col("w.end")).alias("window_end"), "min_temperature", "last_ts"))
+
+
+def ingest_windows_stream(readings: DataFrame, key: str, order: str, ts: str, value: str, size: str,
+                          slide: str | None = None, offset: str | None = None,
+                          tolerance: str = "10 seconds") -> DataFrame:
+    """Processing-time windows on a live stream: each row is stamped with the time it is processed.
+
+    Replays of recorded input should use the recorded ingest column with
+    :func:`kestrel.operators.windows.time_windows` instead, since live
+    processing time is not repeatable.  Run in ``update`` mode.
+    """
+    stamped = readings.withColumn("ingest_time", F.current_timestamp()).withWatermark("ingest_time", tolerance)
+    return time_windows(stamped, key, "ingest_time", size, slide, offset, min_and_last(value, ts, order))

@@ -118,3 +118,18 @@ def test_native_watermark_windows_append(spark, tmp_path):
     # Append mode emits a window once, after the watermark (greatest ts - 3) passes its end;
     # b's last window is still open at the end of the input.
     assert got == [("a", 90, 105), ("a", 135, 150), ("b", 90, 105)]
+
+
+def test_live_processing_time_windows(spark, tmp_path):
+    rows = [(1, "a", 100, 20.0), (2, "a", 103, 30.0), (3, "b", 104, 45.0)]
+    schema = "seq BIGINT, id STRING, ts BIGINT, temperature DOUBLE"
+    folder = str(tmp_path / "in")
+    spark.createDataFrame(rows, schema).coalesce(1).write.parquet(folder)
+    stream = spark.readStream.schema(schema).parquet(folder)
+    out = jobs.ingest_windows_stream(stream, "id", "seq", "ts", "temperature", "15 seconds", "3 seconds")
+    q = jobs.start(out, "memory", str(tmp_path / "ck"), mode="update", query_name="live_windows")
+    q.awaitTermination(300)
+    got = spark.table("live_windows")
+    # Each row lies in five sliding windows of its own processing time.
+    assert got.groupBy("id").count().collect() and set(r.id for r in got.collect()) == {"a", "b"}
+    assert {r.min_temperature for r in got.where("id = 'a'").collect()} == {20.0}
