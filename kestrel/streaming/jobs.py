@@ -17,6 +17,7 @@ from kestrel.operators.scan import DEFAULT_BLOCK_ROWS, Scan, keyed_running
 from kestrel.operators.windows import min_and_last, time_windows, window_start
 from kestrel.plans.inputs import lines_to_readings
 from kestrel.plans.purchases import clean_purchases, quarantine
+from kestrel.session import run_folder
 from kestrel.sinks import jdbc
 from kestrel.streaming import processors as P
 
@@ -77,9 +78,14 @@ def keyed_reduce_stream(readings: DataFrame, key: str, order: str, value: str, t
     return keyed_ops.keyed_reduce(readings, key, order, value, ts)
 
 
-def start(df: DataFrame, sink: str, checkpoint: str, mode: str = "append", path: str | None = None,
-          query_name: str | None = None, trigger: dict | None = None) -> StreamingQuery:
-    """Start a checkpointed query; by default it reads what is available now and stops."""
+def start(df: DataFrame, sink: str, checkpoint: str | None = None, mode: str = "append",
+          path: str | None = None, query_name: str | None = None, trigger: dict | None = None) -> StreamingQuery:
+    """Start a checkpointed query; by default it reads what is available now and stops.
+
+    Pass the same ``checkpoint`` again to resume a stopped query.  Without
+    one, a fresh folder under ``spark.checkpoint.dir`` is used (a new run).
+    """
+    checkpoint = checkpoint or run_folder(df.sparkSession, query_name or f"{sink}-query")
     writer = df.writeStream.format(sink).outputMode(mode).option("checkpointLocation", checkpoint)
     if query_name:
         writer = writer.queryName(query_name)
@@ -87,9 +93,10 @@ def start(df: DataFrame, sink: str, checkpoint: str, mode: str = "append", path:
     return writer.start(path) if path else writer.start()
 
 
-def start_batches(df: DataFrame, fn, checkpoint: str, mode: str = "append",
+def start_batches(df: DataFrame, fn, checkpoint: str | None = None, mode: str = "append",
                   trigger: dict | None = None) -> StreamingQuery:
-    """Start a checkpointed ``foreachBatch`` query."""
+    """Start a checkpointed ``foreachBatch`` query (see :func:`start` for the checkpoint)."""
+    checkpoint = checkpoint or run_folder(df.sparkSession, "batches-query")
     writer = (df.writeStream.foreachBatch(fn).outputMode(mode)
               .option("checkpointLocation", checkpoint))
     return writer.trigger(**(trigger or {"availableNow": True})).start()
