@@ -42,11 +42,16 @@ BLOCK = "_arrival_block"
 
 @dataclass(frozen=True)
 class Blocking:
-    """How a table is cut into arrival blocks: ``block = (order - lo) div width``."""
+    """How a table is cut into arrival blocks: ``block = (order - lo) div width``.
+
+    ``counted`` is true when ``blocks`` is a known count (at most
+    ``MAX_BLOCKS``); only then is a one-row-per-block table broadcast.
+    """
 
     lo: int
     width: int
     blocks: int
+    counted: bool = True
 
     @property
     def single(self) -> bool:
@@ -233,7 +238,7 @@ def keyed_running(df: DataFrame, keys: list[str], order: list[str], scans: list[
         elif s.kind == "last_n":
             prefix_cols.append(F.flatten(F.collect_list(t).over(wb.rowsBetween(-(s.n - 1), -1))).alias(p))
     prefix = totals.select(*part, *prefix_cols)
-    if not keys:
+    if not keys and (blocking is None or blocking.counted):
         # One row per block, and the number of blocks is capped: safe to broadcast.
         prefix = F.broadcast(prefix)
     joined = local.join(prefix, on=part, how="left")

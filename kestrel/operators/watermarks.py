@@ -125,8 +125,9 @@ def window_fire_points(df: DataFrame, order: str, ts: str, size: int, delay: int
     buckets = (per_bucket.unionByName(deciding).groupBy("b")
                .agg(F.min("within").alias("within"), F.min("whole").alias("whole")))
     # Blocks of ``block_rows`` window buckets each, fixed in event time, so no
-    # pass over the input is needed to size them.
-    bucket_blocks = Blocking(0, size * block_rows, 2)
+    # pass over the input is needed to size them.  Their number follows the
+    # time span, so the join back is left to the planner (no broadcast hint).
+    bucket_blocks = Blocking(0, size * block_rows, 2, counted=False)
     later = keyed_running(buckets.withColumn("_desc", -F.col("b")), [], ["_desc"],
                           [Scan("after", "min_before", F.col("whole"))], block_rows, blocking=bucket_blocks)
     return later.select((F.col("b") - F.lit(shift)).alias("window_end"),
