@@ -71,7 +71,7 @@ def plan_blocks(df: DataFrame, order_col: str, block_rows: int = DEFAULT_BLOCK_R
     most ``max_blocks`` blocks are made, so tables of block totals stay small.
     """
     lo, hi, n = df.agg(F.min(order_col), F.max(order_col), F.count(F.lit(1))).first()
-    return blocks_for(lo, hi, n, block_rows, max_blocks, _parallelism(df))
+    return blocks_for(lo, hi, n, block_rows, max_blocks, parallelism_of(df))
 
 
 def blocks_for(lo: int | None, hi: int | None, n: int, block_rows: int = DEFAULT_BLOCK_ROWS,
@@ -94,7 +94,8 @@ def blocks_for(lo: int | None, hi: int | None, n: int, block_rows: int = DEFAULT
     return Blocking(int(lo), int(width), -(-span // width))
 
 
-def _parallelism(df: DataFrame) -> int:
+def parallelism_of(df: DataFrame) -> int:
+    """Cores of the cluster running ``df`` (default parallelism)."""
     try:
         return int(df.sparkSession.sparkContext.defaultParallelism)
     except Exception:  # sessions without a SparkContext (Spark Connect)

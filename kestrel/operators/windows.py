@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kestrel.operators.running import arrival_number
-from kestrel.operators.scan import BLOCK, DEFAULT_BLOCK_ROWS, Blocking, Scan, keyed_running, plan_blocks
+from kestrel.operators.scan import DEFAULT_BLOCK_ROWS, Blocking, Scan, parallelism_of, blocks_for, keyed_running
 
 
 def window_start(ts: Column, size: int, offset: int = 0) -> Column:
@@ -110,28 +110,32 @@ def gap_sessions(df: DataFrame, key: str, ts: str, gap: int, order: str, value:
                  block_rows: int = DEFAULT_BLOCK_ROWS, blocking: Blocking | None = None) -> DataFrame:
     """Per key, sessions of ``ts`` split where consecutive times are more than ``gap`` apart.
 
-    Rows are first combined per ``(key, ts)`` (partial aggregation absorbs
-    repeated and simultaneous readings), then two arrival-block scans over
-    event time find each session's start: a row starts a session when the
-    previous time of its key is more than ``gap`` earlier, and every row
-    belongs to the latest start at or before it.  A key with a long busy
-    series is therefore spread over many tasks.  Returns ``(key,
-    session_start, session_end, n, min_temperature, last_ts)`` with
-    ``session_end`` = greatest time + ``gap`` and ``last_ts`` the time of the
-    last-arrived row.
+    Event time is cut into buckets ``gap`` seconds wide.  Two readings of one
+    bucket are less than ``gap`` apart, so only a bucket's earliest reading
+    can open a session, and it does exactly when the key's previous bucket
+    is empty or ended more than ``gap`` earlier (an equi-join of each bucket
+    with the one before it).  Every bucket then belongs to the latest start
+    at or before it: one arrival-block scan over the bucket table, which is
+    far smaller than the readings for a busy sensor and spread over many
+    tasks for a hot one.  Returns ``(key, session_start, session_end, n,
+    min_temperature, last_ts)`` with ``session_end`` = greatest time +
+    ``gap`` and ``last_ts`` the time of the last-arrived reading.
     """
-    per_ts = df.groupBy(key, ts).agg(F.count(F.lit(1)).alias("_n"), F.min(value).alias("_min"),
-                                     F.max(order).alias("_last"))
-    # Blocks over event time, sized from the input (its row count bounds the
-    # number of (key, ts) pairs), unless the caller planned them.
-    blocking = blocking or plan_blocks(df, ts, block_rows)
-    base = per_ts if blocking.single else per_ts.withColumn(BLOCK, blocking.column(ts))
     t = F.col(ts)
-    with_prev = keyed_running(base, [key], [ts], [Scan("_prev_ts", "prev", t)], block_rows, blocking=blocking)
-    starts = with_prev.withColumn(
-        "_start", F.when(F.col("_prev_ts").isNull() | (t - F.col("_prev_ts") > F.lit(gap)), t))
-    sess = keyed_running(starts, [key], [ts], [Scan("session_start", "max", F.col("_start"))], block_rows,
+    bucket = F.floor(t / F.lit(gap)).cast("long")
+    buckets = df.groupBy(key, bucket.alias("_k")).agg(
+        F.min(ts).alias("_lo"), F.max(ts).alias("_hi"), F.count(F.lit(1)).alias("_n"),
+        F.min(value).alias("_min"), F.max_by(ts, order).alias("_last_ts"), F.max(order).alias("_last"))
+    before = buckets.select(key, (F.col("_k") + 1).alias("_k"), F.col("_hi").alias("_prev_hi"))
+    starts = buckets.join(before, on=[key, "_k"], how="left").withColumn(
+        "_start", F.when(F.col("_prev_hi").isNull() | (F.col("_lo") - F.col("_prev_hi") > F.lit(gap)),
+                         F.col("_lo")))
+    if blocking is None:
+        lo, hi, n = df.agg(F.min(ts), F.max(ts), F.count(F.lit(1))).first()
+        blocking = blocks_for(None if lo is None else lo // gap, None if hi is None else hi // gap, n,
+                              block_rows, parallelism=parallelism_of(df))
+    sess = keyed_running(starts, [key], ["_k"], [Scan("session_start", "max", F.col("_start"))], block_rows,
                          blocking=blocking)
     return (sess.groupBy(key, "session_start")
-            .agg((F.max(ts) + F.lit(gap)).alias("session_end"), F.sum("_n").alias("n"),
-                 F.min("_min").alias("min_temperature"), F.max_by(ts, "_last").alias("last_ts")))
+            .agg((F.max("_hi") + F.lit(gap)).alias("session_end"), F.sum("_n").alias("n"),
+                 F.min("_min").alias("min_temperature"), F.max_by("_last_ts", "_last").alias("last_ts")))

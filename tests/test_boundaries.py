@@ -117,3 +117,9 @@ def test_rise_alert_with_recorded_clock(series, block_rows):
     out = alerts.rise_alerts(clocked, "id", "seq", "temperature", "clock", 10, block_rows)
     got = sorted((r.id, int(r.fired_at.timestamp())) for r in out.collect())
     assert got == [("b", 114), ("b", 124)]
+
+
+def test_gap_sessions_merge_exactly_one_gap_apart(series, block_rows):
+    out = windows.gap_sessions(series, "id", "ts", 10, "seq", "temperature", block_rows)
+    got = sorted(tuple(r) for r in out.select("id", "session_start", "session_end", "n", "last_ts").collect())
+    assert got == [("a", 99, 120, 6, 99), ("b", 104, 124, 2, 114), ("b", 170, 180, 1, 170)]
