@@ -78,23 +78,30 @@ def _replay_segments(batches: Iterator[pd.DataFrame], interval_us: int) -> Itera
 
 
 def rise_alerts(df: DataFrame, key: str, order: str, value: str, clock: str, interval_s: int,
-                block_rows: int = DEFAULT_BLOCK_ROWS, blocking: Blocking | None = None) -> DataFrame:
+                block_rows: int = DEFAULT_BLOCK_ROWS, blocking: Blocking | None = None,
+                prev: str | None = None) -> DataFrame:
     """Alerts ``(key, fired_at, interval_s)`` for rises not followed by a fall within ``interval_s``.
 
     ``clock`` is a timestamp that never decreases along ``order`` (the
-    processing time of each row).  On a streaming frame the rule runs as a
-    keyed state machine with event-time timers on the clock.
+    processing time of each row).  ``prev`` may name a column that already
+    holds each row's previous value of its key (null for the first row), so
+    a caller that also needs it computes it once.  On a streaming frame the
+    rule runs as a keyed state machine with event-time timers on the clock.
     """
     if df.isStreaming:
         from kestrel.streaming.jobs import rise_alert_stream
 
         return rise_alert_stream(df, key, order, value, clock, interval_s)
-    base = df.select(key, order, value, clock)
+    base = df.select(key, order, value, clock, *([prev] if prev else []))
     blocking = blocking or plan_blocks(base, order, block_rows)
     if not blocking.single:
         base = base.withColumn(BLOCK, blocking.column(order))
-    prev = keyed_previous(base, key, order, value, block_rows, default=0.0, name="_prev", blocking=blocking)
-    flagged = prev.select(key, order, clock,
+    if prev:
+        with_prev = base.withColumn("_prev", F.coalesce(F.col(prev), F.lit(0.0)))
+    else:
+        with_prev = keyed_previous(base, key, order, value, block_rows, default=0.0, name="_prev",
+                                   blocking=blocking)
+    flagged = with_prev.select(key, order, clock,
                           (F.col(value) > F.col("_prev")).alias("rise"),
                           (F.col(value) < F.col("_prev")).alias("fall"))
     segs = keyed_running(flagged, [key], [order],

@@ -295,9 +295,13 @@ def alert_feed(spark: SparkSession, root: str) -> DataFrame:
     """Jump alerts and rise alerts over typed readings, merged into one stream tagged by kind."""
     df = valid(spark, root, ["seq", "id", "temperature", "ingest_ts"])
     blocking = plan_blocks(read_table(spark, root, "readings", ["seq"]), "seq")
-    jumps = running.jump_alerts(df, "id", "seq", "temperature", JUMP, blocking=blocking).select(
+    # One previous-value scan serves both alert kinds.
+    with_prev = running.keyed_previous(df, "id", "seq", "temperature", blocking=blocking)
+    prev = F.col("prev_temperature")
+    jumps = with_prev.where(prev.isNotNull() & (F.abs(F.col("temperature") - prev) > F.lit(JUMP))).select(
         F.lit("jump").alias("kind"), "id", F.col("ingest_ts").alias("alert_at"), "seq")
-    rises = rise_alerts(df, "id", "seq", "temperature", "ingest_ts", RISE_INTERVAL_S, blocking=blocking).select(
+    rises = rise_alerts(with_prev, "id", "seq", "temperature", "ingest_ts", RISE_INTERVAL_S, blocking=blocking,
+                        prev="prev_temperature").select(
         F.lit("rise").alias("kind"), "id", F.col("fired_at").alias("alert_at"),
         F.lit(None).cast("bigint").alias("seq"))
     return routing.union_all(jumps, rises)
