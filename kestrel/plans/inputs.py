@@ -44,6 +44,30 @@ def word_line_blocking(spark: SparkSession, root: str, tokens_per_line: int = 16
                        max(1, DEFAULT_BLOCK_ROWS // tokens_per_line))
 
 
+def last_valid_arrival_us(spark: SparkSession, root: str, tail_rows: int = 4096) -> int | None:
+    """Arrival time (epoch microseconds) of the last valid sensor line, read from the end of the table.
+
+    Arrival time rises with ``line_id`` and the table is stored in arrival
+    order, so a ``line_id >=`` filter lets the Parquet reader skip all but
+    the last row groups.  The tail is widened until it holds a valid line.
+    Returns ``None`` when no line is valid.
+    """
+    ids = read_table(spark, root, "sensor_lines", ["line_id"])
+    lo, hi, n = ids.agg(F.min("line_id"), F.max("line_id"), F.count(F.lit(1))).first()
+    if not n:
+        return None
+    step = max(1, (hi - lo) // max(1, n))
+    rows = tail_rows
+    raw = read_table(spark, root, "sensor_lines", ["line_id", "line", "arrived_at"])
+    while True:
+        edge = hi - rows * step
+        tail = raw if edge <= lo else raw.where(F.col("line_id") >= F.lit(edge))
+        found = lines_to_readings(tail, ["arrived_at"]).agg(F.max(F.unix_micros("arrived_at"))).first()[0]
+        if found is not None or edge <= lo:
+            return found
+        rows *= 8
+
+
 def decode_lines(lines: DataFrame, line: str = "line") -> DataFrame:
     """Add the decoded reading struct ``r`` to each raw line."""
     return lines.withColumn("r", reading_line_fields(F.col(line)))

@@ -18,7 +18,8 @@ from kestrel.operators import keyed as keyed_ops
 from kestrel.operators import routing, running, watermarks
 from kestrel.operators.alerts import rise_alerts
 from kestrel.operators.scan import plan_blocks
-from kestrel.plans.inputs import line_blocking, lines_to_readings, parsed_lines, rejected_lines, valid
+from kestrel.plans.inputs import (last_valid_arrival_us, line_blocking, lines_to_readings, parsed_lines,
+                                  rejected_lines, valid)
 from kestrel.session import prepare
 from kestrel.sources.csv_table import typed_fields
 from kestrel.sources.tables import read_table
@@ -104,7 +105,7 @@ def rise_alert(spark: SparkSession, root: str) -> DataFrame:
     """Rises not followed by a fall within 10 s of arrival time: (id, fired_at, interval_s)."""
     df = parsed_lines(spark, root, ["arrived_at"])
     return rise_alerts(df, "id", "line_id", "temperature", "arrived_at", RISE_INTERVAL_S,
-                       blocking=line_blocking(spark, root))
+                       blocking=line_blocking(spark, root), end_clock_us=last_valid_arrival_us(spark, root))
 
 
 def window_lateness(spark: SparkSession, root: str) -> DataFrame:

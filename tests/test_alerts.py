@@ -49,3 +49,17 @@ def test_alert_feed(spark):
         prev[key] = value
     got = sorted((r.kind, r.id, _norm(r.alert_at), r.seq) for r in lines.alert_feed(spark, root).collect())
     assert got == sorted(rises + jumps, key=lambda r: (r[0], r[1], r[2], r[3] or 0))
+
+
+def test_last_valid_arrival_skips_an_invalid_tail(spark, tmp_path):
+    import datetime
+
+    from kestrel.plans.inputs import last_valid_arrival_us
+
+    base = datetime.datetime(2026, 3, 14, tzinfo=datetime.timezone.utc)
+    lines = ["a,100,1.0", "a,101,2.0", "a,102,3.0", "junk", "", "a,oops,1.0"]
+    rows = [(i + 1, line, base + datetime.timedelta(seconds=i)) for i, line in enumerate(lines)]
+    spark.createDataFrame(rows, "line_id BIGINT, line STRING, arrived_at TIMESTAMP") \
+        .write.parquet(str(tmp_path / "sensor_lines.parquet"))
+    got = last_valid_arrival_us(spark, str(tmp_path), tail_rows=1)
+    assert got == int((base + datetime.timedelta(seconds=2)).timestamp()) * 1_000_000
