@@ -18,7 +18,7 @@ from kestrel.operators import keyed as keyed_ops
 from kestrel.operators import routing, running, watermarks
 from kestrel.operators.alerts import rise_alerts
 from kestrel.operators.scan import plan_blocks
-from kestrel.plans.inputs import (last_valid_arrival_us, line_blocking, lines_to_readings, parsed_lines,
+from kestrel.plans.inputs import (last_valid_arrival_us, last_valid_ingest_us, line_blocking, lines_to_readings, parsed_lines,
                                   rejected_lines, valid)
 from kestrel.session import prepare
 from kestrel.sources.csv_table import typed_fields
@@ -302,7 +302,7 @@ def alert_feed(spark: SparkSession, root: str) -> DataFrame:
     jumps = with_prev.where(prev.isNotNull() & (F.abs(F.col("temperature") - prev) > F.lit(JUMP))).select(
         F.lit("jump").alias("kind"), "id", F.col("ingest_ts").alias("alert_at"), "seq")
     rises = rise_alerts(with_prev, "id", "seq", "temperature", "ingest_ts", RISE_INTERVAL_S, blocking=blocking,
-                        prev="prev_temperature").select(
+                        prev="prev_temperature", end_clock_us=last_valid_ingest_us(spark, root)).select(
         F.lit("rise").alias("kind"), "id", F.col("fired_at").alias("alert_at"),
         F.lit(None).cast("bigint").alias("seq"))
     return routing.union_all(jumps, rises)
