@@ -111,3 +111,33 @@ def window_apply(df: DataFrame, key: str, ts: str, size: int,
             yield pd.concat([fn(g) for _, g in frame.groupby(keys, sort=False)], ignore_index=True)
 
     return clustered.mapInPandas(run, schema)
+
+
+def map_column(df: DataFrame, column: str, fn: Callable[[pd.Series], pd.Series], return_type: str,
+               name: str | None = None) -> DataFrame:
+    """Add ``name`` (default: replace ``column``) computed by a vectorised caller function.
+
+    ``fn`` maps a pandas Series to a Series of the same length; it runs as a
+    pandas UDF on Arrow batches.  Prefer built-in column expressions when one
+    exists: they stay inside generated code.
+    """
+    udf = F.pandas_udf(fn, return_type)
+    return df.withColumn(name or column, udf(F.col(column)))
+
+
+def flat_map(df: DataFrame, fn: Callable[[dict], Iterator[dict]], schema: str) -> DataFrame:
+    """Zero or more output rows per input row, from a caller function over one row at a time.
+
+    Runs over Arrow batches with :func:`pyspark.sql.DataFrame.mapInPandas`,
+    so rows stay in their partitions (no shuffle); ``fn`` gets each row as a
+    dict and yields dicts with the fields of ``schema``.  Use ``explode`` of
+    a built-in expression instead whenever the split can be written as one.
+    """
+    fields = [f.strip().split()[0].strip("`") for f in schema.split(",")]
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            out = [row for rec in batch.to_dict("records") for row in fn(rec)]
+            yield pd.DataFrame(out, columns=fields)
+
+    return df.mapInPandas(run, schema)
