@@ -52,8 +52,11 @@ def sessions(df: DataFrame, key: str, ts: str, gap: int, aggs: list[Column]) ->
     """Per key, sessions of ``ts`` separated by gaps longer than ``gap`` seconds.
 
     Readings exactly ``gap`` apart share a session.  ``session_end`` is the
-    session's greatest ``ts`` plus ``gap``.  Spark's ``session_window`` merges
-    sessions inside each input partition before the shuffle.
+    session's greatest ``ts`` plus ``gap``.  Built on Spark's
+    ``session_window``, which also runs on a stream (append mode, with a
+    watermark on the event time).  It merges sessions inside each input
+    partition before the shuffle but finishes each key's sessions in one
+    task; for large batch tables use :func:`gap_sessions`.
     """
     t = F.timestamp_seconds(F.col(ts))
     sw = F.session_window(t, f"{gap} seconds")
