@@ -20,7 +20,7 @@ from kestrel.operators.alerts import rise_alerts
 from kestrel.operators.scan import plan_blocks
 from kestrel.plans.inputs import (last_valid_arrival_us, last_valid_ingest_us, line_blocking, lines_to_readings, parsed_lines,
                                   rejected_lines, valid)
-from kestrel.session import prepare
+from kestrel.session import attempt_folder, prepare
 from kestrel.sources.csv_table import typed_fields
 from kestrel.sources.tables import read_table
 
@@ -308,22 +308,25 @@ def alert_feed(spark: SparkSession, root: str) -> DataFrame:
     return routing.union_all(jumps, rises)
 
 
-def write_parsed(spark: SparkSession, root: str, out: str) -> None:
+def write_parsed(spark: SparkSession, root: str, out: str, mode: str = "errorifexists") -> None:
     """Write valid lines to ``out/readings`` and invalid lines, unchanged, to ``out/rejects``."""
     prepare(spark)
     raw = read_table(spark, root, "sensor_lines", ["line_id", "line"])
-    lines_to_readings(raw).write.mode("overwrite").parquet(f"{out.rstrip('/')}/readings")
-    rejected_lines(raw).write.mode("overwrite").parquet(f"{out.rstrip('/')}/rejects")
+    lines_to_readings(raw).write.mode(mode).parquet(f"{out.rstrip('/')}/readings")
+    rejected_lines(raw).write.mode(mode).parquet(f"{out.rstrip('/')}/rejects")
 
 
-def write_routes(routed: DataFrame, out: str, route: str = "route") -> None:
+def write_routes(routed: DataFrame, out: str, route: str = "route", mode: str = "errorifexists") -> None:
     """Write both outputs in one pass: ``route=high`` is the main output, ``route=low`` the side output."""
-    routed.write.mode("overwrite").partitionBy(route).parquet(out)
+    routed.write.mode(mode).partitionBy(route).parquet(out)
 
 
 def route_batches(out: str, route: str = "route"):
-    """A ``foreachBatch`` function writing each micro-batch's main and side outputs in one pass."""
+    """A ``foreachBatch`` function writing each micro-batch's main and side outputs in one pass.
+
+    Each attempt at a batch gets its own folder (see
+    :func:`kestrel.session.attempt_folder`), so a replay never deletes output.
+    """
     def run(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite") \
-            .partitionBy(route, "batch_id").option("partitionOverwriteMode", "dynamic").parquet(out)
+        batch.write.partitionBy(route).parquet(attempt_folder(out, batch_id))
     return run

@@ -82,3 +82,26 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, label: str) -> str:
     """A fresh, unique folder under the checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+def attempt_folder(base: str, batch_id: int) -> str:
+    """A new folder for one attempt at writing micro-batch ``batch_id`` under ``base``.
+
+    A batch replayed after a restart writes a second attempt next to the
+    first instead of deleting it; :func:`one_attempt_per_batch` reads back
+    exactly one committed attempt per batch.
+    """
+    return f"{base.rstrip('/')}/batch_id={int(batch_id)}/attempt=a{uuid.uuid4().hex}"
+
+
+def one_attempt_per_batch(df):
+    """Rows of one attempt per ``batch_id`` (the smallest attempt id) of a table written per attempt.
+
+    Spark commits an attempt's files only when its write finishes, so every
+    visible attempt is complete; batches are deterministic, so any one of
+    them is the batch's output.
+    """
+    from pyspark.sql import functions as F
+
+    chosen = df.select("batch_id", "attempt").distinct().groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
+    return df.join(chosen, on=["batch_id", "attempt"], how="left_semi").drop("attempt")

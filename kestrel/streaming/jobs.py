@@ -17,7 +17,7 @@ from kestrel.operators.scan import DEFAULT_BLOCK_ROWS, Scan, keyed_running
 from kestrel.operators.windows import min_and_last, time_windows, window_start
 from kestrel.plans.inputs import lines_to_readings
 from kestrel.plans.purchases import clean_purchases, quarantine
-from kestrel.session import run_folder
+from kestrel.session import attempt_folder, one_attempt_per_batch, run_folder
 from kestrel.sinks import jdbc
 from kestrel.streaming import processors as P
 
@@ -109,7 +109,8 @@ def purchase_etl_batches(url: str, table: str, quarantine_path: str, batch_size:
     Rows keep a ``date_fallback`` flag for purchase times that fell back to
     the epoch, and the ``batch_id`` that wrote them: a batch replayed after a
     restart first deletes its own earlier rows, so the table never holds a
-    message twice.  Rejects are written per batch id for the same reason.
+    message twice.  Rejects go to one folder per batch attempt; read them with
+    :func:`quarantined`.
     """
     def run(batch: DataFrame, batch_id: int) -> None:
         clean = clean_purchases(batch).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
@@ -117,11 +118,15 @@ def purchase_etl_batches(url: str, table: str, quarantine_path: str, batch_size:
                      properties)
         jdbc.append(clean.select("msg_id", "userid", "items", "create_date", "date_fallback", "batch_id"),
                     url, table, batch_size, properties)
-        (quarantine(batch).write.mode("overwrite")
-         .parquet(f"{quarantine_path.rstrip('/')}/batch_id={batch_id}"))
+        quarantine(batch).write.parquet(attempt_folder(quarantine_path, batch_id))
     return run
 
 
+def quarantined(spark: SparkSession, quarantine_path: str) -> DataFrame:
+    """The rejected messages written by :func:`purchase_etl_batches`, one attempt per batch."""
+    return one_attempt_per_batch(spark.read.parquet(quarantine_path))
+
+
 def lateness_batches(out_path: str, order: str, key: str, ts: str, value: str, size: int, delay: int,
                      lateness: int, block_rows: int = DEFAULT_BLOCK_ROWS):
     """A ``foreachBatch`` function for windows with allowed lateness and a late-row side output.
@@ -131,8 +136,9 @@ def lateness_batches(out_path: str, order: str, key: str, ts: str, value: str, s
     own rows in arrival order and classifies them.  It writes, under
     ``batch_id=<n>``, the too-late rows (``late``), its partial window results
     (``windows``) and its greatest event time (``progress``).  A replayed
-    batch overwrites its own folders, so results are neither lost nor
-    repeated.  The windows are the union of partials re-aggregated.
+    batch writes a new attempt folder next to the old one, and readers keep
+    one attempt per batch, so results are neither lost nor repeated.  The
+    windows are the union of partials re-aggregated.
     """
     base = out_path.rstrip("/")
 
@@ -140,7 +146,8 @@ def lateness_batches(out_path: str, order: str, key: str, ts: str, value: str, s
         spark = batch.sparkSession
         seen = None
         try:
-            prior = spark.read.parquet(f"{base}/progress").where(F.col("batch_id") < batch_id)
+            prior = one_attempt_per_batch(spark.read.parquet(f"{base}/progress")).where(
+                F.col("batch_id") < batch_id)
             seen = prior.agg(F.max("max_ts")).first()[0]
         except Exception:  # no earlier batch has written progress yet
             seen = None
@@ -152,25 +159,25 @@ def lateness_batches(out_path: str, order: str, key: str, ts: str, value: str, s
         too_late = F.coalesce(F.col("wm") >= F.col("window_start") + F.lit(size + lateness), F.lit(False))
         marked = marked.withColumn("too_late", too_late)
         (marked.where("too_late").select(order, key, ts, value, "window_start", "wm")
-         .write.mode("overwrite").parquet(f"{base}/late/batch_id={batch_id}"))
+         .write.parquet(attempt_folder(f"{base}/late", batch_id)))
         (marked.where("NOT too_late").groupBy(key, "window_start")
          .agg(F.min(value).alias("min_temperature"), F.max(order).alias("last_order"),
               F.max_by(ts, order).alias("last_ts"))
-         .write.mode("overwrite").parquet(f"{base}/windows/batch_id={batch_id}"))
-        (batch.agg(F.max(ts).alias("max_ts")).write.mode("overwrite")
-         .parquet(f"{base}/progress/batch_id={batch_id}"))
+         .write.parquet(attempt_folder(f"{base}/windows", batch_id)))
+        # Progress last: a batch counts as done for later batches only once its outputs exist.
+        batch.agg(F.max(ts).alias("max_ts")).write.parquet(attempt_folder(f"{base}/progress", batch_id))
     return run
 
 
 def lateness_results(spark: SparkSession, out_path: str, key: str, size: int) -> tuple[DataFrame, DataFrame]:
     """Final windows and late rows written by :func:`lateness_batches`."""
     base = out_path.rstrip("/")
-    parts = spark.read.parquet(f"{base}/windows")
+    parts = one_attempt_per_batch(spark.read.parquet(f"{base}/windows"))
     final = (parts.groupBy(key, "window_start")
              .agg(F.min("min_temperature").alias("min_temperature"), F.max_by("last_ts", "last_order").alias("last_ts"))
              .select(key, "window_start", (F.col("window_start") + F.lit(size)).alias("window_end"),
                      "min_temperature", "last_ts"))
-    return final, spark.read.parquet(f"{base}/late").drop("batch_id")
+    return final, one_attempt_per_batch(spark.read.parquet(f"{base}/late")).drop("batch_id")
 
 
 def parsed_line_stream(lines: DataFrame, extra: list[str] | None = None) -> DataFrame:

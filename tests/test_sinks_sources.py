@@ -95,7 +95,7 @@ def test_purchase_etl_stream_appends_and_quarantines(spark, work):
     assert got == want
     flags = [(r.date_fallback, r.create_date) for r in stored.collect()]
     assert all(flag == (when == "1970-01-01 00:00:00") for flag, when in flags)
-    rejected = spark.read.parquet(quarantine).count()
+    rejected = jobs.quarantined(spark, quarantine).count()
     assert rejected + len(got) == spark.read.parquet(os.path.join(root, "purchase_messages.parquet")).count()
 
 

@@ -89,6 +89,8 @@ def test_lateness_batches_match_batch_job(spark, work):
     readings = lines_to_readings(stream_of(spark, "sensor_lines", inbox))
     fn = jobs.lateness_batches(out, "line_id", "id", "ts", "temperature", 15, 3, 60)
     jobs.start_batches(readings, fn, ck).awaitTermination(300)
+    # Replaying the last micro-batch, as after a restart, leaves the results unchanged.
+    fn(lines_to_readings(spark.read.parquet(parts[-1])), len(parts) - 1)
     final, late = jobs.lateness_results(spark, out, "id", 15)
     root = data_dir(SCALE)
     win_cols = ["id", "window_start", "window_end", "min_temperature", "last_ts"]
