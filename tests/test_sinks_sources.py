@@ -215,3 +215,17 @@ def test_keyed_reduce_updates_end_at_batch_result(spark, work):
     got = sorted((r.id, r.s.min_temperature, r.s.last_ts) for r in final.collect())
     want = sorted(tuple(r) for r in sensors.keyed_reduce(spark, root).collect())
     assert got == want
+
+
+def test_route_batches_replay_keeps_one_attempt(spark, work):
+    from kestrel.session import one_attempt_per_batch
+
+    root = data_dir(SCALE)
+    routed = lines.threshold_side_output(spark, root)
+    out = os.path.join(work, "route-batches")
+    fn = lines.route_batches(out)
+    fn(routed, 0)
+    fn(routed, 0)  # the same batch replayed after a restart
+    back = one_attempt_per_batch(spark.read.parquet(out))
+    assert back.count() == routed.count()
+    assert back.where("route = 'high'").count() == routed.where("route = 'high'").count()
