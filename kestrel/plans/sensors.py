@@ -25,6 +25,7 @@ JUMP = 10.0            # jump-alert threshold, degrees
 PREFIX = "sensor_1"    # id prefix kept by the prefix filter
 MARKER = "sensor_1"    # sensor whose readings advance the marked watermark
 HISTORY_N = 5          # readings kept by the history state
+LONG_GAP_S = 60        # the longer session gap, seconds
 
 VALID_READINGS_SQL = "SELECT * FROM readings WHERE temperature IS NOT NULL AND NOT isnan(temperature)"
 
@@ -249,6 +250,23 @@ FROM s GROUP BY id, sid
 """
 
 
+def window_session_long_gap(spark: SparkSession, root: str) -> DataFrame:
+    """Per sensor, event-time sessions split by gaps of more than one minute."""
+    df = valid(spark, root, ["seq", "id", "ts", "temperature"])
+    out = windows.gap_sessions(df, "id", "ts", LONG_GAP_S, "seq", "temperature")
+    return out.select("id", "session_start", "session_end", "n", "min_temperature", "last_ts")
+
+
+WINDOW_SESSION_LONG_GAP_SQL = f"""
+WITH v AS ({VALID_READINGS_SQL}),
+g AS (SELECT *, CASE WHEN ts - lag(ts) OVER (PARTITION BY id ORDER BY ts, seq) <= 60 THEN 0 ELSE 1 END AS brk FROM v),
+s AS (SELECT *, sum(brk) OVER (PARTITION BY id ORDER BY ts, seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid FROM g)
+SELECT id, min(ts) AS session_start, max(ts) + 60 AS session_end, count(*) AS n,
+       min(temperature) AS min_temperature, arg_max(ts, seq) AS last_ts
+FROM s GROUP BY id, sid
+"""
+
+
 def running_min_latest(spark: SparkSession, root: str) -> DataFrame:
     """Per sensor in arrival order: lowest temperature so far beside the current reading's own ts."""
     df = valid(spark, root, ["seq", "id", "ts", "temperature"])
