@@ -28,8 +28,8 @@ from pyspark.sql import types as T
 
 # Contractions, then runs of letters, digits or other signs with one leading space, then white space.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-REMEMBERED_PIECES = 500_000  # encoded pieces that a worker keeps; more are encoded anew
-REMEMBERED_PAIRS = 2_000_000
+REMEMBERED_WORDS = 600_000  # encoded words that a worker keeps; others are encoded anew
+REMEMBERED_PAIRS = 1_000_000
 
 
 def parse_ranks(lines: bytes) -> dict[bytes, int]:
@@ -68,14 +68,14 @@ class Inseparable(Exception):
 class Remembered(dict):
     """Packed ids by string; a missing string is encoded and kept while there is room."""
 
-    def __init__(self, encode: Callable[[str], bytes]):
+    def __init__(self, encode: Callable[[str], bytes], room: int):
         super().__init__()
-        self.encode = encode
+        self.encode, self.room = encode, room
 
     def __missing__(self, piece: str) -> bytes:
         packed = self.encode(piece)
         if len(piece) <= 64:
-            if len(self) >= REMEMBERED_PIECES:
+            if len(self) >= self.room:
                 self.clear()
             self[piece] = packed
         return packed
@@ -93,13 +93,14 @@ class Encoder:
         self.sizes = [len(x) for x in self.tokens]
         self.shorter = [next((ranks[token[:n]] for n in range(len(token) - 1, 0, -1) if token[:n] in ranks), None)
                         for token in self.tokens]
-        self.follows: dict[int, bool] = {}
+        self.fits: dict[int, int] = {}
         self.trie = ahocorasick.Automaton()
         for token, rank in ranks.items():
             self.trie.add_word(token.decode("latin-1"), rank)
         self.by_text = {token.decode("latin-1"): rank for token, rank in ranks.items()}
         self.longest = max(self.sizes)
-        self.words, self.starts, self.known = map(Remembered, (self.spaced, self.pieces, self.piece))
+        self.words = Remembered(self.spaced, REMEMBERED_WORDS)
+        self.starts, self.known = Remembered(self.pieces, 1000), Remembered(self.piece, REMEMBERED_WORDS // 4)
         self.by_space = pattern == SPLIT_PATTERN
 
     def encode(self, text: str) -> bytes:
@@ -122,6 +123,10 @@ class Encoder:
     def spaced(self, word: str) -> bytes:
         if not word or word[0].isspace():
             raise Inseparable
+        if word.isalpha():  # one piece
+            return self.piece(" " + word)
+        if word[-1] in ".," and word[:-1].isalpha():
+            return self.known[" " + word[:-1]] + self.known[word[-1]]
         return self.pieces(" " + word)
 
     def pieces(self, text: str) -> bytes:
@@ -145,12 +150,18 @@ class Encoder:
             parts[at:at + 2] = [parts[at] + parts[at + 1]]
         return [self.ranks[x] for x in parts]
 
-    def may_follow(self, left: int, right: int) -> bool:
-        """Whether merging the joined bytes of two tokens gives the two again."""
-        if len(self.follows) >= REMEMBERED_PAIRS:
-            self.follows.clear()
-        known = self.follows[left << 32 | right] = self.merged(self.tokens[left] + self.tokens[right]) == [left, right]
-        return known
+    def next_fit(self, left: int, token: int) -> int:
+        """The token, or else its longest start, that may follow ``left``; -1 if none may.
+
+        Two tokens may stand side by side when merging their joined bytes gives the two again.
+        """
+        if len(self.fits) >= REMEMBERED_PAIRS:
+            self.fits.clear()
+        fit: int | None = token
+        while fit is not None and self.merged(self.tokens[left] + self.tokens[fit]) != [left, fit]:
+            fit = self.shorter[fit]
+        self.fits[left << 32 | token] = found = -1 if fit is None else fit
+        return found
 
     def match(self, text: str, at: int) -> int | None:
         """The longest token at a position: the deepest path in the trie, cut back to a token."""
@@ -163,20 +174,22 @@ class Encoder:
 
     def walk(self, data: bytes) -> list[int]:
         """Ids of one piece by longest matches with steps back."""
-        size, sizes, shorter, follows = len(data), self.sizes, self.shorter, self.follows
+        size, sizes, fits = len(data), self.sizes, self.fits
         text = data.decode("latin-1")
         hopeful = [True] * (size + 1)
         ids: list[int] = []
         at, token, left = 0, self.match(text, 0), -1
         while at < size:
             while token is not None:
-                if hopeful[at + sizes[token]]:
-                    if left < 0:
+                if left >= 0:
+                    fit = fits.get(left << 32 | token)
+                    token = self.next_fit(left, token) if fit is None else fit
+                    if token < 0:
+                        token = None
                         break
-                    fits = follows.get(left << 32 | token)
-                    if self.may_follow(left, token) if fits is None else fits:
-                        break
-                token = shorter[token]
+                if hopeful[at + sizes[token]]:
+                    break
+                token = self.shorter[token]
             if token is not None:
                 ids.append(token)
                 at += sizes[token]
