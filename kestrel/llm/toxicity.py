@@ -76,13 +76,13 @@ def learn_lexicon(sample: DataFrame, min_texts: int = 3, min_odds: float = 20.0,
     return {row["entry"]: row["weight"] for row in kept.collect()}
 
 
-def measure(text: str, lexicon: dict[str, float], addressed: frozenset[str], reach: int = 5) -> tuple[float, ...]:
-    """The dense features of one text; all are zero for an empty one."""
+def measure(text: str, lexicon: dict[str, float], addressed: frozenset[str], known: dict[str, tuple[float, bool, bool]],
+            reach: int = 5) -> tuple[float, ...]:
+    """The dense features of one text; all are zero for an empty one.  ``known`` remembers words between texts."""
     words = _WORD.findall(text)
     if not words:
         return (0.0,) * len(FEATURES)
     hits, you, disguised, strongest = [], [], 0, 0.0
-    known: dict[str, tuple[float, bool, bool]] = {}
     for at, word in enumerate(words):
         if word not in known:
             plain, masked = plain_word(word)
@@ -112,7 +112,12 @@ def dense_features(text: Column, lexicon: dict[str, float], second_person: tuple
 
     @F.arrow_udf(_DENSE.type)
     def run(texts: pa.Array) -> pa.Array:
-        return _DENSE.array([measure(x.as_py() or "", lexicon, addressed) for x in texts])
+        rows, known = [], {}
+        for text in texts:
+            rows.append(measure(text.as_py() or "", lexicon, addressed, known))
+            if len(known) > 200_000:
+                known.clear()
+        return _DENSE.array(rows)
 
     return run(text)
 
