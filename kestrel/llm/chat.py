@@ -64,7 +64,7 @@ def canonical_turns(records: DataFrame, record_column: str = "record", layouts:
     for shape, mapping in layouts:
         turns = F.when(F.col("_layout") == fingerprint(F.lit(json.dumps(shape))), _mapped(record, mapping)).otherwise(turns)
     names = F.create_map(*(F.lit(x) for pair in ROLES.items() for x in pair))
-    role = lambda x: F.coalesce(x["role"], F.lit(""))
+    role = lambda x: F.coalesce(x["role"], F.lit(""))
     return (records.withColumn("_layout", fingerprint(record)).withColumn("_turns", turns)
             .withColumn("turns", F.transform("_turns", lambda x: F.struct(
                 F.coalesce(names[role(x)], role(x)).alias("role"), F.coalesce(x["text"], F.lit("")).alias("text"))))

@@ -54,7 +54,7 @@ def document_secrets(spark: SparkSession, root: str) -> DataFrame:
     docs = read_table(spark, root, "documents", ["doc_id", "text", "source"])
     found = secret_scan.find_secrets(docs)
     base = F.filter("secrets", lambda x: x["kind"].isin([x[0] for x in secret_scan.BASE_KINDS]))
-    count = lambda kind: F.size(F.filter("secrets", lambda x: x["kind"] == kind)).cast("long")
+    count = lambda kind: F.size(F.filter("secrets", lambda x: x["kind"] == kind)).cast("long")
     return found.select("doc_id", count("assign").alias("n_assign"), count("access").alias("n_access"),
                         count("hex").alias("n_hex"), F.sha2(secret_scan.listed(base), 256).alias("base_sha256"),
                         secret_scan.listed(F.col("secrets")).alias("spans"),

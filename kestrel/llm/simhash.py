@@ -121,6 +121,6 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2,
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2, id_column: str = "doc_id",
                          text_column: str = "text") -> DataFrame:
     """The rows of ``docs`` that stay, one of each group; ``docs`` should be read from storage."""
-    kept = near_duplicates(docs, shingle_words, max_bits, id_column, text_column).filter("kept").select("row")
+    kept = near_duplicates(docs, shingle_words, max_bits, id_column, text_column).filter("kept")
     numbered = docs.withColumn("_row", F.monotonically_increasing_id())
-    return numbered.join(kept, F.col("_row") == F.col("row"), "left_semi").drop("_row")
+    return numbered.join(kept.select(F.col("row").alias("_row")), "_row", "left_semi").drop("_row")
