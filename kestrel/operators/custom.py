@@ -19,34 +19,48 @@ from kestrel.operators.windows import window_start
 
 def fold_by_key(df: DataFrame, keys: list[str], order: str, fields: list[str],
                 reducer: Callable[[dict, dict], dict], schema: str,
+                merge: Callable[[dict, dict], dict] | None = None,
                 block_rows: int = DEFAULT_BLOCK_ROWS, blocking: Blocking | None = None) -> DataFrame:
     """Fold ``reducer(acc, row) -> acc`` over each key's rows in arrival order.
 
-    ``reducer`` must be associative (like ``min``, or "minimum with the later
-    timestamp"): each key is first folded per arrival block, then the block
-    results are folded in block order, so a hot key never sits in one group.
-    A table that fits in one block is folded in a single pass.  ``schema``
-    lists the key columns followed by ``fields``.
+    Rows are sorted by Spark and streamed through the reducer, so no key is held
+    in memory whole, and any reducer gives the same answer at every table size.
+    One key's rows pass through one task, unless ``merge(earlier, later)`` is
+    given, which joins the results of two neighbouring stretches of a series:
+    each key is then folded per arrival block and the blocks are merged.
+    ``schema`` lists the key columns followed by ``fields``.
     """
-    cols = [*keys, *fields]
-
-    def fold(pdf: pd.DataFrame, sort_by: str) -> pd.DataFrame:
-        ordered = pdf.sort_values(sort_by, kind="stable")
-        acc = None
-        for values in zip(*(ordered[f].to_numpy() for f in fields)):
-            item = dict(zip(fields, values))
-            acc = item if acc is None else reducer(acc, item)
-        return pd.DataFrame([{**{k: pdf[k].iloc[0] for k in keys}, **acc}], columns=cols)
-
     source = df.select(*keys, order, *fields)
+    if merge is None:
+        return _fold_sorted(source, keys, order, fields, reducer, schema)
     blocking = blocking or plan_blocks(source, order, block_rows)
-    if blocking.single:
-        return source.groupBy(*keys).applyInPandas(lambda pdf: fold(pdf, order), schema)
     blocked = source.withColumn(BLOCK, blocking.column(order))
-    part_schema = f"{schema}, {BLOCK} BIGINT"
-    partial = blocked.groupBy(*keys, BLOCK).applyInPandas(
-        lambda pdf: fold(pdf, order).assign(**{BLOCK: pdf[BLOCK].iloc[0]}), part_schema)
-    return partial.groupBy(*keys).applyInPandas(lambda pdf: fold(pdf, BLOCK), schema)
+    partial = _fold_sorted(blocked, [*keys, BLOCK], order, fields, reducer, f"{BLOCK} BIGINT, {schema}")
+    return _fold_sorted(partial, keys, BLOCK, fields, merge, schema)
+
+
+def _fold_sorted(df: DataFrame, keys: list[str], order: str, fields: list[str],
+                 reducer: Callable[[dict, dict], dict], schema: str) -> DataFrame:
+    """One row per key: ``reducer`` over its rows, streamed in sorted order."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        current, acc = None, None
+        for batch in batches:
+            done = []
+            rows = zip(zip(*(batch[k] for k in keys)), zip(*(batch[f] for f in fields)))
+            for key, values in rows:
+                item = dict(zip(fields, values))
+                if key == current:
+                    acc = reducer(acc, item)
+                    continue
+                if acc is not None:
+                    done.append(dict(zip(keys, current)) | acc)
+                current, acc = key, item
+            yield pd.DataFrame(done, columns=[*keys, *fields])
+        if acc is not None:
+            yield pd.DataFrame([dict(zip(keys, current)) | acc], columns=[*keys, *fields])
+
+    return df.repartition(*keys).sortWithinPartitions(*keys, order).mapInPandas(run, schema)
 
 
 def map_with_setup(df: DataFrame, open_fn: Callable[[int], object],

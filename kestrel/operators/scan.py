@@ -15,8 +15,7 @@ whole table - and run the scan in three steps:
 Step 1 is the only shuffle of whole rows (the same one a plain window does);
 the block totals are aggregates of the input, combined inside each task, so
 their exchange carries one row per key and block per task.  Blocks are sized from the table's order range and
-row count (:func:`plan_blocks`); a table that fits in one block runs as a
-plain window per key.
+row count (:func:`plan_blocks`); every table gets the same plan, whatever its size.
 """
 
 from __future__ import annotations
@@ -26,14 +25,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Rows of the whole table per arrival block, and a cap on the number of blocks
-# so the table of block totals has a proven size bound.
+# Rows of the whole table per arrival block at most, and the number of blocks up
+# to which the one-row-per-block table of a global scan is broadcast.
 DEFAULT_BLOCK_ROWS = 1 << 21
-MAX_BLOCKS = 1 << 15
-# A table this small is scanned as one block (a plain window per key); a
-# larger one gets at least four blocks per core of the cluster, each of at
-# least MIN_BLOCK_ROWS rows, so a hot key is spread over every core.
-SINGLE_BLOCK_ROWS = 1 << 20
+BROADCAST_BLOCKS = 1 << 15
+# A table gets at least four blocks per core of the cluster, each of at least
+# MIN_BLOCK_ROWS rows, so a hot key is spread over every core.
 MIN_BLOCK_ROWS = 1 << 16
 BLOCKS_PER_CORE = 4
 
@@ -44,8 +41,8 @@ BLOCK = "_arrival_block"
 class Blocking:
     """How a table is cut into arrival blocks: ``block = (order - lo) div width``.
 
-    ``counted`` is true when ``blocks`` is a known count (at most
-    ``MAX_BLOCKS``); only then is a one-row-per-block table broadcast.
+    ``counted`` is true when ``blocks`` is a known count; a one-row-per-block
+    table is broadcast only then, and only up to ``BROADCAST_BLOCKS``.
     """
 
     lo: int
@@ -63,32 +60,27 @@ class Blocking:
         return F.floor((F.col(order_col) - F.lit(self.lo)) / F.lit(self.width)).cast("long")
 
 
-def plan_blocks(df: DataFrame, order_col: str, block_rows: int = DEFAULT_BLOCK_ROWS,
-                max_blocks: int = MAX_BLOCKS) -> Blocking:
+def plan_blocks(df: DataFrame, order_col: str, block_rows: int = DEFAULT_BLOCK_ROWS) -> Blocking:
     """Choose arrival blocks of about ``block_rows`` rows from the order column's range and count.
 
-    One small aggregate (minimum, maximum, count) runs to size the blocks; at
-    most ``max_blocks`` blocks are made, so tables of block totals stay small.
+    One small aggregate (minimum, maximum, count) runs to size the blocks.
     """
     lo, hi, n = df.agg(F.min(order_col), F.max(order_col), F.count(F.lit(1))).first()
-    return blocks_for(lo, hi, n, block_rows, max_blocks, parallelism_of(df))
+    return blocks_for(lo, hi, n, block_rows, parallelism_of(df))
 
 
 def blocks_for(lo: int | None, hi: int | None, n: int, block_rows: int = DEFAULT_BLOCK_ROWS,
-               max_blocks: int = MAX_BLOCKS, parallelism: int = 1) -> Blocking:
+               parallelism: int = 1) -> Blocking:
     """Blocks for ``n`` rows whose order values lie in ``[lo, hi]``.
 
-    One block when ``n`` is at most ``block_rows`` and at most
-    ``SINGLE_BLOCK_ROWS``; otherwise enough blocks for ``block_rows`` rows
-    each and for ``BLOCKS_PER_CORE`` blocks per core (no block under
-    ``MIN_BLOCK_ROWS`` rows for that rule), never more than ``max_blocks``.
+    Enough blocks for ``block_rows`` rows each and for ``BLOCKS_PER_CORE``
+    blocks per core (no block under ``MIN_BLOCK_ROWS`` rows for that rule).
     ``n`` may be an upper bound (such as the row count of a raw table before
     invalid rows are dropped): that only makes blocks smaller.
     """
-    if not n or lo is None or n <= min(block_rows, SINGLE_BLOCK_ROWS):
+    if not n or lo is None:
         return Blocking(int(lo or 0), 1, 1)
     want = max(-(-n // block_rows), min(BLOCKS_PER_CORE * parallelism, -(-n // MIN_BLOCK_ROWS)))
-    want = max(1, min(want, max_blocks))
     span = int(hi) - int(lo) + 1
     width = max(1, -(-span // want))
     return Blocking(int(lo), int(width), -(-span // width))
@@ -102,17 +94,6 @@ def parallelism_of(df: DataFrame) -> int:
         return int(df.sparkSession.conf.get("spark.default.parallelism", "1") or 1)
 
 
-def with_arrival_block(df: DataFrame, order_col: str, block_rows: int = DEFAULT_BLOCK_ROWS,
-                       max_blocks: int = MAX_BLOCKS, name: str = BLOCK,
-                       blocking: Blocking | None = None) -> DataFrame:
-    """Add ``name``: the arrival block of each row, by ranges of ``order_col``.
-
-    Blocks are monotone in ``order_col``, hence contiguous in arrival order.
-    """
-    blocking = blocking or plan_blocks(df, order_col, block_rows, max_blocks)
-    return df.withColumn(name, blocking.column(order_col))
-
-
 @dataclass(frozen=True)
 class Scan:
     """One running value to compute.
@@ -137,7 +118,7 @@ class Scan:
 
 
 def keyed_running(df: DataFrame, keys: list[str], order: list[str], scans: list[Scan],
-                  block_rows: int = DEFAULT_BLOCK_ROWS, max_blocks: int = MAX_BLOCKS,
+                  block_rows: int = DEFAULT_BLOCK_ROWS,
                   blocking: Blocking | None = None) -> DataFrame:
     """Add the running values in ``scans`` to every row of ``df``.
 
@@ -152,9 +133,7 @@ def keyed_running(df: DataFrame, keys: list[str], order: list[str], scans: list[
     # A frame that already carries arrival blocks (from an earlier scan over
     # the same rows) keeps them, so the block statistics are computed once.
     if BLOCK not in df.columns:
-        blocking = blocking or plan_blocks(df, order[0], block_rows, max_blocks)
-        if blocking.single:
-            return _plain_running(df, keys, order, scans)
+        blocking = blocking or plan_blocks(df, order[0], block_rows)
         d = df.withColumn(BLOCK, blocking.column(order[0]))
     else:
         d = df
@@ -239,8 +218,8 @@ def keyed_running(df: DataFrame, keys: list[str], order: list[str], scans: list[
         elif s.kind == "last_n":
             prefix_cols.append(F.flatten(F.collect_list(t).over(wb.rowsBetween(-(s.n - 1), -1))).alias(p))
     prefix = totals.select(*part, *prefix_cols)
-    if not keys and (blocking is None or blocking.counted):
-        # One row per block, and the number of blocks is capped: safe to broadcast.
+    if not keys and blocking and blocking.counted and blocking.blocks <= BROADCAST_BLOCKS:
+        # One row per block, and few blocks: safe to broadcast.
         prefix = F.broadcast(prefix)
     joined = local.join(prefix, on=part, how="left")
 
@@ -295,32 +274,6 @@ def _streaming_running(df: DataFrame, keys: list[str], order: list[str], scans:
         processor, StructType(out_fields), "append", "None")
 
 
-def _plain_running(df: DataFrame, keys: list[str], order: list[str], scans: list[Scan]) -> DataFrame:
-    """The single-block case: one window per key (the table holds at most one block of rows)."""
-    w = Window.partitionBy(*keys).orderBy(*order) if keys else Window.orderBy(*order)
-    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    before = w.rowsBetween(Window.unboundedPreceding, -1)
-    out = []
-    for s in scans:
-        v = s.value
-        if s.kind in ("sum", "min", "max"):
-            col = getattr(F, s.kind)(v).over(upto)
-        elif s.kind in ("max_before", "min_before"):
-            col = (F.max if s.kind == "max_before" else F.min)(v).over(before)
-        elif s.kind == "count":
-            col = F.row_number().over(w).cast("long")
-        elif s.kind == "first":
-            col = F.first(v).over(upto)
-        elif s.kind == "prev":
-            col = F.lag(v).over(w)
-        elif s.kind == "last_n":
-            col = F.collect_list(v).over(w.rowsBetween(-(s.n - 1), 0))
-        else:
-            raise ValueError(f"unknown scan kind {s.kind!r}")
-        out.append(col.alias(s.name))
-    return df.select(*df.columns, *out)
-
-
 def _last_n(arr: Column, n: int) -> Column:
     start = F.greatest(F.size(arr) - F.lit(n - 1), F.lit(1))
     return F.slice(arr, start, F.lit(n))

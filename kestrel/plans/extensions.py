@@ -25,7 +25,7 @@ def custom_reduce(spark: SparkSession, root: str) -> DataFrame:
     """Fold the min-with-latest reducer over each sensor's readings in arrival order."""
     df = valid(spark, root, ["seq", "id", "ts", "temperature"])
     out = custom.fold_by_key(df, ["id"], "seq", ["temperature", "ts"], min_with_latest,
-                             "id STRING, temperature DOUBLE, ts BIGINT")
+                             "id STRING, temperature DOUBLE, ts BIGINT", merge=min_with_latest)
     return out.select("id", F.col("temperature").alias("min_temperature"), F.col("ts").alias("last_ts"))
 
 

@@ -20,7 +20,7 @@ from kestrel.operators.alerts import rise_alerts
 from kestrel.operators.scan import plan_blocks
 from kestrel.plans.inputs import (last_valid_arrival_us, last_valid_ingest_us, line_blocking, lines_to_readings, parsed_lines,
                                   rejected_lines, valid)
-from kestrel.session import attempt_folder, prepare
+from kestrel.session import attempt_folder, prepare, stream_run
 from kestrel.sources.csv_table import typed_fields
 from kestrel.sources.tables import read_table
 
@@ -328,5 +328,5 @@ def route_batches(out: str, route: str = "route"):
     :func:`kestrel.session.attempt_folder`), so a replay never deletes output.
     """
     def run(batch: DataFrame, batch_id: int) -> None:
-        batch.write.partitionBy(route).parquet(attempt_folder(out, batch_id))
+        batch.write.partitionBy(route).parquet(attempt_folder(out, batch_id, stream_run(batch)))
     return run

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job in the package relies on.
 SESSION_DEFAULTS = {
@@ -84,18 +84,28 @@ def run_folder(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex}"
 
 
-def attempt_folder(base: str, batch_id: int) -> str:
-    """A new folder for one attempt at writing micro-batch ``batch_id`` under ``base``.
+def stream_run(df: DataFrame) -> str:
+    """The id of the streaming query that runs a micro-batch.
+
+    It belongs to the query's checkpoint: a restart keeps it, a query with a new
+    checkpoint has another.  Batch ids start at 0 in each, so both ids together
+    name a batch.  Outside a query it is "none".
+    """
+    return df.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId") or "none"
+
+
+def attempt_folder(base: str, batch_id: int, run: str = "none") -> str:
+    """A new folder for one attempt of run ``run`` at writing micro-batch ``batch_id`` under ``base``.
 
     A batch replayed after a restart writes a second attempt next to the
     first instead of deleting it; :func:`one_attempt_per_batch` reads back
     exactly one committed attempt per batch.
     """
-    return f"{base.rstrip('/')}/batch_id={int(batch_id)}/attempt=a{uuid.uuid4().hex}"
+    return f"{base.rstrip('/')}/run=r{run}/batch_id={int(batch_id)}/attempt=a{uuid.uuid4().hex}"
 
 
 def one_attempt_per_batch(df):
-    """Rows of one attempt per ``batch_id`` (the smallest attempt id) of a table written per attempt.
+    """Rows of one attempt per run and ``batch_id`` (the smallest attempt id) of a table written per attempt.
 
     Spark commits an attempt's files only when its write finishes, so every
     visible attempt is complete; batches are deterministic, so any one of
@@ -103,5 +113,5 @@ def one_attempt_per_batch(df):
     """
     from pyspark.sql import functions as F
 
-    chosen = df.select("batch_id", "attempt").distinct().groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
-    return df.join(chosen, on=["batch_id", "attempt"], how="left_semi").drop("attempt")
+    chosen = df.select("run", "batch_id", "attempt").distinct().groupBy("run", "batch_id").agg(F.min("attempt").alias("attempt"))
+    return df.join(chosen, on=["run", "batch_id", "attempt"], how="left_semi").drop("attempt")

@@ -48,6 +48,12 @@ def merge_statement(table: str, staging: str, key: str, value: str) -> str:
             f"WHEN NOT MATCHED THEN INSERT ({k}, {v}) VALUES (s.{k}, s.{v})")
 
 
+def duplicate_key_statement(table: str, staging: str, key: str, value: str) -> str:
+    """The upsert of MySQL, which has no ``MERGE``; ``key`` needs a unique index."""
+    return (f"INSERT INTO {table} (`{key}`, `{value}`) SELECT `{key}`, `{value}` FROM {staging} "
+            f"ON DUPLICATE KEY UPDATE `{value}` = VALUES(`{value}`)")
+
+
 def upsert_latest(df: DataFrame, url: str, table: str, key: str, value: str, order: str,
                   target_value: str | None = None, staging: str | None = None,
                   properties: dict | None = None,
@@ -63,8 +69,14 @@ def upsert_latest(df: DataFrame, url: str, table: str, key: str, value: str, ord
 
 
 def upsert_batches(url: str, table: str, key: str, value: str, order: str, target_value: str | None = None,
-                   properties: dict | None = None) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function that upserts each micro-batch in arrival order."""
+                   properties: dict | None = None,
+                   statement: Callable[[str, str, str, str], str] = merge_statement) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function that upserts each micro-batch in arrival order.
+
+    ``statement`` writes the database's upsert; :func:`duplicate_key_statement`
+    suits databases without ``MERGE``.
+    """
     def run(batch: DataFrame, batch_id: int) -> None:
-        upsert_latest(batch, url, table, key, value, order, target_value, properties=properties)
+        upsert_latest(batch, url, table, key, value, order, target_value, properties=properties,
+                      statement=statement)
     return run

@@ -7,6 +7,7 @@ stopped query restarted with the same checkpoint resumes where it stopped.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -17,10 +18,9 @@ from kestrel.operators.scan import DEFAULT_BLOCK_ROWS, Scan, keyed_running
 from kestrel.operators.windows import min_and_last, time_windows, window_start
 from kestrel.plans.inputs import lines_to_readings
 from kestrel.plans.purchases import clean_purchases, quarantine
-from kestrel.session import attempt_folder, one_attempt_per_batch, run_folder
+from kestrel.session import attempt_folder, one_attempt_per_batch, run_folder, stream_run
 from kestrel.sinks import jdbc
 from kestrel.streaming import processors as P
-
 from kestrel.streaming.state import enable_state_store
 
 
@@ -103,22 +103,25 @@ def start_batches(df: DataFrame, fn, checkpoint: str | None = None, mode: str =
 
 
 def purchase_etl_batches(url: str, table: str, quarantine_path: str, batch_size: int = 5,
-                         properties: dict | None = None):
+                         properties: dict | None = None, run_id: str | None = None):
     """A ``foreachBatch`` function: clean messages, append rows in JDBC batches, quarantine rejects.
 
     Rows keep a ``date_fallback`` flag for purchase times that fell back to
-    the epoch, and the ``batch_id`` that wrote them: a batch replayed after a
-    restart first deletes its own earlier rows, so the table never holds a
-    message twice.  Rejects go to one folder per batch attempt; read them with
+    the epoch, and the ``run_id`` and ``batch_id`` that wrote them: a batch
+    replayed after a restart first deletes its own earlier rows, so a replay
+    adds none twice and other runs' rows stay.  A run is a query with its
+    checkpoint, unless ``run_id`` names it; the column ``run_id`` should be a VARCHAR.  Rejects go to one folder per batch attempt; read them with
     :func:`quarantined`.
     """
     def run(batch: DataFrame, batch_id: int) -> None:
-        clean = clean_purchases(batch).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        jdbc.execute(batch.sparkSession, url, f'DELETE FROM {table} WHERE "batch_id" = {int(batch_id)}',
+        mine = run_id or stream_run(batch)
+        clean = (clean_purchases(batch).withColumn("run_id", F.lit(mine))
+                 .withColumn("batch_id", F.lit(batch_id).cast("bigint")))
+        jdbc.execute(batch.sparkSession, url, f'DELETE FROM {table} WHERE "run_id" = \'{mine}\' AND "batch_id" = {int(batch_id)}',
                      properties)
-        jdbc.append(clean.select("msg_id", "userid", "items", "create_date", "date_fallback", "batch_id"),
+        jdbc.append(clean.select("msg_id", "userid", "items", "create_date", "date_fallback", "run_id", "batch_id"),
                     url, table, batch_size, properties)
-        quarantine(batch).write.parquet(attempt_folder(quarantine_path, batch_id))
+        quarantine(batch).write.parquet(attempt_folder(quarantine_path, batch_id, mine))
     return run
 
 
@@ -146,11 +149,13 @@ def lateness_batches(out_path: str, order: str, key: str, ts: str, value: str, s
         spark = batch.sparkSession
         seen = None
         try:
-            prior = one_attempt_per_batch(spark.read.parquet(f"{base}/progress")).where(
-                F.col("batch_id") < batch_id)
-            seen = prior.agg(F.max("max_ts")).first()[0]
-        except Exception:  # no earlier batch has written progress yet
-            seen = None
+            mine = spark.read.parquet(f"{base}/progress/run=r{stream_run(batch)}")
+            last = mine.where(F.col("batch_id") < batch_id).agg(F.max_by("max_ts", "batch_id")).first()
+            seen = last[0]
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            # No earlier batch of this run has written progress yet.
         rows = keyed_running(batch, [], [order], [Scan("_seen", "max_before", F.col(ts))], block_rows)
         earlier = F.greatest(F.col("_seen"), F.lit(seen)) if seen is not None else F.col("_seen")
         start_col = window_start(F.col(ts), size)
@@ -159,13 +164,13 @@ def lateness_batches(out_path: str, order: str, key: str, ts: str, value: str, s
         too_late = F.coalesce(F.col("wm") >= F.col("window_start") + F.lit(size + lateness), F.lit(False))
         marked = marked.withColumn("too_late", too_late)
         (marked.where("too_late").select(order, key, ts, value, "window_start", "wm")
-         .write.parquet(attempt_folder(f"{base}/late", batch_id)))
+         .write.parquet(attempt_folder(f"{base}/late", batch_id, stream_run(batch))))
         (marked.where("NOT too_late").groupBy(key, "window_start")
          .agg(F.min(value).alias("min_temperature"), F.max(order).alias("last_order"),
               F.max_by(ts, order).alias("last_ts"))
-         .write.parquet(attempt_folder(f"{base}/windows", batch_id)))
+         .write.parquet(attempt_folder(f"{base}/windows", batch_id, stream_run(batch))))
         # Progress last: a batch counts as done for later batches only once its outputs exist.
-        batch.agg(F.max(ts).alias("max_ts")).write.parquet(attempt_folder(f"{base}/progress", batch_id))
+        batch.agg(F.greatest(F.max(ts), F.lit(seen).cast("bigint")).alias("max_ts")).write.parquet(attempt_folder(f"{base}/progress", batch_id, stream_run(batch)))
     return run
 
 
@@ -177,7 +182,7 @@ def lateness_results(spark: SparkSession, out_path: str, key: str, size: int) ->
              .agg(F.min("min_temperature").alias("min_temperature"), F.max_by("last_ts", "last_order").alias("last_ts"))
              .select(key, "window_start", (F.col("window_start") + F.lit(size)).alias("window_end"),
                      "min_temperature", "last_ts"))
-    return final, one_attempt_per_batch(spark.read.parquet(f"{base}/late")).drop("batch_id")
+    return final, one_attempt_per_batch(spark.read.parquet(f"{base}/late")).drop("run", "batch_id")
 
 
 def parsed_line_stream(lines: DataFrame, extra: list[str] | None = None) -> DataFrame:
@@ -202,12 +207,17 @@ def latest_by_subkey_stream(readings: DataFrame, key: str, order: str, subkey, v
         "append", "None")
 
 
-def event_deadlines_stream(readings: DataFrame, key: str, order: str, ts: str, register, delay: int) -> DataFrame:
-    """Deadlines ``ts + delay`` kept as event-time timers per key; emitted when they expire."""
+def event_deadlines_stream(readings: DataFrame, key: str, order: str, ts: str, register, delay: int,
+                           disorder: int = 60) -> DataFrame:
+    """Deadlines ``ts + delay`` kept as event-time timers per key; emitted when they expire.
+
+    Rows up to ``disorder`` seconds behind the newest event time still count;
+    deadlines fire that much later.
+    """
     enable_state_store(readings.sparkSession)
     staged = (readings.select(key, order, ts, register.alias("register_flag"))
               .withColumn("event_time", F.timestamp_seconds(F.col(ts)))
-              .withWatermark("event_time", "0 seconds"))
+              .withWatermark("event_time", f"{disorder} seconds"))
     return staged.groupBy(key).transformWithStateInPandas(
         P.EventDeadlines(key, order, ts, "register_flag", delay), f"{key} STRING, deadline BIGINT",
         "append", "EventTime")

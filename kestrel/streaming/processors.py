@@ -279,6 +279,29 @@ class EventDeadlines(StatefulProcessor):
         pass
 
 
+def _running_extreme(values: pd.Series, kind: str, held) -> tuple[pd.Series, object]:
+    """Running minimum or maximum of a batch after the value carried into it, and the value carried on.
+
+    Integers stay exact; nulls and NaN are passed over; structs compare field by field.
+    """
+    lowest = kind.startswith("min")
+    if values.dtype.kind in "iu":
+        first = values.iloc[:0] if held is None else pd.Series([held], dtype=values.dtype)
+        joined = pd.concat([first, values], ignore_index=True)
+        upto = (joined.cummin() if lowest else joined.cummax()).astype(object).tolist()[len(first):]
+    else:
+        upto, best = [], held
+        sortable = lambda x: tuple(x.values()) if isinstance(x, dict) else x
+        for value in values:
+            if value is not None and value == value:
+                if best is None or (sortable(value) < sortable(best)) == lowest and sortable(value) != sortable(best):
+                    best = value
+            upto.append(best)
+    res = [held, *upto[:-1]] if kind.endswith("before") else upto
+    integers = {"dtype": "Int64"} if values.dtype.kind in "iu" else {"dtype": object}
+    return pd.Series(res, index=values.index, **integers), upto[-1]
+
+
 class RunningScan(StatefulProcessor):
     """Running values per key in arrival order, for every row, from per-key value state.
 
@@ -309,19 +332,7 @@ class RunningScan(StatefulProcessor):
                 res = values.cumsum() + (held if held is not None else 0)
                 new = res.iloc[-1]
             elif kind in ("min", "max", "min_before", "max_before"):
-                fn = np.fmin if kind.startswith("min") else np.fmax
-                arr = values.to_numpy(dtype=float)
-                start = np.nan if held is None else float(held)
-                acc = fn.accumulate(np.concatenate([[start], arr]))
-                picked = acc[1:] if kind in ("min", "max") else acc[:-1]
-                new = None if np.isnan(acc[-1]) else acc[-1]
-                if values.dtype.kind in "iu":
-                    res = pd.Series(pd.array(np.where(np.isnan(picked), 0, picked).astype(np.int64),
-                                             dtype="Int64"), index=values.index)
-                    res[np.isnan(picked)] = pd.NA
-                    new = None if new is None else int(new)
-                else:
-                    res = pd.Series(picked, index=values.index)
+                res, new = _running_extreme(values, kind, held)
             elif kind == "first":
                 first = held if held is not None else values.iloc[0]
                 res = pd.Series([first] * len(values), index=values.index)

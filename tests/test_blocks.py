@@ -95,6 +95,6 @@ def test_fold_many_blocks(spark, root):
 
     df = valid(spark, root, ["seq", "id", "ts", "temperature"])
     out = custom.fold_by_key(df, ["id"], "seq", ["temperature", "ts"], min_with_latest,
-                             "id STRING, temperature DOUBLE, ts BIGINT", block_rows=SMALL)
+                             "id STRING, temperature DOUBLE, ts BIGINT", merge=min_with_latest, block_rows=SMALL)
     assert_same(out.select("id", F.col("temperature").alias("min_temperature"), F.col("ts").alias("last_ts")),
                 root, CUSTOM_REDUCE_SQL)

@@ -44,3 +44,18 @@ def test_map_with_setup_sees_task_index_and_renders_every_row(spark):
     assert out.count() == valid
     assert out.where(~F.col("text").startswith("SensorReading(")).count() == 0
     assert out.select("task_index").distinct().count() >= 1
+
+
+def test_fold_gives_one_answer_for_any_reducer(spark):
+    rows = [(key, seq, float(seq * 7 % 11)) for key in ("a", "b") for seq in range(50)]
+    df = spark.createDataFrame(rows, "id STRING, seq BIGINT, value DOUBLE").repartition(5)
+
+    def smooth(acc: dict, row: dict) -> dict:  # not associative
+        return {"value": 0.5 * acc["value"] + 0.5 * row["value"]}
+
+    want = {}
+    for key, _, value in rows:
+        want[key] = value if key not in want else 0.5 * want[key] + 0.5 * value
+    for block_rows in (3, 1000):
+        out = custom.fold_by_key(df, ["id"], "seq", ["value"], smooth, "id STRING, value DOUBLE", block_rows=block_rows)
+        assert {r.id: r.value for r in out.collect()} == want

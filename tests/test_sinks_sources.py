@@ -79,13 +79,13 @@ def test_purchase_etl_stream_appends_and_quarantines(spark, work):
     root = data_dir(SCALE)
     url = _derby(work, "warehouse_db")
     spark.createDataFrame([], "msg_id BIGINT, userid INT, items STRING, create_date STRING, "
-                          "date_fallback BOOLEAN, batch_id BIGINT") \
-        .write.mode("overwrite").jdbc(url, "PURCHASES")
+                          "date_fallback BOOLEAN, run_id STRING, batch_id BIGINT") \
+        .write.mode("overwrite").option("createTableColumnTypes", "run_id VARCHAR(64)").jdbc(url, "PURCHASES")
     prepared = os.path.join(work, "purchase-parts")
     parts = split_table(spark, root, "purchase_messages", "msg_id", 2, prepared)
     inbox, ck, quarantine = (os.path.join(work, d) for d in ("pe-in", "pe-ck", "pe-quarantine"))
     arrive(parts, inbox)
-    fn = jobs.purchase_etl_batches(url, "PURCHASES", quarantine, batch_size=5)
+    fn = jobs.purchase_etl_batches(url, "PURCHASES", quarantine, batch_size=5, run_id="first")
     jobs.start_batches(stream_of(spark, "purchase_messages", inbox), fn, ck).awaitTermination(300)
     # A batch replayed after a restart leaves the table unchanged.
     fn(spark.read.parquet(parts[-1]), 1)
@@ -95,6 +95,11 @@ def test_purchase_etl_stream_appends_and_quarantines(spark, work):
     assert got == want
     flags = [(r.date_fallback, r.create_date) for r in stored.collect()]
     assert all(flag == (when == "1970-01-01 00:00:00") for flag, when in flags)
+    # Another run numbers its batches from 0 again and keeps the first run's rows.
+    jobs.purchase_etl_batches(url, "PURCHASES", os.path.join(work, "pe-other"), run_id="second")(
+        spark.read.parquet(parts[-1]), 1)
+    again = spark.read.jdbc(url, "PURCHASES").groupBy("run_id").count().collect()
+    assert {r.run_id: r["count"] for r in again}["first"] == len(got) and len(again) == 2
     rejected = jobs.quarantined(spark, quarantine).count()
     assert rejected + len(got) == spark.read.parquet(os.path.join(root, "purchase_messages.parquet")).count()
 

@@ -133,3 +133,15 @@ def test_live_processing_time_windows(spark, tmp_path):
     # Each row lies in five sliding windows of its own processing time.
     assert got.groupBy("id").count().collect() and set(r.id for r in got.collect()) == {"a", "b"}
     assert {r.min_temperature for r in got.where("id = 'a'").collect()} == {20.0}
+
+
+def test_running_extremes_stay_exact_and_compare_structs():
+    import pandas as pd
+
+    from kestrel.streaming.processors import _running_extreme
+
+    big = 2**60
+    res, held = _running_extreme(pd.Series([big + 1, big + 5, big + 3]), "max", big + 2)
+    assert res.tolist() == [big + 2, big + 5, big + 5] and held == big + 5
+    res, held = _running_extreme(pd.Series([{"v": 2.0, "s": 1}, {"v": 1.0, "s": 2}, {"v": 1.0, "s": 3}]), "min", None)
+    assert [x["s"] for x in res] == [1, 2, 2] and held == {"v": 1.0, "s": 2}
