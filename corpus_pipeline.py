@@ -12,32 +12,37 @@ from pyspark.sql import functions as F
 
 from kestrel.llm import byte_bpe, decontaminate, exact_dedup, simhash, toxicity
 from kestrel.llm.queries import ranks_path, toxicity_model
-from kestrel.llm.spans import stored
+from kestrel.llm.spans import short_batches, stored
 from kestrel.sources.tables import read_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents that the toxicity model rejects."""
+    short_batches(spark)
     return toxicity.drop_toxic(docs, toxicity_model(spark, sf_dir), threshold=0.7)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps one document of each text."""
+    short_batches(spark)
     return exact_dedup.drop_duplicates(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps one document of each group of near-duplicates."""
+    short_batches(spark)
     return simhash.drop_near_duplicates(docs, shingle_words=3, max_bits=2)
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents of which a twentieth or more repeats benchmark passages."""
+    short_batches(spark)
     return decontaminate.drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document left, checked by decoding them."""
+    short_batches(spark)
     encode, decode = byte_bpe.codec(spark, ranks_path())
     tokens = docs.withColumn("tokens", encode("text"))
     return tokens.select("doc_id", "lang", "source", F.expr("length(tokens) div 4").alias("n_tokens"), "tokens",

@@ -61,6 +61,19 @@ def compile_pattern(pattern: str) -> re.Pattern:
     return re.compile(re.sub(r"\\p\{\w+\}|\\[sS]|(?<!\\)[\[\]]", expand, pattern))
 
 
+def token_table(ranks: dict[bytes, int]) -> list[bytes]:
+    """Token bytes by id; unused ids have none."""
+    tokens = [b""] * (max(ranks.values()) + 1)
+    for token, rank in ranks.items():
+        tokens[rank] = token
+    return tokens
+
+
+def decoded(packed: bytes, tokens: list[bytes]) -> bytes:
+    """The text's bytes from packed ids."""
+    return b"".join(map(tokens.__getitem__, memoryview(packed).cast("I").tolist()))
+
+
 class Inseparable(Exception):
     """A text whose white space forms pieces across single spaces."""
 
@@ -74,7 +87,7 @@ class Remembered(dict):
 
     def __missing__(self, piece: str) -> bytes:
         packed = self.encode(piece)
-        if len(piece) <= 64:
+        if len(piece) <= 64 and piece[-1:] not in (".", ","):  # those are quickly joined from their parts
             if len(self) >= self.room:
                 self.clear()
             self[piece] = packed
@@ -87,9 +100,7 @@ class Encoder:
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
         self.ranks = ranks
         self.split = compile_pattern(pattern).findall
-        self.tokens = [b""] * (max(ranks.values()) + 1)
-        for token, rank in ranks.items():
-            self.tokens[rank] = token
+        self.tokens = token_table(ranks)
         self.sizes = [len(x) for x in self.tokens]
         self.shorter = [next((ranks[token[:n]] for n in range(len(token) - 1, 0, -1) if token[:n] in ranks), None)
                         for token in self.tokens]
@@ -117,16 +128,13 @@ class Encoder:
                 pass
         return self.pieces(text)
 
-    def decode(self, packed: bytes) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, memoryview(packed).cast("I").tolist()))
-
     def spaced(self, word: str) -> bytes:
         if not word or word[0].isspace():
             raise Inseparable
         if word.isalpha():  # one piece
             return self.piece(" " + word)
         if word[-1] in ".," and word[:-1].isalpha():
-            return self.known[" " + word[:-1]] + self.known[word[-1]]
+            return self.words[word[:-1]] + self.known[word[-1]]
         return self.pieces(" " + word)
 
     def pieces(self, text: str) -> bytes:
@@ -215,6 +223,17 @@ def _encoder(ranks: bytes, pattern: str) -> Encoder:
     return _encoders[ranks, pattern]
 
 
+_tokens: dict[bytes, list[bytes]] = {}
+
+
+def _token_table(ranks: bytes) -> list[bytes]:
+    """Token bytes by id, made once in each Python worker."""
+    if ranks not in _tokens:
+        _tokens.clear()
+        _tokens[ranks] = token_table(parse_ranks(ranks))
+    return _tokens[ranks]
+
+
 def codec(spark: SparkSession, ranks_path: str, pattern: str = SPLIT_PATTERN) -> tuple[Callable, Callable]:
     """Column functions (encode, decode) for a vocabulary's rank file.
 
@@ -235,8 +254,8 @@ def codec(spark: SparkSession, ranks_path: str, pattern: str = SPLIT_PATTERN) ->
 
     @F.arrow_udf(T.BinaryType())
     def decode(packed: pa.Array) -> pa.Array:
-        encoder = _encoder(shared.value, pattern)
-        return pa.array([encoder.decode(x.as_py() or b"") for x in packed], pa.binary())
+        tokens = _token_table(shared.value)
+        return pa.array([decoded(x.as_py() or b"", tokens) for x in packed], pa.binary())
 
     return encode, decode
 

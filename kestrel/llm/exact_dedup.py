@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 from kestrel.llm.spans import quoted
 
 WHITE_SPACE = b" \t\n\r\x0b\x0c"
-TRIE_BYTES = 1 << 24  # text that a task holds before it passes its terminals on
+TRIE_BYTES = 1 << 23  # text that a task holds before it passes its terminals on
 
 _OWNERS = "size long, digest binary, body binary, n_chars long, id long, row long, n long"
 

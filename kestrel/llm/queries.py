@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.llm import (byte_bpe, decontaminate, exact_dedup, main_text, repeats, secret_scan, sharding, simhash, toxicity)
+from kestrel.llm.spans import short_batches
 from kestrel.sources.tables import read_table
 
 RANKS = "byte_bpe_50k.tiktoken"
@@ -18,10 +19,15 @@ def ranks_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], RANKS)
 
 
+def _texts(spark: SparkSession, root: str, name: str, columns: list[str] | None = None) -> DataFrame:
+    short_batches(spark)
+    return read_table(spark, root, name, columns)
+
+
 def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:
     """Words of every document that lie in benchmark passages, and which items they come from."""
-    docs = read_table(spark, root, "documents", ["doc_id", "text"])
-    marked = decontaminate.mark_contamination(docs, read_table(spark, root, "benchmark"))
+    docs = _texts(spark, root, "documents", ["doc_id", "text"])
+    marked = decontaminate.mark_contamination(docs, _texts(spark, root, "benchmark"))
     return marked.select("doc_id", "benchmark.n_words", "benchmark.n_hit",
                          F.size("benchmark.items").cast("long").alias("n_items"),
                          F.sha2(F.array_join("benchmark.items", ","), 256).alias("items_sha256"), "benchmark.contaminated")
@@ -29,14 +35,14 @@ def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:
 
 def page_texts(spark: SparkSession, root: str) -> DataFrame:
     """The main text of every page."""
-    pages = main_text.extract_main_text(read_table(spark, root, "pages", ["page_id", "url", "html"]))
+    pages = main_text.extract_main_text(_texts(spark, root, "pages", ["page_id", "url", "html"]))
     return pages.select("page_id", "url", F.col("main_text").alias("text"),
                         F.length("main_text").cast("long").alias("n_chars"))
 
 
 def document_shards(spark: SparkSession, root: str) -> DataFrame:
     """All documents in eight shards of near equal size."""
-    docs = read_table(spark, root, "documents", ["doc_id", "text"])
+    docs = _texts(spark, root, "documents", ["doc_id", "text"])
     return sharding.assign_shards(docs, shards=8).select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
 
@@ -44,14 +50,14 @@ def document_shards(spark: SparkSession, root: str) -> DataFrame:
 def document_tokens(spark: SparkSession, root: str) -> DataFrame:
     """Digests of every document's token ids and of the text decoded from them."""
     encode, decode = byte_bpe.codec(spark, ranks_path())
-    tokens = read_table(spark, root, "documents", ["doc_id", "text"]).select("doc_id", encode("text").alias("tokens"))
+    tokens = _texts(spark, root, "documents", ["doc_id", "text"]).select("doc_id", encode("text").alias("tokens"))
     return tokens.select("doc_id", F.expr("length(tokens) div 4").alias("n_tokens"), F.sha2("tokens", 256).alias("ids_sha256"),
                          F.sha2(decode("tokens"), 256).alias("decoded_sha256"))
 
 
 def document_secrets(spark: SparkSession, root: str) -> DataFrame:
     """Credentials in every document, and whether only one source holds each."""
-    docs = read_table(spark, root, "documents", ["doc_id", "text", "source"])
+    docs = _texts(spark, root, "documents", ["doc_id", "text", "source"])
     found = secret_scan.find_secrets(docs)
     base = F.filter("secrets", lambda x: x["kind"].isin([x[0] for x in secret_scan.BASE_KINDS]))
     count = lambda kind: F.size(F.filter("secrets", lambda x: x["kind"] == kind)).cast("long")
@@ -63,14 +69,14 @@ def document_secrets(spark: SparkSession, root: str) -> DataFrame:
 
 def document_copies(spark: SparkSession, root: str) -> DataFrame:
     """Which documents stay when texts that differ in white space only are kept once."""
-    marked = exact_dedup.mark_duplicates(read_table(spark, root, "documents", ["doc_id", "text"]))
+    marked = exact_dedup.mark_duplicates(_texts(spark, root, "documents", ["doc_id", "text"]))
     return marked.select("doc_id", "copies.keep_id", "copies.group_size", "copies.kept",
                          F.lower(F.hex("copies.text_digest")).alias("text_sha256"))
 
 
 def document_repeats(spark: SparkSession, root: str) -> DataFrame:
     """What is left of every document without strings of 400 bytes that the corpus repeats."""
-    kept = repeats.remove_repeats(read_table(spark, root, "documents", ["doc_id", "text"]), length=400)
+    kept = repeats.remove_repeats(_texts(spark, root, "documents", ["doc_id", "text"]), length=400)
     return kept.select("doc_id", "repeats.n_bytes", "repeats.n_removed", "repeats.n_spans",
                        F.sha2("repeats.kept", 256).alias("kept_sha256"))
 
@@ -82,18 +88,18 @@ def held_out() -> Column:
 
 def toxicity_model(spark: SparkSession, root: str) -> toxicity.ToxicityModel | toxicity.ConstantModel:
     """A model fitted on labelled documents that are not held out."""
-    labels = read_table(spark, root, "labels", ["doc_id", "toxic"]).filter(~held_out())
-    return toxicity.fit(read_table(spark, root, "documents", ["doc_id", "text"]).join(labels, "doc_id"))
+    labels = _texts(spark, root, "labels", ["doc_id", "toxic"]).filter(~held_out())
+    return toxicity.fit(_texts(spark, root, "documents", ["doc_id", "text"]).join(labels, "doc_id"))
 
 
 def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     """A toxicity score for every document."""
-    scored = toxicity_model(spark, root).score(read_table(spark, root, "documents", ["doc_id", "text"]))
+    scored = toxicity_model(spark, root).score(_texts(spark, root, "documents", ["doc_id", "text"]))
     return scored.select("doc_id", held_out().alias("held_out"), "score",
                          (F.col("score") >= 0.7).cast("int").alias("predicted"))
 
 
 def document_groups(spark: SparkSession, root: str) -> DataFrame:
     """Fingerprints of all documents and the group of near-duplicates that each belongs to."""
-    found = simhash.near_duplicates(read_table(spark, root, "documents", ["doc_id", "text"]), shingle_words=3, max_bits=2)
+    found = simhash.near_duplicates(_texts(spark, root, "documents", ["doc_id", "text"]), shingle_words=3, max_bits=2)
     return found.select(F.col("id").alias("doc_id"), "fingerprint", "component_id")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -62,6 +62,12 @@ class SpanHashes:
         return scramble((self.prefix[width:] - self.prefix[:-width]) * self.shift[:count])
 
 
+def short_batches(spark: SparkSession) -> None:
+    """Hands Python workers at most 1,000 texts or 4 MB at a time, so that long texts fit in their memory."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "4m")
+
+
 def quoted(name: str) -> Column:
     """The column of exactly this name, dots and other signs included."""
     return F.col("`" + name.replace("`", "``") + "`")

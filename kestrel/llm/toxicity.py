@@ -115,7 +115,7 @@ def dense_features(text: Column, lexicon: dict[str, float], second_person: tuple
         rows, known = [], {}
         for text in texts:
             rows.append(measure(text.as_py() or "", lexicon, addressed, known))
-            if len(known) > 200_000:
+            if len(known) > 100_000:
                 known.clear()
         return _DENSE.array(rows)
 

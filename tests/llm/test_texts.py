@@ -41,7 +41,7 @@ def test_tokens_equal_an_independent_encoder():
     for text in texts:
         packed = own.encode(text)
         assert np.frombuffer(packed, "<u4").tolist() == other.encode_ordinary(text)
-        assert own.decode(packed) == text.encode()
+        assert byte_bpe.decoded(packed, own.tokens) == text.encode()
 
 
 def test_token_column(spark):
