@@ -131,7 +131,8 @@ def quarantined(spark: SparkSession, quarantine_path: str) -> DataFrame:
 
 
 def lateness_batches(out_path: str, order: str, key: str, ts: str, value: str, size: int, delay: int,
-                     lateness: int, block_rows: int = DEFAULT_BLOCK_ROWS):
+                     lateness: int, block_rows: int = DEFAULT_BLOCK_ROWS,
+                     run_id: str | None = None):
     """A ``foreachBatch`` function for windows with allowed lateness and a late-row side output.
 
     The watermark advances after every row: each batch reads the greatest
@@ -141,16 +142,18 @@ def lateness_batches(out_path: str, order: str, key: str, ts: str, value: str, s
     (``windows``) and its greatest event time (``progress``).  A replayed
     batch writes a new attempt folder next to the old one, and readers keep
     one attempt per batch, so results are neither lost nor repeated.  The
-    windows are the union of partials re-aggregated.
+    windows are the union of partials re-aggregated.  A run is a query with its
+    checkpoint, unless ``run_id`` names it; each run has its own watermark.
     """
     base = out_path.rstrip("/")
 
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        run_name = run_id or stream_run(batch)
         seen = None
         try:
-            mine = spark.read.parquet(f"{base}/progress/run=r{stream_run(batch)}")
-            last = mine.where(F.col("batch_id") < batch_id).agg(F.max_by("max_ts", "batch_id")).first()
+            earlier_batches = spark.read.parquet(f"{base}/progress/run=r{run_name}")
+            last = earlier_batches.where(F.col("batch_id") < batch_id).agg(F.max_by("max_ts", "batch_id")).first()
             seen = last[0]
         except AnalysisException as error:
             if error.getCondition() != "PATH_NOT_FOUND":
@@ -164,13 +167,14 @@ def lateness_batches(out_path: str, order: str, key: str, ts: str, value: str, s
         too_late = F.coalesce(F.col("wm") >= F.col("window_start") + F.lit(size + lateness), F.lit(False))
         marked = marked.withColumn("too_late", too_late)
         (marked.where("too_late").select(order, key, ts, value, "window_start", "wm")
-         .write.parquet(attempt_folder(f"{base}/late", batch_id, stream_run(batch))))
+         .write.parquet(attempt_folder(f"{base}/late", batch_id, run_name)))
         (marked.where("NOT too_late").groupBy(key, "window_start")
          .agg(F.min(value).alias("min_temperature"), F.max(order).alias("last_order"),
               F.max_by(ts, order).alias("last_ts"))
-         .write.parquet(attempt_folder(f"{base}/windows", batch_id, stream_run(batch))))
+         .write.parquet(attempt_folder(f"{base}/windows", batch_id, run_name)))
         # Progress last: a batch counts as done for later batches only once its outputs exist.
-        batch.agg(F.greatest(F.max(ts), F.lit(seen).cast("bigint")).alias("max_ts")).write.parquet(attempt_folder(f"{base}/progress", batch_id, stream_run(batch)))
+        newest = F.greatest(F.max(ts), F.lit(seen).cast("bigint")).alias("max_ts")
+        batch.agg(newest).write.parquet(attempt_folder(f"{base}/progress", batch_id, run_name))
     return run
 
 

@@ -87,7 +87,7 @@ def test_lateness_batches_match_batch_job(spark, work):
     inbox, out, ck = (os.path.join(work, d) for d in ("wl-in", "wl-out", "wl-ck"))
     arrive(parts, inbox)
     readings = lines_to_readings(stream_of(spark, "sensor_lines", inbox))
-    fn = jobs.lateness_batches(out, "line_id", "id", "ts", "temperature", 15, 3, 60)
+    fn = jobs.lateness_batches(out, "line_id", "id", "ts", "temperature", 15, 3, 60, run_id="first")
     jobs.start_batches(readings, fn, ck).awaitTermination(300)
     # Replaying the last micro-batch, as after a restart, leaves the results unchanged.
     fn(lines_to_readings(spark.read.parquet(parts[-1])), len(parts) - 1)
