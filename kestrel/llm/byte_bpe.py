@@ -22,15 +22,20 @@ from collections.abc import Callable
 
 import ahocorasick
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from kestrel.llm.spans import Record
+
 # Contractions, then runs of letters, digits or other signs with one leading space, then white space.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-REMEMBERED_WORDS = 600_000  # encoded words that a worker keeps; others are encoded anew
+REMEMBERED_WORDS = 600_000  # encoded words that a worker keeps, at about 200 bytes each; others are encoded anew
 REMEMBERED_PAIRS = 1_000_000
 
+_ROUND_TRIP = Record(tokens=T.BinaryType(), decoded=T.BinaryType())
+
 
 def parse_ranks(lines: bytes) -> dict[bytes, int]:
     """Token bytes and ids of a rank file: a Base64 token and its rank on each line."""
@@ -97,7 +102,7 @@ class Remembered(dict):
 class Encoder:
     """Encodes texts by the ranks of a vocabulary, each match of the split pattern separately."""
 
-    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
+    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN, remembered: int = REMEMBERED_WORDS):
         self.ranks = ranks
         self.split = compile_pattern(pattern).findall
         self.tokens = token_table(ranks)
@@ -110,8 +115,8 @@ class Encoder:
             self.trie.add_word(token.decode("latin-1"), rank)
         self.by_text = {token.decode("latin-1"): rank for token, rank in ranks.items()}
         self.longest = max(self.sizes)
-        self.words = Remembered(self.spaced, REMEMBERED_WORDS)
-        self.starts, self.known = Remembered(self.pieces, 1000), Remembered(self.piece, REMEMBERED_WORDS // 4)
+        self.words = Remembered(self.spaced, remembered)
+        self.starts, self.known = Remembered(self.pieces, 1000), Remembered(self.piece, remembered // 4)
         self.by_space = pattern == SPLIT_PATTERN
 
     def encode(self, text: str) -> bytes:
@@ -212,15 +217,16 @@ class Encoder:
         return ids
 
 
-_encoders: dict[tuple[bytes, str], Encoder] = {}
+_encoders: dict[tuple[bytes, str, int], Encoder] = {}
 
 
-def _encoder(ranks: bytes, pattern: str) -> Encoder:
+def _encoder(ranks: bytes, pattern: str, remembered: int) -> Encoder:
     """The encoder of a rank file's contents, made once in each Python worker."""
-    if (ranks, pattern) not in _encoders:
+    key = ranks, pattern, remembered
+    if key not in _encoders:
         _encoders.clear()
-        _encoders[ranks, pattern] = Encoder(parse_ranks(ranks), pattern)
-    return _encoders[ranks, pattern]
+        _encoders[key] = Encoder(parse_ranks(ranks), pattern, remembered)
+    return _encoders[key]
 
 
 _tokens: dict[bytes, list[bytes]] = {}
@@ -234,22 +240,27 @@ def _token_table(ranks: bytes) -> list[bytes]:
     return _tokens[ranks]
 
 
+def _shared_ranks(spark: SparkSession, ranks_path: str) -> Broadcast:
+    """The rank file, read on the driver; its size is the vocabulary's, under 10 MB."""
+    if os.path.getsize(ranks_path) > 10_000_000:
+        raise ValueError(f"{ranks_path} is too large for a rank file")
+    with open(ranks_path, "rb") as file:
+        return spark.sparkContext.broadcast(file.read())
+
+
 def codec(spark: SparkSession, ranks_path: str, pattern: str = SPLIT_PATTERN) -> tuple[Callable, Callable]:
     """Column functions (encode, decode) for a vocabulary's rank file.
 
     ``encode`` turns a text into binary token ids, little-endian unsigned
     32-bit integers; ``decode`` turns those into the bytes of the text.  Null
-    counts as an empty text.  Special tokens are ordinary text.  The file is
-    read on the driver and broadcast; its size is the vocabulary's, under 10 MB.
+    counts as an empty text.  Special tokens are ordinary text.  Where both are
+    needed for the same text, :func:`round_trip` encodes it only once.
     """
-    if os.path.getsize(ranks_path) > 10_000_000:
-        raise ValueError(f"{ranks_path} is too large for a rank file")
-    with open(ranks_path, "rb") as file:
-        shared = spark.sparkContext.broadcast(file.read())
+    shared = _shared_ranks(spark, ranks_path)
 
     @F.arrow_udf(T.BinaryType())
     def encode(texts: pa.Array) -> pa.Array:
-        encoder = _encoder(shared.value, pattern)
+        encoder = _encoder(shared.value, pattern, REMEMBERED_WORDS)
         return pa.array([encoder.encode(x.as_py() or "") for x in texts], pa.binary())
 
     @F.arrow_udf(T.BinaryType())
@@ -260,6 +271,24 @@ def codec(spark: SparkSession, ranks_path: str, pattern: str = SPLIT_PATTERN) ->
     return encode, decode
 
 
+def round_trip(spark: SparkSession, ranks_path: str, pattern: str = SPLIT_PATTERN,
+               remembered: int = REMEMBERED_WORDS) -> Callable:
+    """A column function from a text to a struct of its ``tokens`` and the bytes ``decoded`` from them.
+
+    Tokens are as those of :func:`codec`.  Each Python worker remembers up to
+    ``remembered`` encoded words; fewer take less memory and more time.
+    """
+    shared = _shared_ranks(spark, ranks_path)
+
+    @F.arrow_udf(_ROUND_TRIP.type)
+    def run(texts: pa.Array) -> pa.Array:
+        encoder = _encoder(shared.value, pattern, remembered)
+        packed = [encoder.encode(x.as_py() or "") for x in texts]
+        return _ROUND_TRIP.array([(x, decoded(x, encoder.tokens)) for x in packed])
+
+    return run
+
+
 def tokenize(docs: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTERN, text_column: str = "text") -> DataFrame:
     """Adds ``tokens`` (binary ids of the text) and ``n_tokens`` to every row."""
     encode, _ = codec(docs.sparkSession, ranks_path, pattern)

@@ -49,10 +49,10 @@ def document_shards(spark: SparkSession, root: str) -> DataFrame:
 
 def document_tokens(spark: SparkSession, root: str) -> DataFrame:
     """Digests of every document's token ids and of the text decoded from them."""
-    encode, decode = byte_bpe.codec(spark, ranks_path())
-    tokens = _texts(spark, root, "documents", ["doc_id", "text"]).select("doc_id", encode("text").alias("tokens"))
-    return tokens.select("doc_id", F.expr("length(tokens) div 4").alias("n_tokens"), F.sha2("tokens", 256).alias("ids_sha256"),
-                         F.sha2(decode("tokens"), 256).alias("decoded_sha256"))
+    docs = _texts(spark, root, "documents", ["doc_id", "text"])
+    coded = docs.select("doc_id", byte_bpe.round_trip(spark, ranks_path())("text").alias("coded"))
+    return coded.select("doc_id", F.expr("length(coded.tokens) div 4").alias("n_tokens"),
+                        F.sha2("coded.tokens", 256).alias("ids_sha256"), F.sha2("coded.decoded", 256).alias("decoded_sha256"))
 
 
 def document_secrets(spark: SparkSession, root: str) -> DataFrame:
