@@ -44,7 +44,7 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document left, checked by decoding them."""
     short_batches(spark)
     # Fewer remembered words than usual: workers may still hold memory of the stages before.
-    coded = docs.withColumn("_coded", byte_bpe.round_trip(spark, ranks_path(), remembered=150_000)("text"))
+    coded = docs.withColumn("_coded", byte_bpe.round_trip(spark, ranks_path(), remembered=50_000)("text"))
     return coded.select("doc_id", "lang", "source", F.expr("length(_coded.tokens) div 4").alias("n_tokens"), "_coded.tokens",
                         (F.col("_coded.decoded") == F.coalesce("text", F.lit("")).cast("binary")).alias("round_trip"))
 
