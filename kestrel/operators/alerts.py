@@ -23,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kestrel.operators.running import keyed_previous
@@ -77,18 +77,25 @@ def _replay_segments(batches: Iterator[pd.DataFrame], interval_us: int) -> Itera
         yield pd.DataFrame({"id": out_ids, "fired_at_us": out_at})
 
 
+def last_clock(df: DataFrame, clock: str) -> Column:
+    """The greatest ``clock`` of all rows in epoch microseconds, as a scalar subquery."""
+    return df.select(F.max(F.unix_micros(F.col(clock)))).scalar()
+
+
 def rise_alerts(df: DataFrame, key: str, order: str, value: str, clock: str, interval_s: int,
                 block_rows: int = DEFAULT_BLOCK_ROWS, blocking: Blocking | None = None,
-                prev: str | None = None, end_clock_us: int | None = None) -> DataFrame:
+                prev: str | None = None, end_clock: Column | None = None) -> DataFrame:
     """Alerts ``(key, fired_at, interval_s)`` for rises not followed by a fall within ``interval_s``.
 
     ``clock`` is a timestamp that never decreases along ``order`` (the
     processing time of each row).  ``prev`` may name a column that already
     holds each row's previous value of its key (null for the first row), so
-    a caller that also needs it computes it once.  ``end_clock_us`` may give
-    the final clock value of the input (epoch microseconds); otherwise it is
-    the maximum of ``clock``, read with one more pass over ``df``.  On a streaming frame
-    the rule runs as a keyed state machine with event-time timers on the clock.
+    a caller that also needs it computes it once.  ``end_clock`` may give the
+    final clock value of the input (epoch microseconds) as a scalar subquery
+    over a cheaper frame; otherwise it is the maximum of ``clock`` over ``df``.
+    Rows equal to the one before neither set nor clear a deadline, so they are
+    dropped before segments are formed.  On a streaming frame the rule runs as
+    a keyed state machine with event-time timers on the clock.
     """
     if df.isStreaming:
         from kestrel.streaming.jobs import rise_alert_stream
@@ -108,11 +115,8 @@ def rise_alerts(df: DataFrame, key: str, order: str, value: str, clock: str, int
                           (F.col(value) < F.col("_prev")).alias("fall"))
     segs = keyed_running(flagged, [key], [order],
                          [Scan("_falls", "sum", F.col("fall").cast("long"))], block_rows, blocking=blocking)
-    if end_clock_us is None:
-        end_us = df.select(F.max(F.unix_micros(F.col(clock)))).scalar()
-    else:
-        end_us = F.lit(int(end_clock_us)).cast("bigint")
-    staged = segs.select(F.col(key).alias("id"),
+    end_us = last_clock(df, clock) if end_clock is None else end_clock
+    staged = segs.where("rise OR fall").select(F.col(key).alias("id"),
                          (F.col("_falls") - F.col("fall").cast("long")).alias("seg"),
                          F.col(order), F.unix_micros(F.col(clock)).alias("clock_us"),
                          "rise", "fall", end_us.alias("end_us"))

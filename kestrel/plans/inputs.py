@@ -44,40 +44,6 @@ def word_line_blocking(spark: SparkSession, root: str, tokens_per_line: int = 16
                        max(1, DEFAULT_BLOCK_ROWS // tokens_per_line))
 
 
-def tail_max_us(raw: DataFrame, order: str, clock: str, valid_rows, tail_rows: int = 4096) -> int | None:
-    """Greatest ``clock`` (epoch microseconds) among the valid rows of ``raw``, read from its end.
-
-    For tables stored in arrival order whose clock rises with ``order``: an
-    ``order >=`` filter lets the Parquet reader skip all but the last row
-    groups, and the tail is widened until ``valid_rows`` keeps a row.
-    Returns ``None`` when no row is valid.
-    """
-    lo, hi, n = raw.agg(F.min(order), F.max(order), F.count(F.lit(1))).first()
-    if not n:
-        return None
-    step = max(1, (hi - lo) // max(1, n))
-    rows = tail_rows
-    while True:
-        edge = hi - rows * step
-        tail = raw if edge <= lo else raw.where(F.col(order) >= F.lit(edge))
-        found = valid_rows(tail).agg(F.max(F.unix_micros(clock))).first()[0]
-        if found is not None or edge <= lo:
-            return found
-        rows *= 8
-
-
-def last_valid_arrival_us(spark: SparkSession, root: str, tail_rows: int = 4096) -> int | None:
-    """Arrival time (epoch microseconds) of the last valid sensor line."""
-    raw = read_table(spark, root, "sensor_lines", ["line_id", "line", "arrived_at"])
-    return tail_max_us(raw, "line_id", "arrived_at", lambda t: lines_to_readings(t, ["arrived_at"]), tail_rows)
-
-
-def last_valid_ingest_us(spark: SparkSession, root: str, tail_rows: int = 4096) -> int | None:
-    """Ingest time (epoch microseconds) of the last valid reading."""
-    raw = read_table(spark, root, "readings", ["seq", "temperature", "ingest_ts"])
-    return tail_max_us(raw, "seq", "ingest_ts", valid_readings, tail_rows)
-
-
 def decode_lines(lines: DataFrame, line: str = "line") -> DataFrame:
     """Add the decoded reading struct ``r`` to each raw line."""
     return lines.withColumn("r", reading_line_fields(F.col(line)))

@@ -16,10 +16,9 @@ from pyspark.sql.types import DoubleType, LongType, StringType, StructField, Str
 from kestrel.functions.readings import reading_text, search_document
 from kestrel.operators import keyed as keyed_ops
 from kestrel.operators import routing, running, watermarks
-from kestrel.operators.alerts import rise_alerts
+from kestrel.operators.alerts import last_clock, rise_alerts
 from kestrel.operators.scan import plan_blocks
-from kestrel.plans.inputs import (last_valid_arrival_us, last_valid_ingest_us, line_blocking, lines_to_readings, parsed_lines,
-                                  rejected_lines, valid)
+from kestrel.plans.inputs import line_blocking, lines_to_readings, parsed_lines, rejected_lines, valid
 from kestrel.session import attempt_folder, prepare, stream_run
 from kestrel.sources.csv_table import typed_fields
 from kestrel.sources.tables import read_table
@@ -105,7 +104,7 @@ def rise_alert(spark: SparkSession, root: str) -> DataFrame:
     """Rises not followed by a fall within 10 s of arrival time: (id, fired_at, interval_s)."""
     df = parsed_lines(spark, root, ["arrived_at"])
     return rise_alerts(df, "id", "line_id", "temperature", "arrived_at", RISE_INTERVAL_S,
-                       blocking=line_blocking(spark, root), end_clock_us=last_valid_arrival_us(spark, root))
+                       blocking=line_blocking(spark, root))
 
 
 def window_lateness(spark: SparkSession, root: str) -> DataFrame:
@@ -302,7 +301,7 @@ def alert_feed(spark: SparkSession, root: str) -> DataFrame:
     jumps = with_prev.where(prev.isNotNull() & (F.abs(F.col("temperature") - prev) > F.lit(JUMP))).select(
         F.lit("jump").alias("kind"), "id", F.col("ingest_ts").alias("alert_at"), "seq")
     rises = rise_alerts(with_prev, "id", "seq", "temperature", "ingest_ts", RISE_INTERVAL_S, blocking=blocking,
-                        prev="prev_temperature", end_clock_us=last_valid_ingest_us(spark, root)).select(
+                        prev="prev_temperature", end_clock=last_clock(df, "ingest_ts")).select(
         F.lit("rise").alias("kind"), "id", F.col("fired_at").alias("alert_at"),
         F.lit(None).cast("bigint").alias("seq"))
     return routing.union_all(jumps, rises)

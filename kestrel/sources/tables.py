@@ -9,6 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Files that a micro-batch of a stream reads at most, so that a backlog is worked off in parts.
+FILES_PER_BATCH = 100
+
 # Columns of the input tables, for reading with a fixed schema (no inference).
 TABLE_SCHEMAS = {
     "readings": "seq BIGINT, id STRING, ts BIGINT, temperature DOUBLE, ingest_ts TIMESTAMP",
@@ -34,9 +37,7 @@ def read_table(spark: SparkSession, root: str, name: str, columns: list[str] | N
     return df.select(*columns) if columns else df
 
 
-def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
     """Read table ``name`` as a stream of its files (replay of a recorded feed)."""
-    reader = spark.readStream.schema(TABLE_SCHEMAS[name])
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = spark.readStream.schema(TABLE_SCHEMAS[name]).option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(table_path(root, name))

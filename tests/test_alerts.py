@@ -1,5 +1,7 @@
 """Rise alerts and the merged alert feed against a plain sequential replay of the rule."""
 
+import datetime
+
 import pytest
 
 from kestrel.plans import lines
@@ -51,15 +53,12 @@ def test_alert_feed(spark):
     assert got == sorted(rises + jumps, key=lambda r: (r[0], r[1], r[2], r[3] or 0))
 
 
-def test_last_valid_arrival_skips_an_invalid_tail(spark, tmp_path):
-    import datetime
-
-    from kestrel.plans.inputs import last_valid_arrival_us
-
+def test_the_final_clock_comes_from_all_valid_lines(spark, tmp_path):
+    """The latest arrival need not be the last line; made-up lines whose clock steps back at the end."""
     base = datetime.datetime(2026, 3, 14, tzinfo=datetime.timezone.utc)
-    lines = ["a,100,1.0", "a,101,2.0", "a,102,3.0", "junk", "", "a,oops,1.0"]
-    rows = [(i + 1, line, base + datetime.timedelta(seconds=i)) for i, line in enumerate(lines)]
+    rows = [(1, "a,100,1.0", 0), (2, "b,101,2.0", 10), (3, "b,102,2.0", 4), (4, "junk", 30)]
+    rows = [(i, line, base + datetime.timedelta(seconds=s)) for i, line, s in rows]
     spark.createDataFrame(rows, "line_id BIGINT, line STRING, arrived_at TIMESTAMP") \
         .write.parquet(str(tmp_path / "sensor_lines.parquet"))
-    got = last_valid_arrival_us(spark, str(tmp_path), tail_rows=1)
-    assert got == int((base + datetime.timedelta(seconds=2)).timestamp()) * 1_000_000
+    fired = lines.rise_alert(spark, str(tmp_path)).collect()
+    assert [(r.id, _norm(r.fired_at)) for r in fired] == [("a", int(base.timestamp() + 10) * 1_000_000)]

@@ -111,6 +111,11 @@ def test_text_reader_keeps_line_numbers(spark, work):
         f.write("hello you\n\n  spaced\tline \nlast")
     got = sorted((r.line_no, r.line) for r in text_source.read_lines(spark, folder).collect())
     assert got == [(1, "hello you"), (2, ""), (3, "  spaced\tline "), (4, "last")]
+    plain = text_source.read_lines(spark, folder, numbered=False)
+    assert sorted(r.line for r in plain.collect()) == sorted(line for _, line in got)
+    out, ck = os.path.join(work, "numbered-out"), os.path.join(work, "numbered-ck")
+    jobs.start(text_source.stream_lines(spark, folder, numbered=True), "parquet", ck, path=out).awaitTermination(300)
+    assert sorted((r.line_no, r.line) for r in spark.read.parquet(out).collect()) == got
 
 
 def test_collections_typed_and_mixed(spark):
