@@ -12,6 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark.sql import Row
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 from pyspark.sql.types import ArrayType, BooleanType, DoubleType, LongType, StructField, StructType
 
@@ -290,7 +291,9 @@ def _running_extreme(values: pd.Series, kind: str, held) -> tuple[pd.Series, obj
         joined = pd.concat([first, values], ignore_index=True)
         upto = (joined.cummin() if lowest else joined.cummax()).astype(object).tolist()[len(first):]
     else:
-        upto, best = [], held
+        named = lambda x: x.asDict() if isinstance(x, Row) else x
+        upto, best = [], named(held)
+        values = values.map(named)
         sortable = lambda x: tuple(x.values()) if isinstance(x, dict) else x
         for value in values:
             if value is not None and value == value:

@@ -87,3 +87,11 @@ def test_rise_alert_operator_on_a_stream(spark, replay):
     r = run(alerts.rise_alerts(readings, "id", "line_id", "temperature", "arrived_at", 10), "rrise")
     cols = ["id", "fired_at", "interval_s"]
     assert _rows(r, cols) == _rows(lines.rise_alert(spark, data_dir(SCALE)), cols)
+
+
+def test_running_arg_min_on_a_stream(spark, replay):
+    inbox, run = replay
+    readings = lines_to_readings(inbox("sensor_lines", "line_id"))
+    out = run(running.running_min_by(readings, "id", "line_id", "temperature", "ts"), "rminby")
+    want = lines.sensor_running_min(spark, data_dir(SCALE))
+    assert _rows(out, want.columns) == _rows(want, want.columns)
