@@ -47,6 +47,9 @@ def test_tokens_equal_an_independent_encoder():
 def test_token_column(spark):
     docs = spark.createDataFrame([("hello world",), (None,), ("",)], "text STRING")
     assert [x.n_tokens for x in byte_bpe.tokenize(docs, ranks_path()).collect()] == [2, 0, 0]
+    both = docs.select("text", byte_bpe.round_trip(spark, ranks_path(), remembered=1)("text").alias("x")).collect()
+    assert [bytes(r.x.decoded) for r in both] == [(r.text or "").encode() for r in both]
+    assert [len(r.x.tokens) // 4 for r in both] == [2, 0, 0]
 
 
 def test_chats_of_all_layouts_read_back(spark):
