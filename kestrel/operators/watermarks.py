@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kestrel.operators.scan import DEFAULT_BLOCK_ROWS, Blocking, Scan, keyed_running
-from kestrel.operators.windows import window_start
+from kestrel.operators.windows import sliding_starts, window_start
 
 ON_TIME, ACCEPTED, TOO_LATE = "on_time", "accepted", "too_late"
 
@@ -93,9 +93,7 @@ def sliding_counts_with_watermark(df: DataFrame, key: str, order: str, ts: str,
                                   blocking: Blocking | None = None) -> DataFrame:
     """Row counts per key and sliding window; a row is left out of windows its watermark has closed."""
     marked = arrival_watermark(df, order, ts, delay, block_rows=block_rows, blocking=blocking)
-    last = window_start(F.col(ts), slide)
-    starts = F.array(*[last - F.lit(i * slide) for i in range(size // slide)])
-    exploded = marked.select(key, "wm", F.explode(starts).alias("window_start"))
+    exploded = marked.select(key, "wm", F.explode(sliding_starts(F.col(ts), size, slide)).alias("window_start"))
     counted = exploded.where(F.col("wm").isNull() | (F.col("wm") < F.col("window_start") + F.lit(size)))
     return counted.groupBy(key, "window_start").agg(F.count(F.lit(1)).alias("n"))
 
