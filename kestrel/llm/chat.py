@@ -37,19 +37,31 @@ LAYOUTS = (
 )
 ROLES = {"human": "user", "gpt": "assistant", "bot": "assistant", "model": "assistant"}
 
+# Variants hold 128 MB and strings of 20 million characters.  Longer records than this are parsed without their string values.
+LONG_RECORD = 10_000_000
+_INSIDE = r'(?:[^"\\\x00-\x1f]++|\\(?:["\\/bfnrt]|u[0-9a-fA-F]{4}))*+'
+_STRINGS = rf'("{_INSIDE}"\s*+:)|("){_INSIDE}(")'  # a field name, or the quotes of a value
+ANY_LENGTH = {"maxStringLen": str(2**31 - 1)}
+
 
 def fingerprint(record: Column) -> Column:
-    """A hash of the record's nested field paths, whatever its values; null for text that is no JSON."""
-    paths = F.schema_of_variant(F.try_parse_json(record))
-    return F.xxhash64(F.regexp_replace(paths, r": (?!ARRAY|OBJECT)[A-Z]+(\([0-9,]+\))?", ""))
+    """A hash of the record's nested field paths, whatever its values; null for text that is no JSON.
+
+    An object that is too large to parse even without its string values is an error.
+    """
+    short = F.when(F.length(record) > LONG_RECORD, F.regexp_replace(record, _STRINGS, "$1$2$3")).otherwise(record)
+    parsed = F.try_parse_json(short)
+    paths = F.regexp_replace(F.schema_of_variant(parsed), r": (?!ARRAY|OBJECT)[A-Z]+(\([0-9,]+\))?", "")
+    unread = (F.length(short) > LONG_RECORD) & parsed.isNull() & F.json_object_keys(short).isNotNull()
+    return F.when(unread, F.raise_error("A chat record is too large to parse").cast("long")).otherwise(F.xxhash64(paths))
 
 
 def _mapped(record: Column, mapping: tuple) -> Column:
     if isinstance(mapping[0], str):
         field, role, text = mapping
-        turns = F.from_json(record, f"`{field}` array<struct<`{role}`:string,`{text}`:string>>")[field]
+        turns = F.from_json(record, f"`{field}` array<struct<`{role}`:string,`{text}`:string>>", ANY_LENGTH)[field]
         return F.transform(turns, lambda x: F.struct(x[role].alias("role"), x[text].alias("text")))
-    values = F.from_json(record, ", ".join(f"`{field}` string" for _, field in mapping))
+    values = F.from_json(record, ", ".join(f"`{field}` string" for _, field in mapping), ANY_LENGTH)
     return F.array(*(F.struct(F.lit(role).alias("role"), values[field].alias("text")) for role, field in mapping))
 
 
@@ -119,16 +131,33 @@ def read_chats(formatted: Column) -> Column:
 
 
 def trained_text(formatted: Column, loss: Column) -> Column:
-    """The unescaped text under the loss mask, spans joined without anything between."""
-    return F.array_join(F.transform(loss, lambda x: unescaped(F.substr(formatted, x["start"] + 1, x["length"]))), "")
+    """The unescaped text under the loss mask, spans joined without anything between.
+
+    Spans are read from pieces of the text, because finding a character in a string means reading all before it.
+    """
+    size = 1 << 16
+    pieces = F.regexp_extract_all(formatted, F.lit(f"(?s).{{1,{size}}}"), F.lit(0))
 
+    def span(pieces: Column, x: Column) -> Column:
+        first, last = (F.floor(at / size).cast("int") for at in (x["start"], x["start"] + x["length"]))
+        near = F.array_join(F.slice(pieces, first + 1, last - first + 1), "")
+        return unescaped(F.substr(near, (x["start"] % size + 1).cast("int"), x["length"].cast("int")))
 
-def records_of_turns(rows: DataFrame) -> DataFrame:
-    """One JSON record of messages for each conversation, from rows (conv_id, turn, role, text) in order of turn."""
-    turns = F.array_sort(F.collect_list(F.struct("turn", F.coalesce("role", F.lit("")).alias("role"),
-                                                 F.coalesce("text", F.lit("")).alias("text"))))
-    messages = F.transform(turns, lambda x: F.struct(x["role"].alias("role"), x["text"].alias("text")))
-    return rows.groupBy("conv_id").agg(F.to_json(F.struct(messages.alias("messages"))).alias("record"))
+    # The outer list of one element makes the pieces once for all spans.
+    return F.array_join(F.transform(F.array(pieces), lambda p: F.transform(loss, lambda x: span(p, x)))[0], "")
+
+
+def conversations(rows: DataFrame) -> DataFrame:
+    """``turns`` of each conversation in order, from rows (conv_id, turn, role, text).
+
+    Each row is a record of one message, so no record grows with its conversation.
+    """
+    message = F.struct(F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
+    single = canonical_turns(rows.select("conv_id", "turn", message["role"].alias("given"),
+                                         F.to_json(F.struct(F.array(message).alias("messages"))).alias("record")))
+    ordered = F.array_sort(F.collect_list(F.struct("turn", "given", F.col("turns")[0]["text"].alias("text"),
+                                                   F.col("turns")[0]["role"].alias("role"))))
+    return single.groupBy("conv_id").agg(F.transform(ordered, lambda x: F.struct(x["role"], x["text"])).alias("turns"))
 
 
 def conversation_digests(rows: DataFrame) -> DataFrame:
@@ -137,7 +166,7 @@ def conversation_digests(rows: DataFrame) -> DataFrame:
     One row for each conv_id: n_turns, turns_sha256 (each role and text followed
     by a line feed), loss_chars, loss_sha256 and formatted_chars.
     """
-    chats = format_chats(canonical_turns(records_of_turns(rows))).select(
+    chats = format_chats(conversations(rows)).select(
         "conv_id", "formatted", read_chats(F.col("formatted")).alias("turns"),
         trained_text(F.col("formatted"), F.col("loss")).alias("trained"))
     lines = F.array_join(F.transform("turns", lambda x: F.concat(x["role"], F.lit("\n"), x["text"], F.lit("\n"))), "")

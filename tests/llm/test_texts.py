@@ -67,6 +67,19 @@ def test_chats_of_all_layouts_read_back(spark):
     assert [found[i].trained for i in range(6)] == ["<", "", "g", None, None, None]
 
 
+def test_chats_of_any_length(spark):
+    # Made-up texts of 21 million characters; the second record lacks its end.
+    size = 21_000_000
+    text = F.rpad(F.col("id").cast("string"), size, "x")
+    record = F.concat(F.lit('{"prompt": "a: \\"", "response": "'), text, F.when(F.col("id") == 0, '"}').otherwise('"'))
+    turns = chat.canonical_turns(spark.range(2).withColumn("record", record)).orderBy("id")
+    assert [x[0] for x in turns.select(F.transform("turns", lambda x: F.length(x["text"]))).collect()] == [[4, size], None]
+    rows = spark.range(2).select(F.lit(1).alias("conv_id"), F.col("id").alias("turn"), F.lit("assistant").alias("role"),
+                                 F.when(F.col("id") == 0, text).otherwise("é<|im_end|>").alias("text"))
+    found = chat.conversation_digests(rows).first()
+    assert (found.n_turns, found.loss_chars) == (2, size + 11)
+
+
 def test_secrets(spark):
     # Credentials made up for the test.
     issued = "ghp_" + "a1B2" * 6
