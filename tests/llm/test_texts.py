@@ -102,6 +102,15 @@ def test_pages(spark):
     assert found == {0: "T&t\none two three\nfour", 1: "first own text", 2: "second own text", 3: "", 4: "", 5: "plain <b>", 6: "kept"}
 
 
+def test_names_of_elements_around_an_article():
+    article = "<article><p>own text</p></article>"
+    for name in ("layout has-sidebar", "no-sidebar", "content-with-sidebar", "sidebar", "widget"):
+        assert main_text.page_blocks(f'<div class="{name}"><div id="menu">{article}</div></div>') == (True, ["own text"])
+    assert main_text.page_blocks('<div class="has-sidebar"><p>a <b class="share">x</b>b</p><p id="site-footer">c</p></div>') == (False, ["a b"])
+    comments = '<div id="comments"><article class="comment-body">no</article></div>'
+    assert main_text.page_blocks(f"<main>{article}{comments}</main>") == (True, ["own text"])
+
+
 def test_shards(spark):
     random.seed(3)
     texts = [None, "", *("x" * random.randrange(200) for _ in range(400)), *["same"] * 50]
