@@ -102,6 +102,16 @@ def test_pages(spark):
     assert found == {0: "T&t\none two three\nfour", 1: "first own text", 2: "second own text", 3: "", 4: "", 5: "plain <b>", 6: "kept"}
 
 
+def test_pages_keep_what_few_pages_of_a_host_share(spark):
+    menu = "home news sport weather travel food music film books games"
+    quote = "one two three four five six seven eight nine ten eleven"
+    own = ["first page " + quote, "first page " + quote, f"second page says {quote} too", "third", "fourth", "fifth"]
+    rows = [(i, "https://h.example/x", f"<div>{menu}</div><p>{x}") for i, x in enumerate(own)]
+    rows += [(i, "https://twice.example/x", f"<p>{quote}") for i in (6, 7)]
+    found = main_text.extract_main_text(spark.createDataFrame(rows, "row INT, url STRING, html STRING")).collect()
+    assert {x.row: x.main_text for x in found} == dict(enumerate([*own, quote, quote]))
+
+
 def test_names_of_elements_around_an_article():
     article = "<article><p>own text</p></article>"
     for name in ("layout has-sidebar", "no-sidebar", "content-with-sidebar", "sidebar", "widget"):
