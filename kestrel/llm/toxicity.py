@@ -154,20 +154,27 @@ def _raw_scores(trees, rows: DataFrame) -> DataFrame:
     return trees.transform(_vectors(rows)).withColumn("_raw", vector_to_array("_probability")[1])
 
 
+def training_rows(labelled: DataFrame, label_column: str, text_column: str, id_column: str, max_rows: int) -> DataFrame:
+    """(text, label, teaches) of about ``max_rows`` rows at most, chosen by their id and text.
+
+    A text's copies are chosen one by one, but all of them teach or none does.
+    """
+    rows = labelled.select(quoted(id_column).alias("id"), quoted(text_column).alias("text"),
+                           quoted(label_column).cast("int").alias("label")).filter(F.col("label").isin(0, 1))
+    wanted = max_rows / max(1, rows.count())
+    return (rows.filter(F.pmod(F.xxhash64("id", "text"), F.lit(1 << 20)) < wanted * (1 << 20))
+            .select("text", "label", (F.pmod(F.xxhash64(F.coalesce("text", F.lit(""))), F.lit(3)) > 0).alias("teaches")))
+
+
 def fit(labelled: DataFrame, label_column: str = "toxic", text_column: str = "text", max_rows: int = 20_000,
-        trees: int = 10, depth: int = 3) -> ToxicityModel | ConstantModel:
-    """Fits a model on about ``max_rows`` labelled rows at most, chosen by the hash of their text.
+        trees: int = 10, depth: int = 3, id_column: str = "doc_id") -> ToxicityModel | ConstantModel:
+    """Fits a model on about ``max_rows`` labelled rows at most, chosen by their id and text.
 
-    Two thirds of them teach the lexicon and the trees, the rest the
+    The texts of two thirds of them teach the lexicon and the trees, the rest the
     calibration curve.  Rows whose label is neither 0 nor 1 are left out.
     Without both classes in each part, every score is the share of toxic rows.
     """
-    rows = labelled.select(quoted(text_column).alias("text"), quoted(label_column).cast("int").alias("label"))
-    rows = rows.filter(F.col("label").isin(0, 1))
-    place = F.xxhash64(F.coalesce("text", F.lit("")))
-    wanted = max_rows / max(1, rows.count())
-    sample = stored(rows.withColumn("teaches", F.pmod(place, F.lit(3)) > 0)
-                    .filter(F.pmod(F.shiftright(place, 16), F.lit(1 << 20)) < wanted * (1 << 20)), "toxicity-sample")
+    sample = stored(training_rows(labelled, label_column, text_column, id_column, max_rows), "toxicity-sample")
     rates = {x["teaches"]: x["rate"] for x in sample.groupBy("teaches").agg(F.avg("label").alias("rate")).collect()}
     if set(rates) != {True, False} or {0.0, 1.0} & set(rates.values()):
         return ConstantModel(sample.agg(F.avg("label")).first()[0] or 0.0)

@@ -153,6 +153,13 @@ def test_toxicity_on_held_out_texts(labelled):
     assert right.mean() > 0.97 and scored["score"].between(0, 1).all()
 
 
+def test_toxicity_sample_takes_some_copies_of_each_text(spark):
+    rows = spark.range(4000).selectExpr("id as doc_id", "concat('text ', id % 4) as text", "1 as toxic")
+    sample = toxicity.training_rows(rows, "toxic", "text", "doc_id", max_rows=400).groupBy("text").agg(
+        F.count("*").alias("n"), F.count_distinct("teaches").alias("parts")).collect()
+    assert len(sample) == 4 and all(50 < x.n < 150 and x.parts == 1 for x in sample)
+
+
 def test_toxicity_with_one_class(labelled):
     scored = toxicity.fit(labelled.filter("toxic = 0")).score(labelled)
     assert scored.agg(F.max("score")).first()[0] == 0.0
