@@ -7,11 +7,13 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.llm import (byte_bpe, decontaminate, exact_dedup, main_text, repeats, secret_scan, sharding, simhash, toxicity)
+from kestrel.llm import (byte_bpe, collocations, decontaminate, exact_dedup, fertility, main_text, repeats, secret_scan, sharding,
+                         simhash, toxicity)
 from kestrel.llm.spans import short_batches
 from kestrel.sources.tables import read_table
 
 RANKS = "byte_bpe_50k.tiktoken"
+PIECES = "piece_bpe_32k.model"
 
 
 def ranks_path() -> str:
@@ -103,3 +105,17 @@ def document_groups(spark: SparkSession, root: str) -> DataFrame:
     """Fingerprints of all documents and the group of near-duplicates that each belongs to."""
     found = simhash.near_duplicates(_texts(spark, root, "documents", ["doc_id", "text"]), shingle_words=3, max_bits=2)
     return found.select(F.col("id").alias("doc_id"), "fingerprint", "component_id")
+
+
+def document_phrases(spark: SparkSession, root: str) -> DataFrame:
+    """The 2,000 strongest collocations of each language."""
+    return collocations.collocations(_texts(spark, root, "documents", ["text", "lang"]), longest=5, least=100, first=2000)
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Text counts of every document, and whether it reads like others of its language."""
+    judged = fertility.judge_quality(_texts(spark, root, "documents", ["doc_id", "text", "lang"]),
+                                     os.path.join(os.environ["TOKENIZER_DIR"], PIECES))
+    return judged.select("doc_id", *[f"quality.{x}" for x in (
+        "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "chars_per_token",
+        "byte_share", "token_entropy")])
