@@ -12,6 +12,7 @@ import pandas as pd
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from kestrel.operators.scan import BLOCK, DEFAULT_BLOCK_ROWS, Blocking, plan_blocks
 from kestrel.operators.windows import window_start
@@ -28,9 +29,18 @@ def fold_by_key(df: DataFrame, keys: list[str], order: str, fields: list[str],
     One key's rows pass through one task, unless ``merge(earlier, later)`` is
     given, which joins the results of two neighbouring stretches of a series:
     each key is then folded per arrival block and the blocks are merged.
-    ``schema`` lists the key columns followed by ``fields``.
+    ``schema`` lists the key columns followed by ``fields``.  On a streaming
+    frame the accumulator is kept as state across micro-batches and restarts,
+    and a key's result is emitted again whenever rows of it arrive.
     """
     source = df.select(*keys, order, *fields)
+    if df.isStreaming:
+        from kestrel.streaming.processors import CallerFold
+        from kestrel.streaming.state import enable_state_store
+
+        enable_state_store(df.sparkSession)
+        state = StructType([x for x in StructType.fromDDL(schema) if x.name in fields])
+        return source.groupBy(*keys).transformWithStateInPandas(CallerFold(keys, order, fields, reducer, state), schema, "append", "None")
     if merge is None:
         return _fold_sorted(source, keys, order, fields, reducer, schema)
     blocking = blocking or plan_blocks(source, order, block_rows)

@@ -18,6 +18,7 @@ from kestrel.operators import keyed as keyed_ops
 from kestrel.operators import routing, running, watermarks
 from kestrel.operators.alerts import last_clock, rise_alerts
 from kestrel.operators.scan import plan_blocks
+from kestrel.operators.smoothing import smoothed
 from kestrel.plans.inputs import line_blocking, lines_to_readings, parsed_lines, rejected_lines, valid
 from kestrel.session import attempt_folder, prepare, stream_run
 from kestrel.sources.csv_table import typed_fields
@@ -26,6 +27,7 @@ from kestrel.sources.tables import read_table
 WINDOW_S, DELAY_S, LATENESS_S = 15, 3, 60
 THRESHOLD, JUMP = 30.0, 10.0
 RISE_INTERVAL_S = 10
+SMOOTHING_WEIGHT = 0.1
 SELECTED_SENSOR = "sensor_1"
 INDEX_NAME = "sensor"
 # Declared schema of the reading topic table: id, event time in seconds, temperature.
@@ -329,3 +331,18 @@ def route_batches(out: str, route: str = "route"):
     def run(batch: DataFrame, batch_id: int) -> None:
         batch.write.partitionBy(route).parquet(attempt_folder(out, batch_id, stream_run(batch)))
     return run
+
+
+def sensor_smoothing(spark: SparkSession, root: str) -> DataFrame:
+    """Every valid line with its sensor's exponentially smoothed temperature, a tenth of it new at each line."""
+    return smoothed(parsed_lines(spark, root), "id", "line_id", "temperature", SMOOTHING_WEIGHT, blocking=line_blocking(spark, root))
+
+
+SENSOR_SMOOTHING_SQL = f"""
+WITH RECURSIVE v AS (SELECT line_id, id, temperature, row_number() OVER (PARTITION BY id ORDER BY line_id) AS rn
+                     FROM ({VALID_LINES_SQL})),
+s AS (SELECT line_id, id, temperature, rn, temperature AS smoothed FROM v WHERE rn = 1
+      UNION ALL
+      SELECT v.line_id, v.id, v.temperature, v.rn, 0.9 * s.smoothed + 0.1 * v.temperature FROM s JOIN v ON v.id = s.id AND v.rn = s.rn + 1)
+SELECT line_id, id, temperature, smoothed FROM s
+"""

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from kestrel.functions.readings import reading_csv_line, reading_label
 from kestrel.operators import keyed as keyed_ops
-from kestrel.operators import routing, running, watermarks, windows
+from kestrel.operators import feeds, routing, running, watermarks, windows
 from kestrel.operators.alerts import event_deadlines as deadlines_op
+from kestrel.operators.scan import BLOCK, Scan, keyed_running, plan_blocks
 from kestrel.plans.inputs import readings, valid
 
 WINDOW_S = 15          # tumbling window length, seconds
@@ -26,6 +27,9 @@ PREFIX = "sensor_1"    # id prefix kept by the prefix filter
 MARKER = "sensor_1"    # sensor whose readings advance the marked watermark
 HISTORY_N = 5          # readings kept by the history state
 LONG_GAP_S = 60        # the longer session gap, seconds
+GRID_S = 60            # step of the common time grid, seconds
+SPIKE_REACH = 5        # readings before and after one that say what is typical
+CURRENT_S = 300        # how long a reading stays current on the grid, seconds
 
 VALID_READINGS_SQL = "SELECT * FROM readings WHERE temperature IS NOT NULL AND NOT isnan(temperature)"
 
@@ -475,3 +479,63 @@ EVENT_DEADLINES_SQL = f"""
 WITH v AS ({VALID_READINGS_SQL})
 SELECT id, ts + 60 AS deadline FROM v GROUP BY id, ts + 60 HAVING arg_max(temperature > 30.0, seq)
 """
+
+
+def distinct_readings(spark: SparkSession, root: str) -> DataFrame:
+    """Each reading once, as it first arrived, with the number of its deliveries."""
+    return feeds.distinct_deliveries(readings(spark, root, ["seq", "id", "ts", "temperature"]), "seq", ["id", "ts", "temperature"])
+
+
+DISTINCT_READINGS_SQL = """
+SELECT min(seq) AS seq, id, ts, temperature + 0.0 AS temperature, count(*) AS deliveries
+FROM readings GROUP BY id, ts, temperature + 0.0
+"""
+
+
+def minute_grid(spark: SparkSession, root: str) -> DataFrame:
+    """Per sensor and full minute, its latest reading of the last five minutes."""
+    return feeds.latest_on_grid(valid(spark, root, ["seq", "id", "ts", "temperature"]), "id", "seq", "ts", "temperature", GRID_S, CURRENT_S)
+
+
+MINUTE_GRID_SQL = f"""
+WITH e AS (SELECT id, seq, ts, temperature, unnest(generate_series(ts + ((-ts) % 60 + 60) % 60, ts + 299, 60)) AS grid_ts
+           FROM ({VALID_READINGS_SQL})),
+r AS (SELECT *, row_number() OVER (PARTITION BY id, grid_ts ORDER BY ts DESC, seq DESC) AS newest FROM e)
+SELECT id, grid_ts, ts AS reading_ts, temperature FROM r WHERE newest = 1
+"""
+
+
+def hot_sensor_count(spark: SparkSession, root: str) -> DataFrame:
+    """How many sensors are above 30 degrees at once, at every reading that changes the number."""
+    df = valid(spark, root, ["seq", "id", "ingest_ts", "temperature"])
+    blocking = plan_blocks(df, "seq")
+    before = running.keyed_previous(df, "id", "seq", "temperature", blocking=blocking)
+    hot = lambda name: F.coalesce(F.col(name) > THRESHOLD, F.lit(False)).cast("bigint")
+    changes = before.select("seq", "id", "ingest_ts", (hot("temperature") - hot("prev_temperature")).alias("change")).where("change <> 0")
+    counted = keyed_running(changes.withColumn(BLOCK, blocking.column("seq")), [], ["seq"],
+                            [Scan("hot_sensors", "sum", F.col("change"))], blocking=blocking)
+    return counted.select("seq", "id", "ingest_ts", "hot_sensors")
+
+
+HOT_SENSOR_COUNT_SQL = f"""
+WITH p AS (SELECT seq, id, ingest_ts, temperature > 30 AS hot,
+                  coalesce(lag(temperature) OVER (PARTITION BY id ORDER BY seq) > 30, false) AS was FROM ({VALID_READINGS_SQL}))
+SELECT seq, id, ingest_ts, CAST(sum(CASE WHEN hot THEN 1 ELSE -1 END) OVER (ORDER BY seq) AS BIGINT) AS hot_sensors
+FROM p WHERE hot <> was
+"""
+
+
+def sensor_spikes(spark: SparkSession, root: str) -> DataFrame:
+    """Every finite reading with the median of the eleven around it, and whether it is over 10 degrees away from that."""
+    finite = valid(spark, root, ["seq", "id", "ts", "temperature"]).where(F.abs("temperature") < float("inf"))
+    typical = feeds.neighbourhood_median(finite, "id", "seq", "ts", "temperature", SPIKE_REACH)
+    away = F.abs(F.col("temperature") - F.col("typical")) > F.lit(JUMP + 1e-6)
+    return typical.select("seq", "id", "ts", "temperature", "typical", away.alias("is_spike"))
+
+
+SENSOR_SPIKES_SQL = f"""
+WITH t AS (SELECT seq, id, ts, temperature,
+                  median(temperature) OVER (PARTITION BY id ORDER BY ts, seq ROWS BETWEEN 5 PRECEDING AND 5 FOLLOWING) AS typical
+           FROM ({VALID_READINGS_SQL}) WHERE NOT isinf(temperature))
+SELECT *, abs(temperature - typical) > 10.000001 AS is_spike FROM t
+"""

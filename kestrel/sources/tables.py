@@ -20,6 +20,7 @@ TABLE_SCHEMAS = {
     "word_lines": "line_id BIGINT, file STRING, line_no INT, line STRING",
     "movie_files": "path STRING, body STRING, modified_at TIMESTAMP",
     "book_json": "rec_id BIGINT, payload STRING",
+    "socket_feed": "segment_id BIGINT, conn_id BIGINT, chunk STRING, received_at TIMESTAMP",
     "sensor_temps": "id STRING, temp DOUBLE",
 }
 

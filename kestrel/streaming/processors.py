@@ -8,13 +8,13 @@ must not start with an underscore (the grouped input drops such columns).
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Row
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
-from pyspark.sql.types import ArrayType, BooleanType, DoubleType, LongType, StructField, StructType
+from pyspark.sql.types import ArrayType, BooleanType, DoubleType, LongType, StringType, StructField, StructType
 
 
 def _gather(rows: Iterator[pd.DataFrame], order: list[str]) -> pd.DataFrame:
@@ -365,3 +365,82 @@ class RunningScan(StatefulProcessor):
 
     def close(self) -> None:
         pass
+
+
+class CallerFold(StatefulProcessor):
+    """A caller's accumulator per key: folds each micro-batch's rows into it and emits it again."""
+
+    def __init__(self, keys: list[str], order: str, fields: list[str], reducer: Callable[[dict, dict], dict],
+                 state_schema: StructType):
+        self.keys, self.order, self.fields = keys, order, fields
+        self.reducer, self.state_schema = reducer, state_schema
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.acc = handle.getValueState("acc", self.state_schema)
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        pdf = _gather(rows, [self.order])
+        if pdf.empty:
+            return
+        acc = dict(zip(self.fields, self.acc.get())) if self.acc.exists() else None
+        for values in zip(*(pdf[f].tolist() for f in self.fields)):
+            item = dict(zip(self.fields, values))
+            acc = item if acc is None else self.reducer(acc, item)
+        self.acc.update(tuple(acc[f] for f in self.fields))
+        yield pd.DataFrame([dict(zip(self.keys, key)) | acc], columns=[*self.keys, *self.fields])
+
+    def close(self) -> None:
+        pass
+
+
+class Smoothing(StatefulProcessor):
+    """Exponentially smoothed value per key, for every row; state holds the last smoothed value."""
+
+    def __init__(self, key: str, order: str, value: str, weight: float):
+        self.key, self.order, self.value, self.weight = key, order, value, weight
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.last = handle.getValueState("last", StructType([StructField("v", DoubleType())]))
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        pdf = _gather(rows, [self.order])
+        if pdf.empty:
+            return
+        last, out = self.last.get()[0] if self.last.exists() else None, []
+        for value in pdf[self.value].astype(float).tolist():
+            last = value if last is None else (1 - self.weight) * last + self.weight * value
+            out.append(last)
+        self.last.update((last,))
+        yield pd.DataFrame({self.order: pdf[self.order], self.key: pdf[self.key], self.value: pdf[self.value], "smoothed": out})
+
+    def close(self) -> None:
+        pass
+
+
+class LineAssembler(StatefulProcessor):
+    """Complete lines of each connection; state holds the text after the last newline."""
+
+    def __init__(self, conn: str, order: str, chunk: str, arrived: str):
+        self.conn, self.order, self.chunk, self.arrived = conn, order, chunk, arrived
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.rest = handle.getValueState("rest", StructType([StructField("text", StringType()), StructField("lines", LongType())]))
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        pdf = _gather(rows, [self.order])
+        if pdf.empty:
+            return
+        text, count = self.rest.get() if self.rest.exists() else ("", 0)
+        parts, out = [text], []
+        for chunk, at in zip(pdf[self.chunk], pdf[self.arrived]):
+            first, *others = chunk.split("\n")
+            parts.append(first)
+            for part in others:
+                count += 1
+                out.append((key[0], count, "".join(parts).removesuffix("\r"), at))
+                parts = [part]
+        self.rest.update(("".join(parts), count))
+        yield pd.DataFrame(out, columns=[self.conn, "line_no", "line", self.arrived])
+
+    def close(self) -> None:
+        pass

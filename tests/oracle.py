@@ -10,7 +10,7 @@ import numpy as np
 import pandas as pd
 
 TABLES = ["readings", "sensor_lines", "purchase_messages", "word_lines", "movie_files",
-          "book_json", "sensor_temps"]
+          "book_json", "socket_feed", "sensor_temps"]
 
 
 def data_dir(sf: str) -> str:
