@@ -22,6 +22,7 @@ from kestrel.llm.spans import quoted
 
 TURN = "array<struct<role:string,text:string>>"
 START, END, NEW_LINE = "<|im_start|>", "<|im_end|>", "<|nl|>"
+GROUP = 512  # turns whose spans are listed together
 
 # Layouts: the JSON shape that a record has, and how its fields become turns.  A
 # list is mapped element by element; the other layouts name (role, field) pairs.
@@ -112,10 +113,18 @@ def format_chats(records: DataFrame, trained_role: str = "assistant") -> DataFra
         return F.struct((begin + size + len(END) + 1).alias("at"),
                         F.when(x["trained"], F.concat(state["spans"], own)).otherwise(state["spans"]).alias("spans"))
 
+    # Adding to a list copies it, so spans are listed for a few hundred turns at a time and then moved to their place.
+    last = F.greatest(F.floor((F.size("_parts") - 1) / GROUP), F.lit(0))
+    groups = F.transform(F.sequence(F.lit(0).cast("long"), last),
+                         lambda i: F.aggregate(F.slice("_parts", (i * GROUP + 1).cast("int"), F.lit(GROUP)), start, add))
+    places = F.aggregate("_groups", F.array(F.lit(0).cast("long")), lambda at, x: F.concat(at, F.array(F.element_at(at, -1) + x["at"])))
+    moved = F.zip_with("_groups", F.slice("_places", F.lit(1), F.size("_groups")), lambda x, at: F.transform(
+        x["spans"], lambda s: F.struct((s["start"] + at).alias("start"), s["length"].alias("length"))))
     return (records.withColumn("_parts", parts)
             .withColumn("formatted", F.array_join(F.transform(
                 "_parts", lambda x: F.concat(x["head"], x["body"], F.lit(END + "\n"))), ""))
-            .withColumn("loss", F.aggregate("_parts", start, add)["spans"]).drop("_parts"))
+            .withColumn("_groups", groups).withColumn("_places", places)
+            .withColumn("loss", F.when(F.col("_parts").isNotNull(), F.flatten(moved))).drop("_parts", "_groups", "_places"))
 
 
 def read_chats(formatted: Column) -> Column:
