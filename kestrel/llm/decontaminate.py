@@ -10,6 +10,7 @@ each hit is verified word for word.
 from __future__ import annotations
 
 from collections import defaultdict
+from collections.abc import Iterable
 from functools import reduce
 
 import numpy as np
@@ -32,51 +33,67 @@ def words_of(text: str) -> list[bytes]:
     return text.encode().translate(FOLDED).split()
 
 
-class Windows:
-    """The hash set of one block of benchmark items."""
-
-    def __init__(self, items: list[tuple[str, str]], window_words: int):
-        owners: dict[int, dict[bytes, set[str]]] = defaultdict(lambda: defaultdict(set))
-        for item, text in items:
-            words = words_of(text)
-            width = min(window_words, len(words))
-            for at in range(len(words) - width + 1 if words else 0):
-                owners[width][b" ".join(words[at:at + width])].add(item)
-        self.owners = {width: dict(x) for width, x in owners.items()}
-        self.marks = {}
-        for width, windows in self.owners.items():
-            hashes = np.array([SpanHashes(np.frombuffer(x, np.uint8)).of(np.array([0]), np.array([len(x)]))[0]
-                               for x in windows], np.uint64)
-            marks = np.zeros(1 << max(12, (64 * len(windows)).bit_length()), bool)
-            marks[hashes & np.uint64(len(marks) - 1)] = True
-            self.marks[width] = marks
-
-    def scan(self, data: np.ndarray) -> tuple[int, list[dict], list[str]]:
-        """Number of words, maximal runs of hit words with their bytes, and the items they come from."""
-        edges = np.flatnonzero(np.diff(np.concatenate([[False], _IS_WORD[data], [False]]).view(np.int8)))
-        starts, stops = edges[::2], edges[1::2]
-        count = len(starts)
-        text = b" ".join(data.tobytes().translate(FOLDED).split())
-        ends = np.cumsum(stops - starts + 1) - 1
-        begins = ends - (stops - starts)
-        hashes = SpanHashes(np.frombuffer(text, np.uint8)) if count else None
-        hit = np.zeros(count + 1, np.int64)
-        items: set[str] = set()
-        for width, marks in self.marks.items():
-            if count < width:
-                continue
-            low, high = begins[:count - width + 1], ends[width - 1:]
-            likely = np.flatnonzero(marks[hashes.of(low, high) & np.uint64(len(marks) - 1)])
-            for at in likely.tolist():
-                found = self.owners[width].get(text[low[at]:high[at]])
-                if found:
-                    items |= found
-                    hit[at] += 1
-                    hit[at + width] -= 1
-        edges = np.flatnonzero(np.diff(np.concatenate([[0], (np.cumsum(hit)[:count] > 0).astype(np.int8), [0]])))
-        runs = [{"word": a, "end_word": b, "start": int(starts[a]), "stop": int(stops[b - 1])}
-                for a, b in edges.reshape(-1, 2).tolist()]
-        return count, runs, sorted(items)
+def index_windows(items: Iterable[tuple[str, str]], window_words: int) -> dict:
+    """The hash set of a block of benchmark items, as plain arrays.
+
+    For each width (shorter items are windows of their own width) it holds the sorted
+    hashes of all windows, where each lies in ``text`` and whose it is, and a table of
+    marks for a first look.  A window takes 28 bytes at most.
+    """
+    names, texts, parts, offset = [], [], defaultdict(list), 0
+    for item, raw in items:
+        text = b" ".join(words_of(raw))
+        if not text:
+            continue
+        data = np.frombuffer(text, np.uint8)
+        ends = np.append(np.flatnonzero(data == 0x20), len(data))
+        begins = np.concatenate([[0], ends[:-1] + 1])
+        width = min(window_words, len(ends))
+        low, high = begins[:len(ends) - width + 1], ends[width - 1:]
+        parts[width].append((SpanHashes(data).of(low, high), (low + offset).astype(np.int32), (high + offset).astype(np.int32),
+                             np.full(len(low), len(names), np.int32)))
+        names.append(item)
+        texts.append(text)
+        offset += len(text) + 1
+    widths = {}
+    for width in list(parts):
+        hashes, *where = map(np.concatenate, zip(*parts.pop(width), strict=True))
+        order = np.argsort(hashes)
+        marks = np.zeros(1 << max(12, (4 * len(hashes)).bit_length()), bool)
+        marks[hashes & np.uint64(len(marks) - 1)] = True
+        widths[width] = (hashes[order], *(x[order] for x in where), marks)
+    return {"names": names, "text": b" ".join(texts), "widths": widths}
+
+
+def find_windows(index: dict, data: np.ndarray) -> tuple[int, list[dict], list[str]]:
+    """Number of words, maximal runs of hit words with their bytes, and the items they come from."""
+    edges = np.flatnonzero(np.diff(np.concatenate([[False], _IS_WORD[data], [False]]).view(np.int8)))
+    starts, stops = edges[::2], edges[1::2]
+    count = len(starts)
+    text = b" ".join(data.tobytes().translate(FOLDED).split())
+    ends = np.cumsum(stops - starts + 1) - 1
+    begins = ends - (stops - starts)
+    own = SpanHashes(np.frombuffer(text, np.uint8)) if count else None
+    hit = np.zeros(count + 1, np.int64)
+    items: set[int] = set()
+    for width, (hashes, low, high, owner, marks) in index["widths"].items():
+        if count < width:
+            continue
+        first, last = begins[:count - width + 1], ends[width - 1:]
+        found = own.of(first, last)
+        likely = np.flatnonzero(marks[found & np.uint64(len(marks) - 1)])
+        places = np.searchsorted(hashes, found[likely]), np.searchsorted(hashes, found[likely], "right")
+        same = np.flatnonzero(places[0] < places[1])
+        for at, a, b in zip(*(x[same].tolist() for x in (likely, *places)), strict=True):
+            window = text[first[at]:last[at]]
+            holders = {int(owner[i]) for i in range(a, b) if index["text"][low[i]:high[i]] == window}
+            if holders:
+                items |= holders
+                hit[at] += 1
+                hit[at + width] -= 1
+    edges = np.flatnonzero(np.diff(np.concatenate([[0], (np.cumsum(hit)[:count] > 0).astype(np.int8), [0]])))
+    runs = [{"word": a, "end_word": b, "start": int(starts[a]), "stop": int(stops[b - 1])} for a, b in edges.reshape(-1, 2).tolist()]
+    return count, runs, sorted({index["names"][i] for i in items})
 
 
 @F.arrow_udf(T.ArrayType(_RUN))
@@ -133,12 +150,11 @@ def mark_contamination(docs: DataFrame, benchmark: DataFrame, window_words: int
 
 def _scanner(docs: DataFrame, items: DataFrame, window_words: int):
     shared = docs.sparkSession.sparkContext.broadcast(
-        Windows([(x["item"], x["text"]) for x in items.toLocalIterator()], window_words))
+        index_windows(((x["item"], x["text"]) for x in items.toLocalIterator()), window_words))
 
     @F.arrow_udf(_FOUND.type)
     def scan(texts: pa.Array) -> pa.Array:
-        windows = shared.value
-        return _FOUND.array([windows.scan(x) for x in text_bytes(texts)])
+        return _FOUND.array([find_windows(shared.value, x) for x in text_bytes(texts)])
 
     return scan
 

@@ -163,3 +163,47 @@ def test_toxicity_sample_takes_some_copies_of_each_text(spark):
 def test_toxicity_with_one_class(labelled):
     scored = toxicity.fit(labelled.filter("toxic = 0")).score(labelled)
     assert scored.agg(F.max("score")).first()[0] == 0.0
+
+
+def plain_contamination(text, items):
+    """Word runs and items found by comparing every window with every other."""
+    own = re.findall("[^\x00-/:-`{-\x7f]+", re.sub("[A-Z]", lambda x: x[0].lower(), text or ""))
+    hit, found = set(), set()
+    for item, other in items:
+        words = re.findall("[^\x00-/:-`{-\x7f]+", re.sub("[A-Z]", lambda x: x[0].lower(), other or ""))
+        width = min(13, len(words))
+        windows = {tuple(words[i:i + width]) for i in range(len(words) - width + 1)} if words else set()
+        for at in range(len(own) - width + 1):
+            if tuple(own[at:at + width]) in windows:
+                hit |= set(range(at, at + width))
+                found.add(str(item))
+    return len(own), len(hit), sorted(found), bool(hit) and 20 * len(hit) >= len(own)
+
+
+def test_contamination_equals_a_plain_search(spark):
+    random.seed(3)
+    words = lambda n: "".join(random.choice(["a", "B", "é", "x1"]) + random.choice(" -.\n") for _ in range(n))
+    items = [(i, words(random.choice([2, 5, 13, 14, 60]))) for i in range(12)] + [(3, None), (4, ""), (5, "!!"), (6, "a b")] * 2
+    texts = [words(random.randint(0, 200)) for _ in range(60)] + [None, "", items[4][1] * 3, items[4][1] * 3]
+    df = spark.createDataFrame(list(enumerate(texts)), "benchmark INT, text STRING").withColumnRenamed("benchmark", "id")
+    benchmark = spark.createDataFrame(items, "item_id INT, text STRING")
+    for block_bytes in (1 << 20, 300):
+        for row in decontaminate.mark_contamination(df, benchmark, block_bytes=block_bytes).collect():
+            found = row.benchmark
+            assert (found.n_words, found.n_hit, found["items"], found.contaminated) == plain_contamination(texts[row.id], items)
+    assert decontaminate.mark_contamination(df, benchmark.limit(0)).filter("benchmark.contaminated").count() == 0
+    assert decontaminate.mark_contamination(df.limit(0), benchmark).count() == 0
+
+
+def test_many_turns_take_time_in_proportion(spark):
+    turns = F.transform(F.sequence(F.lit(1), F.lit(50_000)), lambda i: F.struct(
+        F.when(i % 2 == 0, "assistant").otherwise("user").alias("role"), F.concat(F.lit("text "), i.cast("string")).alias("text")))
+    row = chat.format_chats(spark.range(1).select(turns.alias("turns"))).first()
+    assert len(row.loss) == 25_000
+    assert all(row.formatted[x.start:x.start + x.length] == f"text {2 * i}" for i, x in enumerate(row.loss, 1))
+
+
+def test_unclosed_tags_and_stray_ends():
+    page = "<div><b>one<p>two<i>three</u></p>four<li>five<li>six</div>seven</b></nav>"
+    assert main_text.page_blocks(page) == (False, ["one", "twothree", "four", "five", "six", "seven"])
+    assert main_text.page_blocks("<div>" * 20_000 + "a</span>" * 20_000)[1] == ["a" * 20_000]
