@@ -79,8 +79,10 @@ def document_copies(spark: SparkSession, root: str) -> DataFrame:
 def document_repeats(spark: SparkSession, root: str) -> DataFrame:
     """What is left of every document without strings of 400 bytes that the corpus repeats."""
     kept = repeats.remove_repeats(_texts(spark, root, "documents", ["doc_id", "text"]), length=400)
+    # A cut may begin or end inside a character; what is left of it shows as a replacement sign.
     return kept.select("doc_id", "repeats.n_bytes", "repeats.n_removed", "repeats.n_spans",
-                       F.sha2("repeats.kept", 256).alias("kept_sha256"))
+                       F.sha2("repeats.kept", 256).alias("kept_sha256"),
+                       F.make_valid_utf8(F.col("repeats.kept").cast("string")).alias("text"))
 
 
 def held_out() -> Column:
