@@ -6,10 +6,11 @@ each second word.  When the trie is full, its largest containers leave as sorted
 runs.  The runs of all tasks are stored and merged by ranges of phrases, so that a
 frequent first word is spread over many ranges.
 
-Texts are read once for single words, once for pairs and once for longer phrases.
-A phrase can only be frequent if all phrases inside it are, so each pass leaves out
-what the one before has ruled out.  The frequent phrases are passed on as marks in a
-table of bits of fixed size: two phrases with the same mark cost time, never a count.
+A phrase can only be frequent if all phrases inside it are.  Most are rare, so quick
+passes count the hashes of words, of pairs and of triples first, each without what
+the one before has ruled out, and only phrases without a rare part reach the trie.
+The hashes that occur often enough are passed on as marks in a table of bits of fixed
+size: what shares a mark by accident costs time, never a count.
 """
 
 from __future__ import annotations
@@ -20,10 +21,11 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kestrel.llm.spans import quoted, scramble, stored
+from kestrel.llm.spans import SpanHashes, quoted, scramble, stored
 
 _BREAKS = b".,;:!?\n\x0b\x0c\r"
 _FOLDED = bytes(0x0A if b in _BREAKS else 0x20 if b == 0x09 else b | 0x20 if 0x41 <= b <= 0x5A else b for b in range(256))
@@ -33,78 +35,83 @@ MARK_BITS = 1 << 27  # the table of marks takes 16 MB, whatever the size of the
 ROOM = 600_000  # phrases in a task's trie, at about 200 bytes each
 BURST = 4096  # phrases in a container that still has one first word
 REMEMBERED_WORDS = 500_000
+HELD_CODES = 4_000_000  # hashes counted together in a task
+HASHED_WORDS = 3  # longest phrases whose hashes are counted before the trie is filled
 RANK_PARTS = 64
 
+_HASHED = "lang string, code long, n long"
 _RUNS = "lang string, phrase string, n long"
 
 
-def phrase_marks(hashes: list[np.ndarray]) -> np.ndarray:
-    """The place in the table of marks of each phrase, from the hashes of its words in order."""
-    mixed = hashes[0]
-    for words in hashes[1:]:
-        mixed = scramble(mixed) + words
-    return mixed & np.uint64(MARK_BITS - 1)
-
-
 class Marks:
-    """A table of bits that tells which phrases may be frequent."""
+    """A table of bits that tells which words and pairs may be frequent."""
 
     def __init__(self, cells: np.ndarray):
         self.cells = cells
 
-    def hold(self, hashes: list[np.ndarray]) -> np.ndarray:
-        at = phrase_marks(hashes)
+    def hold(self, codes: np.ndarray) -> np.ndarray:
+        at = codes & np.uint64(MARK_BITS - 1)
         return (self.cells[at >> np.uint64(6)] >> (at & np.uint64(63)) & np.uint64(1)).astype(bool)
 
-    def hold_word(self, code: int) -> bool:
-        """As :meth:`hold`, for one word."""
-        at = code & MARK_BITS - 1
-        return int(self.cells[at >> 6]) >> (at & 63) & 1 == 1
 
+def word_codes(text: np.ndarray, lang: str) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the words of a folded text, and which words end their piece."""
+    edges = np.flatnonzero(np.diff(np.concatenate([[0], ((text != 0x20) & (text != 0x0A)).view(np.int8), [0]])))
+    start, stop = edges[::2], edges[1::2]
+    seed = np.uint64(xxhash.xxh64_intdigest(lang.encode()))
+    codes = scramble(SpanHashes(text).of(start, stop) + seed)
+    piece = np.searchsorted(np.flatnonzero(text == 0x0A), start)
+    return codes, np.append(piece[1:] != piece[:-1], True)[:len(codes)]
 
-class _Ids(dict):
-    """Word ids of one language."""
 
-    def __init__(self, lang: str, words: WordTable):
-        super().__init__({b"\n": _BREAK})
-        self.lang, self.words, self.seed = lang, words, _seed(lang)
-
-    def __missing__(self, word: bytes) -> int:
-        found = self[word] = self.words.add(self.lang, word, xxhash.xxh64_intdigest(word, self.seed))
-        return found
+def possible_phrases(codes: np.ndarray, whole: np.ndarray, longest: int, marks: Marks | None,
+                     marked: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For two words up to ``longest``: where phrases start that may be frequent, and their hashes.
 
-
-def _seed(lang: str) -> int:
-    return xxhash.xxh64_intdigest(lang.encode(), 42)
+    ``whole`` tells which neighbouring words stand in one piece and are not rare.
+    Phrases of up to ``marked`` words are looked up in ``marks``; longer ones only
+    need parts that may be frequent.
+    """
+    mixed = codes
+    for length in range(2, longest + 1):
+        mixed = scramble(mixed[:-1]) + codes[length - 1:]
+        if length > 2:
+            whole = whole[:-1] & whole[1:]
+        at = np.flatnonzero(whole)
+        if length <= marked:
+            often = marks.hold(mixed[at])
+            whole[at] = often
+            at = at[often]
+        yield at, mixed[at]
 
 
 class WordTable:
-    """Ids of words, counted through over all languages; ``marks`` rules out rare words."""
+    """Ids of words, counted through over all languages; rare words have none."""
 
-    def __init__(self, marks: Marks | None):
+    def __init__(self, marks: Marks):
         self.marks = marks
         self.clear()
 
     def clear(self) -> None:
-        self.languages: dict[str, _Ids] = {}
+        self.languages: dict[str, dict[bytes, int]] = {}
         self.texts: list[tuple[str, bytes]] = [("", b"")]
-        self.hashes = [0]
+        self.codes = [np.zeros(1, np.uint64)]
         self.seen = 0
 
-    def add(self, lang: str, word: bytes, code: int) -> int:
-        self.seen += 1
-        if self.marks and not self.marks.hold_word(code):
-            return _BREAK
-        self.texts.append((lang, word))
-        self.hashes.append(code)
-        return len(self.texts) - 1
-
     def ids(self, lang: str, text: bytes) -> np.ndarray:
-        """Ids of all words of a text, with breaks between its pieces."""
-        if lang not in self.languages:
-            self.languages[lang] = _Ids(lang, self)
-        words = filter(None, text.translate(_FOLDED).replace(b"\n", b" \n ").split(b" "))
-        return np.fromiter(map(self.languages[lang].__getitem__, words), np.int64)
+        """Ids of all words of a folded text, with breaks between its pieces."""
+        known = self.languages.setdefault(lang, {b"\n": _BREAK})
+        words = [*filter(None, text.replace(b"\n", b" \n ").split(b" "))]
+        new = list(set(words) - known.keys())
+        if new:
+            codes, _ = word_codes(np.frombuffer(b" ".join(new), np.uint8), lang)
+            often = self.marks.hold(codes)
+            ids = np.where(often, np.cumsum(often) + len(self.texts) - 1, _BREAK)
+            known.update(zip(new, ids.tolist(), strict=True))
+            self.texts += [(lang, new[i]) for i in np.flatnonzero(often)]
+            self.codes.append(codes[often])
+            self.seen += len(new)
+        return np.fromiter(map(known.__getitem__, words), np.int64, len(words))
 
 
 class _Burst(defaultdict):
@@ -172,11 +179,49 @@ class PhraseTrie:
                 del self.root[path[0]][path[1]]
 
 
-def _counter(lengths: range, marks):
-    """Counts the phrases of these lengths and returns them as sorted runs."""
+def _by_language(batch: pa.RecordBatch) -> Iterator[tuple[str, bytes]]:
+    """The folded texts of each language, joined by line feeds."""
+    texts = defaultdict(list)
+    for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text").cast(pa.large_binary()), strict=True):
+        texts[lang].append(text.as_py())
+    for lang, parts in texts.items():
+        yield lang, b"\n".join(parts).translate(_FOLDED)
+
+
+def _hashed(length: int, marks: Broadcast | None):
+    """Counts of the hashes of phrases of ``length`` words whose parts ``marks`` holds."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: defaultdict[str | None, list[np.ndarray]] = defaultdict(list)
+
+        def counted() -> Iterator[pa.RecordBatch]:
+            for lang, codes in held.items():
+                codes, n = np.unique(np.concatenate(codes), return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array([lang], pa.string()).take(pa.array(np.zeros(len(codes), np.int8))),
+                                                  pa.array(codes.view(np.int64)), pa.array(n)], ["lang", "code", "n"])
+            held.clear()
+
+        for batch in batches:
+            for lang, text in _by_language(batch):
+                codes, last = word_codes(np.frombuffer(text, np.uint8), lang)
+                if length == 1:
+                    held[lang].append(codes)
+                elif len(codes) >= length:
+                    often = marks.value.hold(codes)
+                    *_, (_, found) = possible_phrases(codes, often[:-1] & often[1:] & ~last[:-1], length, marks.value, length - 1)
+                    held[None].append(found)
+            if sum(len(x) for codes in held.values() for x in codes) > HELD_CODES:
+                yield from counted()
+        yield from counted()
+
+    return run
+
+
+def _counter(longest: int, marks: Broadcast):
+    """Counts all phrases that ``marks`` leaves over and returns them as sorted runs."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordTable(marks.value if marks else None)
+        words = WordTable(marks.value)
         trie = PhraseTrie()
 
         def sorted_runs(everything: bool) -> Iterator[pa.RecordBatch]:
@@ -187,11 +232,8 @@ def _counter(lengths: range, marks):
                                                   pa.array(n, pa.int64())], ["lang", "phrase", "n"])
 
         for batch in batches:
-            texts = defaultdict(list)
-            for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text").cast(pa.large_binary()), strict=True):
-                texts[lang].append(text.as_py())
-            for lang, parts in texts.items():
-                count_phrases(words.ids(lang, b"\n".join(parts)), lengths, words, trie)
+            for lang, text in _by_language(batch):
+                count_phrases(words.ids(lang, text), longest, words, trie)
             full = words.seen > REMEMBERED_WORDS
             yield from _joined(sorted_runs(full))
             if full:
@@ -214,52 +256,24 @@ def _joined(runs: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from pa.Table.from_batches(held).combine_chunks().to_batches()
 
 
-def count_phrases(ids: np.ndarray, lengths: range, words: WordTable, trie: PhraseTrie) -> None:
-    """Counts all phrases of the given lengths that hold no break and no pair known to be rare."""
-    if lengths[0] == 1:
-        trie.add_words(ids[ids != _BREAK].tolist())
-        lengths = lengths[1:]
-    if not lengths or len(ids) < 2:
-        return
+def count_phrases(ids: np.ndarray, longest: int, words: WordTable, trie: PhraseTrie) -> None:
+    """Counts all phrases of up to ``longest`` words that hold no break and no rare part."""
+    trie.add_words(ids[ids != _BREAK].tolist())
+    words.codes = [np.concatenate(words.codes)]
     whole = (ids[:-1] != _BREAK) & (ids[1:] != _BREAK)
-    if lengths[0] > 2:
-        at = np.flatnonzero(whole)
-        hashes = np.array(words.hashes, np.uint64)
-        whole[at] = words.marks.hold([hashes[ids[at]], hashes[ids[at + 1]]])
-    start = np.flatnonzero(whole)
-    for length in range(2, lengths[-1] + 1):
-        if length > 2:
-            start = start[start + length - 2 < len(whole)]
-            start = start[whole[start + length - 2]]
-        if length in lengths:
-            trie.add(list(zip(*[ids[start + i].tolist() for i in range(length)], strict=True)))
-
-
-def _merged(runs: DataFrame, least: int) -> DataFrame:
-    """Phrases that occur ``least`` times or more, merged from stored runs by ranges of phrases."""
-    together = runs.repartitionByRange("lang", "phrase").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
-    return stored(together.filter(F.col("n") >= least), "frequent-phrases")
-
-
-def _mark_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        by_length = defaultdict(list)
-        for lang, phrase in zip(batch.column("lang").to_pylist(), batch.column("phrase").to_pylist(), strict=True):
-            hashes = [xxhash.xxh64_intdigest(x, _seed(lang)) for x in phrase.encode().split(b" ")]
-            by_length[len(hashes)].append(hashes)
-        for rows in by_length.values():
-            at = phrase_marks(list(np.array(rows, np.uint64).T))
-            yield pa.RecordBatch.from_arrays([pa.array(at.view(np.int64))], ["at"])
-
-
-def _marks(frequent: DataFrame) -> Marks:
-    """The marks of all phrases; the driver sees at most ``MARK_BITS`` bits, as 64-bit cells."""
-    cells = (frequent.select("lang", "phrase").mapInArrow(_mark_places, "at long")
-             .groupBy(F.expr("at div 64").alias("cell")).agg(F.expr("bit_or(shiftleft(1L, cast(at % 64 as int)))").alias("bits"))
-             .toArrow())
+    found = possible_phrases(words.codes[0][ids], whole, min(longest, len(ids)), words.marks, HASHED_WORDS)
+    for length, (start, _) in enumerate(found, 2):
+        trie.add(list(zip(*[ids[start + i].tolist() for i in range(length)], strict=True)))
+
+
+def _cells(hashed: DataFrame, least: int) -> np.ndarray:
+    """Marks of the hashes that occur ``least`` times or more; the driver sees ``MARK_BITS`` bits at most, as 64-bit cells."""
+    often = hashed.groupBy("code").agg(F.sum("n").alias("n")).filter(F.col("n") >= least)
+    cells = (often.select(F.col("code").bitwiseAND(MARK_BITS - 1).alias("at")).groupBy(F.expr("at div 64").alias("cell"))
+             .agg(F.expr("bit_or(shiftleft(1L, cast(at % 64 as int)))").alias("bits")).toArrow())
     table = np.zeros(MARK_BITS // 64, np.uint64)
     table[cells["cell"].to_numpy()] = cells["bits"].to_numpy().view(np.uint64)
-    return Marks(table)
+    return table
 
 
 def frequent_phrases(docs: DataFrame, longest: int = 5, least: int = 100, text_column: str = "text",
@@ -270,20 +284,17 @@ def frequent_phrases(docs: DataFrame, longest: int = 5, least: int = 100, text_c
     line; words stand between spaces and tabs.  Null texts are empty, a null
     language is called "und".
     """
-    spark = docs.sparkSession
+    share = docs.sparkSession.sparkContext.broadcast
     texts = docs.select(F.coalesce(quoted(lang_column), F.lit("und")).alias("lang"), quoted(text_column).alias("text")).filter(
         "text is not null")
-
-    def runs(lengths: range, known: DataFrame | None = None) -> DataFrame:
-        marks = spark.sparkContext.broadcast(_marks(known)) if known is not None else None
-        return stored(texts.mapInArrow(_counter(lengths, marks), _RUNS), "phrase-runs")
-
-    words = runs(range(1, 2))
-    found = _merged(words, least)
-    for lengths in (range(2, 3), range(3, longest + 1)):
-        if lengths and lengths[0] <= longest:
-            found = found.unionByName(_merged(runs(lengths, found), least))
-    return found, words.groupBy("lang").agg(F.sum("n").alias("total"))
+    words = stored(texts.mapInArrow(_hashed(1, None), _HASHED), "word-hashes")
+    cells = _cells(words, least)
+    for length in range(2, min(longest, HASHED_WORDS) + 1):
+        cells |= _cells(texts.mapInArrow(_hashed(length, share(Marks(cells))), _HASHED), least)
+    runs = stored(texts.mapInArrow(_counter(longest, share(Marks(cells))), _RUNS), "phrase-runs")
+    merged = runs.repartitionByRange("lang", "phrase").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
+    return (stored(merged.filter(F.col("n") >= least), "frequent-phrases"),
+            words.groupBy("lang").agg(F.sum("n").alias("total")))
 
 
 def score_phrases(frequent: DataFrame, totals: DataFrame, covered_percent: int = 100, first: int = 2000) -> DataFrame:
