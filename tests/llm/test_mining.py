@@ -28,11 +28,11 @@ def test_packed_scores_of_wide_and_zero_components():
         hard_negatives.packed_scores(wide * 64, wide * 64)
 
 
-def plain_negatives(rows):
+def plain_negatives(rows, every=10):
     rows = {i: (tuple(math.floor(256 * x) for x in v), label) for i, v, label, _ in reversed(rows)
             if None not in (i, v, label) and all(x is not None and math.isfinite(x) for x in v)}
     out = []
-    for anchor in (x for x in rows if x % 10 == 0):
+    for anchor in (x for x in rows if x % every == 0):
         mine, label = rows[anchor]
         scores = {i: sum(map(lambda a, b: a * b, mine, v)) for i, (v, _) in rows.items()}
         order = sorted(scores, key=lambda i: (-scores[i], i))
