@@ -15,6 +15,9 @@ value.  A fall always clears the deadline, so a key's series is cut into
 *segments* that end at each fall; segments are independent, spread over
 tasks by ``(key, segment)`` and replayed in order by a streaming state machine
 in :func:`pyspark.sql.DataFrame.mapInPandas`, never holding a group whole.
+Rows equal to the one before change nothing and are left out, so the values of a
+segment rise strictly: it has no more rows than there are different values, a few
+thousand for temperatures of one decimal place, however long the series is.
 """
 
 from __future__ import annotations
