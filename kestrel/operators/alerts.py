@@ -12,12 +12,16 @@ The clock rises with arrival order, so a deadline set by key ``k`` can only
 be reached before ``k``'s next row if that next row's clock reaches it too.
 Each key can therefore be replayed on its own rows plus the final clock
 value.  A fall always clears the deadline, so a key's series is cut into
-*segments* that end at each fall; segments are independent, spread over
-tasks by ``(key, segment)`` and replayed in order by a streaming state machine
-in :func:`pyspark.sql.DataFrame.mapInPandas`, never holding a group whole.
-Rows equal to the one before change nothing and are left out, so the values of a
-segment rise strictly: it has no more rows than there are different values, a few
-thousand for temperatures of one decimal place, however long the series is.
+*stretches* that end at each fall, and these are cut again at the bounds of
+arrival blocks, so that no stretch is one task however long it rises:
+
+1. For each piece at a block's edge, a table tells which deadline the piece
+   hands on for every deadline that it may be handed.
+2. The tables of a stretch are looked up one after another, which gives the
+   deadline at the start of each piece.
+3. All pieces are replayed at once, each from its own deadline.
+
+Rows equal to the one before change nothing and are left out.
 """
 
 from __future__ import annotations
@@ -26,58 +30,88 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kestrel.operators.running import keyed_previous
 from kestrel.operators.scan import BLOCK, DEFAULT_BLOCK_ROWS, Blocking, Scan, keyed_running, plan_blocks
 
-_RISE_OUT = "id STRING, fired_at_us BIGINT"
-
-
-def _replay_segments(batches: Iterator[pd.DataFrame], interval_us: int) -> Iterator[pd.DataFrame]:
-    """Replay sorted segments; rows of one segment may span several batches."""
-    cur = None          # (key, segment) being replayed
-    deadline = None     # pending deadline in microseconds
-    last_fall = False   # whether the latest row was a fall
-    end_clock = None
-    out_ids, out_at = [], []
-
-    def close(key):
-        # A segment that does not end with a fall is its key's last one.
-        if key is not None and deadline is not None and not last_fall and deadline <= end_clock:
-            out_ids.append(key[0])
-            out_at.append(deadline)
-
-    for pdf in batches:
-        ids = pdf["id"].to_numpy(dtype=object)
-        segs = pdf["seg"].to_numpy(dtype=np.int64)
-        clock = pdf["clock_us"].to_numpy(dtype=np.int64)
-        rise = pdf["rise"].to_numpy(dtype=bool)
-        fall = pdf["fall"].to_numpy(dtype=bool)
-        ends = pdf["end_us"].to_numpy(dtype=np.int64)
-        for i in range(len(pdf)):
-            key = (ids[i], segs[i])
-            if key != cur:
-                close(cur)
-                cur, deadline, last_fall = key, None, False
-            end_clock = int(ends[i])
-            t = int(clock[i])
-            if deadline is not None and t >= deadline:
-                out_ids.append(ids[i])
-                out_at.append(deadline)
-                deadline = None
-            if rise[i] and deadline is None:
-                deadline = t + interval_us
-            if fall[i]:
+# What a replayed row stands for; real rows are rises or falls.
+_CARRIED, _RISE, _FALL, _LEFT = 0, 1, 2, 3
+
+
+def deadlines_handed_on(clocks: np.ndarray, interval: int) -> np.ndarray:
+    """For each rise of a piece that can be the first to reach a deadline set before the piece: the last deadline set from there on.
+
+    ``clocks`` are the sorted clock values of the rises.  A deadline set before
+    the piece lies at most one interval after its start, which bounds the result.
+    """
+    if not len(clocks):
+        return clocks
+    fires = np.searchsorted(clocks, clocks + interval)
+    last = np.where(fires < len(clocks), fires, np.arange(len(clocks)))
+    while not np.array_equal(further := last[last], last):
+        last = further
+    return clocks[last[:fires[0] + 1]] + interval
+
+
+def _tables(interval: int):
+    @F.pandas_udf("array<bigint>")
+    def run(clocks: pd.Series) -> pd.Series:
+        return clocks.map(lambda x: deadlines_handed_on(np.asarray(x, np.int64), interval))
+
+    return run
+
+
+def _carry(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Pieces sorted by key, stretch and block: the deadline at the start of each, and the one that a stretch without a fall leaves."""
+    stretch, block, deadline = None, None, None
+    for batch in batches:
+        out = []
+        for key, number, this, clocks, left, fell in zip(*(batch[x] for x in ("id", "seg", BLOCK, "clocks", "left", "fell"))):
+            if (key, number) != stretch:
+                if deadline is not None:
+                    out.append((*stretch, block, deadline, _LEFT))
+                stretch, deadline = (key, number), None
+            elif deadline is not None:
+                out.append((key, number, this, deadline, _CARRIED))
+            block = this
+            at = 0 if deadline is None else np.searchsorted(clocks[:len(left)], deadline)
+            if fell:
                 deadline = None
-            last_fall = bool(fall[i])
-        if len(out_ids) >= 10000:
-            yield pd.DataFrame({"id": out_ids, "fired_at_us": out_at})
-            out_ids, out_at = [], []
-    close(cur)
-    if out_ids:
-        yield pd.DataFrame({"id": out_ids, "fired_at_us": out_at})
+            elif at < len(left):
+                deadline = int(left[at])
+        yield pd.DataFrame(out, columns=["id", "seg", BLOCK, "clock_us", "step"])
+    if deadline is not None:
+        yield pd.DataFrame([(*stretch, block, deadline, _LEFT)], columns=["id", "seg", BLOCK, "clock_us", "step"])
+
+
+def _replay(interval: int):
+    """Fires the deadlines of sorted pieces; rows of one piece may span several batches."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        piece, deadline = None, None
+        for batch in batches:
+            fired = []
+            for *this, clock, step in zip(*(batch[x].tolist() for x in ("id", "seg", BLOCK, "clock_us", "step"))):
+                if step == _LEFT:
+                    fired.append((this[0], clock))
+                    continue
+                if this != piece:
+                    piece, deadline = this, None
+                if step == _CARRIED:
+                    deadline = clock
+                    continue
+                if deadline is not None and clock >= deadline:
+                    fired.append((this[0], deadline))
+                    deadline = None
+                if step == _FALL:
+                    deadline = None
+                elif deadline is None:
+                    deadline = clock + interval
+            yield pd.DataFrame(fired, columns=["id", "fired_at_us"])
+
+    return run
 
 
 def last_clock(df: DataFrame, clock: str) -> Column:
@@ -97,7 +131,7 @@ def rise_alerts(df: DataFrame, key: str, order: str, value: str, clock: str, int
     final clock value of the input (epoch microseconds) as a scalar subquery
     over a cheaper frame; otherwise it is the maximum of ``clock`` over ``df``.
     Rows equal to the one before neither set nor clear a deadline, so they are
-    dropped before segments are formed.  On a streaming frame the rule runs as
+    dropped before stretches are formed.  On a streaming frame the rule runs as
     a keyed state machine with event-time timers on the clock.
     """
     if df.isStreaming:
@@ -106,27 +140,36 @@ def rise_alerts(df: DataFrame, key: str, order: str, value: str, clock: str, int
         return rise_alert_stream(df, key, order, value, clock, interval_s)
     base = df.select(key, order, value, clock, *([prev] if prev else []))
     blocking = blocking or plan_blocks(base, order, block_rows)
-    if not blocking.single:
-        base = base.withColumn(BLOCK, blocking.column(order))
+    base = base.withColumn(BLOCK, blocking.column(order))
     if prev:
         with_prev = base.withColumn("_prev", F.coalesce(F.col(prev), F.lit(0.0)))
     else:
         with_prev = keyed_previous(base, key, order, value, block_rows, default=0.0, name="_prev",
                                    blocking=blocking)
-    flagged = with_prev.select(key, order, clock,
+    flagged = with_prev.select(key, order, clock, BLOCK,
                           (F.col(value) > F.col("_prev")).alias("rise"),
                           (F.col(value) < F.col("_prev")).alias("fall"))
-    segs = keyed_running(flagged, [key], [order],
-                         [Scan("_falls", "sum", F.col("fall").cast("long"))], block_rows, blocking=blocking)
-    end_us = last_clock(df, clock) if end_clock is None else end_clock
-    staged = segs.where("rise OR fall").select(F.col(key).alias("id"),
-                         (F.col("_falls") - F.col("fall").cast("long")).alias("seg"),
-                         F.col(order), F.unix_micros(F.col(clock)).alias("clock_us"),
-                         "rise", "fall", end_us.alias("end_us"))
-    ordered = (staged.repartition("id", "seg").sortWithinPartitions("id", "seg", order)
-               .select("id", "seg", "clock_us", "rise", "fall", "end_us"))
+    falls = keyed_running(flagged, [key], [order],
+                          [Scan("_falls", "sum", F.col("fall").cast("long"))], block_rows, blocking=blocking)
+    rows = falls.where("rise OR fall").select(
+        F.col(key).alias("id"), (F.col("_falls") - F.col("fall").cast("long")).alias("seg"), BLOCK, F.col(order).alias("place"),
+        F.unix_micros(F.col(clock)).alias("clock_us"), F.when(F.col("fall"), _FALL).otherwise(_RISE).alias("step"))
     interval_us = int(interval_s) * 1_000_000
-    fired = ordered.mapInPandas(lambda it: _replay_segments(it, interval_us), _RISE_OUT)
+
+    # Only a block's first and last stretch of a key can go on in other blocks.
+    block = Window.partitionBy("id", BLOCK)
+    edges = rows.withColumn("low", F.min("seg").over(block)).withColumn("high", F.max("seg").over(block)).where("seg IN (low, high)")
+    pieces = edges.groupBy("id", "seg", BLOCK).agg(
+        F.sort_array(F.collect_list(F.when(F.col("step") == _RISE, F.col("clock_us")))).alias("clocks"),
+        (F.max("step") == _FALL).alias("fell"))
+    tables = pieces.withColumn("left", _tables(interval_us)("clocks")).repartition("id", "seg").sortWithinPartitions("id", "seg", BLOCK)
+    end_us = last_clock(df, clock) if end_clock is None else end_clock
+    carried = tables.mapInPandas(_carry, f"id STRING, seg BIGINT, {BLOCK} BIGINT, clock_us BIGINT, step INT").where(
+        (F.col("step") == _CARRIED) | (F.col("clock_us") <= end_us))
+    ordered = (rows.unionByName(carried, allowMissingColumns=True).repartition("id", "seg", BLOCK)
+               .sortWithinPartitions("id", "seg", BLOCK, F.asc_nulls_first("place")))
+    fired = ordered.select("id", "seg", BLOCK, "clock_us", "step").mapInPandas(
+        _replay(interval_us), "id STRING, fired_at_us BIGINT")
     return fired.select(F.col("id").alias(key), F.timestamp_micros("fired_at_us").alias("fired_at"),
                         F.lit(int(interval_s)).alias("interval_s"))
 

@@ -1,9 +1,11 @@
 """Rise alerts and the merged alert feed against a plain sequential replay of the rule."""
 
 import datetime
+import random
 
 import pytest
 
+from kestrel.operators import alerts
 from kestrel.plans import lines
 from oracle import _norm, data_dir, duck
 
@@ -62,3 +64,20 @@ def test_the_final_clock_comes_from_all_valid_lines(spark, tmp_path):
         .write.parquet(str(tmp_path / "sensor_lines.parquet"))
     fired = lines.rise_alert(spark, str(tmp_path)).collect()
     assert [(r.id, _norm(r.fired_at)) for r in fired] == [("a", int(base.timestamp() + 10) * 1_000_000)]
+
+
+@pytest.mark.parametrize("block_rows", [7, 60, 100_000])
+def test_series_that_rise_through_many_blocks(spark, block_rows):
+    """Made-up series: one never falls, others seldom do; rises come in bursts and after long breaks, some at one moment."""
+    random.seed(block_rows)
+    last, clock, rows = dict.fromkeys("abcd", 0.0), 1_700_000_000_000_000, []
+    for _ in range(900):
+        key = random.choice("aaaabcd")
+        last[key] += -50.0 if key != "a" and random.random() < 0.05 else random.choice([0.0, 0.5, 1.0])
+        clock += random.choice([0, 300_000, 1_000_000, 2_500_000] + [30_000_000] * (random.random() < 0.1))
+        rows.append((key, last[key], clock))
+    df = spark.createDataFrame([(i, *x) for i, x in enumerate(rows)], "seq BIGINT, id STRING, value DOUBLE, us BIGINT")
+    df = df.selectExpr("seq", "id", "value", "timestamp_micros(us) AS clock")
+    found = alerts.rise_alerts(df, "id", "seq", "value", "clock", 10, block_rows)
+    assert sorted((r.id, _norm(r.fired_at)) for r in found.collect()) == replay_rise_alerts(rows)
+    assert alerts.rise_alerts(df.limit(0), "id", "seq", "value", "clock", 10, block_rows).count() == 0
