@@ -15,9 +15,9 @@ and one bucket is sorted at a time:
    positions in a difference cover modulo 7 are ranked first; any two suffixes
    reach such a position together within 6 steps, so their long ties are
    resolved by comparing at most 16 bytes and two precomputed ranks.
-3. *Busy buckets*, with more than ``bucket_contexts`` different contexts, are
-   split further: their windows are counted by a 128-bit digest, which needs no
-   bucket in one task.
+3. *Busy buckets*, with more than ``bucket_contexts`` different contexts or
+   ``BUCKET_BYTES`` of text, are split further: their windows are counted by a
+   128-bit digest, which needs no bucket in one task.
 """
 
 from __future__ import annotations
@@ -26,6 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -37,6 +38,9 @@ COVER = (0, 1, 3)  # every difference modulo 7 is a difference of two of these
 GRAM = 64  # bytes of the strings whose smallest hash names a bucket
 BLOCK = 1 << 22  # bytes of a document scanned at a time
 BATCH = 1 << 20  # bytes of contexts sorted at a time, whole buckets at least
+BUCKET_BYTES = 1 << 22  # text of a bucket that is sorted in one task
+WINDOWS = 1 << 17  # windows of a busy bucket returned at a time
+NEIGHBOURS = 1 << 12  # window starts of a document that are joined to spans together
 
 _CONTEXTS = "key binary, start long, suffixes int, bucket long, digest long, overlaps boolean"
 _TEXTS = "key binary, start long, bucket long, busy boolean, whole boolean, body binary"
@@ -67,7 +71,10 @@ def contexts_of(data: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
     start = np.concatenate([[0], np.flatnonzero(bucket[1:] != bucket[:-1]) + 1])
     stop = np.append(start[1:], len(bucket))
     again = np.concatenate([[0], np.cumsum(grams[width:] == bucket[:-1])])
-    return (start, stop - start, bucket[start], hashes.of(start, stop - 1 + length), again[stop - 1] > again[start])
+    # Contexts may be long, and sums of powers are alike for some long texts that differ; a hash of the bytes is not.
+    text, digest = memoryview(data), xxhash.xxh3_64_intdigest
+    digests = [digest(text[a:b]) for a, b in zip(start.tolist(), (stop - 1 + length).tolist(), strict=True)]
+    return (start, stop - start, bucket[start], np.array(digests, np.uint64), again[stop - 1] > again[start])
 
 
 def repeated_starts(data: np.ndarray, valid: np.ndarray, length: int) -> np.ndarray:
@@ -235,12 +242,30 @@ def _digests(length: int):
         for batch in batches:
             for row in batch.to_pylist():
                 hashes = SpanHashes(np.frombuffer(row["body"], np.uint8))
-                at = np.arange(len(row["body"]) - length + 1)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([row["key"]] * len(at), pa.binary()), pa.array(at + row["start"]),
-                     pa.array(hashes.of(at, at + half).view(np.int64)),
-                     pa.array(hashes.of(at + half, at + length).view(np.int64)), pa.array([row["whole"]] * len(at))],
-                    ["key", "start", "high", "low", "whole"])
+                count = len(row["body"]) - length + 1
+                for first in range(0, count, WINDOWS):
+                    at = np.arange(first, min(first + WINDOWS, count))
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([row["key"]] * len(at), pa.binary()), pa.array(at + row["start"]),
+                         pa.array(hashes.of(at, at + half).view(np.int64)),
+                         pa.array(hashes.of(at + half, at + length).view(np.int64)), pa.array([row["whole"]] * len(at))],
+                        ["key", "start", "high", "low", "whole"])
+
+    return run
+
+
+def _joined(length: int):
+    """Spans that sorted windows of ``length`` bytes cover; neighbouring windows make one span."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = batch.column("starts")
+            sizes = lists.value_lengths().to_numpy()
+            owner, start = np.repeat(np.arange(len(sizes)), sizes), lists.flatten().to_numpy()
+            first = np.append(True, (np.diff(start) != 1) | (np.diff(owner) != 0))[:len(start)]
+            last = np.append(first[1:], True)[:len(start)]
+            yield pa.RecordBatch.from_arrays([batch.column("key").take(pa.array(owner[first])), pa.array(start[first]),
+                                              pa.array(start[last] + length)], ["key", "start", "stop"])
 
     return run
 
@@ -260,14 +285,15 @@ def repeated_spans(docs: DataFrame, length: int = 400, id_column: str = "doc_id"
     different = contexts.groupBy("bucket", "digest").agg(
         F.count("*").alias("copies"), F.min(F.struct("key", "start", "suffixes")).alias("one"),
         F.max("overlaps").alias("overlaps"))
-    buckets = (different.groupBy("bucket").agg(F.count("*").alias("kinds"), F.max("overlaps").alias("open"))
+    buckets = (different.groupBy("bucket").agg(F.count("*").alias("kinds"), F.max("overlaps").alias("open"),
+                                               F.sum(F.col("one.suffixes") + (length - 1)).alias("size"))
                .filter((F.col("kinds") > 1) | F.col("open")))
     copied = different.filter("copies > 1").select("bucket", "digest")
     whole = (contexts.join(copied, ["bucket", "digest"], "left_semi")
              .select("key", "start", (F.col("start") + F.col("suffixes") + (length - 1)).alias("stop")))
 
     wanted = (different.join(buckets.drop("open"), "bucket")
-              .select("one.*", "bucket", (F.col("kinds") > bucket_contexts).alias("busy"),
+              .select("one.*", "bucket", ((F.col("kinds") > bucket_contexts) | (F.col("size") > BUCKET_BYTES)).alias("busy"),
                       (F.col("copies") > 1).alias("whole"))
               .groupBy("key").agg(F.collect_list(F.struct("start", "suffixes", "bucket", "busy", "whole")).alias("wanted")))
     texts = stored(keyed.join(wanted, "key").mapInArrow(_cut(length), _TEXTS), "suffix-texts")
@@ -277,8 +303,8 @@ def repeated_spans(docs: DataFrame, length: int = 400, id_column: str = "doc_id"
     windows = texts.filter("busy").mapInArrow(_digests(length), _WINDOWS)
     many = windows.groupBy("high", "low").agg(F.count("*").alias("n")).filter("n > 1").select("high", "low")
     busy = (windows.filter("not whole").join(many, ["high", "low"], "left_semi")
-            .select("key", "start", (F.col("start") + length).alias("stop")))
-    return spans.unionByName(busy)
+            .groupBy("key", F.expr(f"start div {NEIGHBOURS}")).agg(F.sort_array(F.collect_list("start")).alias("starts")))
+    return spans.unionByName(busy.select("key", "starts").mapInArrow(_joined(length), _SPANS))
 
 
 _KEPT = Record(n_bytes=T.LongType(), n_removed=T.LongType(), n_spans=T.LongType(), kept=T.BinaryType())

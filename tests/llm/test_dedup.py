@@ -141,6 +141,16 @@ def test_difference_cover_ranks(length):
     assert repeats.repeated_starts(data, valid, length).tolist() == want
 
 
+def test_runs_of_one_sign_and_texts_with_equal_sums(spark):
+    """Made-up texts: runs that fill more than one bucket may hold, and a pair of long texts whose sums of powers are equal."""
+    swapped = "".join("ab"[i.bit_count() % 2] for i in range(4096))
+    texts = ["-" * (2_300_000 + i) for i in range(2)] + [swapped, swapped.translate(str.maketrans("ab", "ba"))]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id LONG, text STRING")
+    found = {x.doc_id: x.n_removed for x in repeats.remove_repeats(df, 400).select("doc_id", "repeats.n_removed").collect()}
+    want = plain_removal(texts[2:], 400)
+    assert found == {0: 2_300_000, 1: 2_300_001, 2: 4096 - len(want[0]), 3: 4096 - len(want[1])}
+
+
 def test_empty_tables(docs):
     none = docs.limit(0)
     assert exact_dedup.mark_duplicates(none).count() == 0
