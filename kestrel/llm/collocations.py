@@ -36,6 +36,7 @@ ROOM = 600_000  # phrases in a task's trie, at about 200 bytes each
 BURST = 4096  # phrases in a container that still has one first word
 REMEMBERED_WORDS = 500_000
 HELD_CODES = 4_000_000  # hashes counted together in a task
+TASK_WORDS = 1 << 25  # words that one trie counts, where there are enough for all cores
 HASHED_WORDS = 3  # longest phrases whose hashes are counted before the trie is filled
 RANK_PARTS = 64
 
@@ -291,7 +292,9 @@ def frequent_phrases(docs: DataFrame, longest: int = 5, least: int = 100, text_c
     cells = _cells(words, least)
     for length in range(2, min(longest, HASHED_WORDS) + 1):
         cells |= _cells(texts.mapInArrow(_hashed(length, share(Marks(cells))), _HASHED), least)
-    runs = stored(texts.mapInArrow(_counter(longest, share(Marks(cells))), _RUNS), "phrase-runs")
+    # Each trie returns most of the frequent phrases once, so fewer tries over more text leave fewer runs to merge.
+    tries = max(docs.sparkSession.sparkContext.defaultParallelism, -(-(words.agg(F.sum("n")).first()[0] or 0) // TASK_WORDS))
+    runs = stored(texts.coalesce(tries).mapInArrow(_counter(longest, share(Marks(cells))), _RUNS), "phrase-runs")
     merged = runs.repartitionByRange("lang", "phrase").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
     return (stored(merged.filter(F.col("n") >= least), "frequent-phrases"),
             words.groupBy("lang").agg(F.sum("n").alias("total")))
