@@ -293,7 +293,8 @@ def frequent_phrases(docs: DataFrame, longest: int = 5, least: int = 100, text_c
     for length in range(2, min(longest, HASHED_WORDS) + 1):
         cells |= _cells(texts.mapInArrow(_hashed(length, share(Marks(cells))), _HASHED), least)
     # Each trie returns most of the frequent phrases once, so fewer tries over more text leave fewer runs to merge.
-    tries = max(docs.sparkSession.sparkContext.defaultParallelism, -(-(words.agg(F.sum("n")).first()[0] or 0) // TASK_WORDS))
+    # Two for each core even out texts of different length.
+    tries = max(2 * docs.sparkSession.sparkContext.defaultParallelism, -(-(words.agg(F.sum("n")).first()[0] or 0) // TASK_WORDS))
     runs = stored(texts.coalesce(tries).mapInArrow(_counter(longest, share(Marks(cells))), _RUNS), "phrase-runs")
     merged = runs.repartitionByRange("lang", "phrase").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
     return (stored(merged.filter(F.col("n") >= least), "frequent-phrases"),
