@@ -99,6 +99,13 @@ class WordTable:
         self.codes = [np.zeros(1, np.uint64)]
         self.seen = 0
 
+    def forget_rare(self) -> int:
+        """Makes room for new words and returns how many are left; these keep their ids."""
+        for lang, known in self.languages.items():
+            self.languages[lang] = {word: i for word, i in known.items() if i != _BREAK} | {b"\n": _BREAK}
+        self.seen = len(self.texts) - 1
+        return self.seen
+
     def ids(self, lang: str, text: bytes) -> np.ndarray:
         """Ids of all words of a folded text, with breaks between its pieces."""
         known = self.languages.setdefault(lang, {b"\n": _BREAK})
@@ -235,7 +242,7 @@ def _counter(longest: int, marks: Broadcast):
         for batch in batches:
             for lang, text in _by_language(batch):
                 count_phrases(words.ids(lang, text), longest, words, trie)
-            full = words.seen > REMEMBERED_WORDS
+            full = words.seen > REMEMBERED_WORDS and words.forget_rare() > REMEMBERED_WORDS // 2
             yield from _joined(sorted_runs(full))
             if full:
                 words.clear()

@@ -109,6 +109,17 @@ def test_phrase_trie_bursts_and_spills_without_losing_counts():
     assert counts == Counter(phrases)
 
 
+def test_word_table_forgets_rare_words_only():
+    cells = np.zeros(collocations.MARK_BITS // 64, np.uint64)
+    at = collocations.word_codes(np.frombuffer(b"often", np.uint8), "en")[0] & np.uint64(collocations.MARK_BITS - 1)
+    cells[at >> np.uint64(6)] = np.uint64(1) << (at & np.uint64(63))
+    table = collocations.WordTable(collocations.Marks(cells))
+    text = b"rare often\nseldom often"
+    before = table.ids("en", text).tolist()
+    assert before == [0, 1, 0, 0, 1] and table.seen == 3
+    assert table.forget_rare() == 1 and table.ids("en", text).tolist() == before
+
+
 def test_scores_beyond_64_bits_are_exact(spark):
     big = 9 * 10**14
     frequent = spark.createDataFrame([("en", "a", big), ("en", "b", big + 1), ("en", "a b", big - 1)], "lang STRING, phrase STRING, n LONG")
