@@ -102,6 +102,37 @@ def test_pages(spark):
     assert found == {0: "T&t\none two three\nfour", 1: "first own text", 2: "second own text", 3: "", 4: "", 5: "plain <b>", 6: "kept"}
 
 
+def plain_host_repeats(pages: list[tuple], run_words: int) -> dict[int, list[int]]:
+    """Start positions of runs that over half of a host's different pages hold, by comparing all pages."""
+    def runs(text):
+        words = text.split()
+        return [tuple(words[at:at + run_words]) for at in range(max(len(words) - run_words, 0) + 1)] if words else []
+
+    found = {}
+    for row, host, text in pages:
+        different = {y for _, x, y in pages if x == host and y}
+        held = {x: sum(x in runs(y) for y in different) for x in runs(text)}
+        found[row] = [at for at, x in enumerate(runs(text)) if held[x] > 1 and held[x] * 2 > len(different)]
+    return {row: starts for row, starts in found.items() if starts}
+
+
+@pytest.mark.parametrize("block_bytes", [1 << 22, 300, 1])
+def test_host_repeats_equal_a_plain_search(spark, block_bytes):
+    random.seed(5)
+    menu, legal = "a b c d e f", "b b b b b é b b"
+    pages = []
+    for row in range(120):
+        own = " ".join(random.choices("abcdé", k=random.choice([0, 1, 3, 12, 40])))
+        parts = [x for x, odds in ((menu, 0.8), (own, 1), (legal, 0.55), ("a b", 0.3)) if x and random.random() < odds]
+        pages.append((row, random.choice(["big", "big", "big", "small", ""]), " ".join(parts)))
+    pages += [(200 + i, "big", menu) for i in range(40)] + [(300, "one", menu), (301, "pair", "a b"), (302, "pair", "a b"),
+              (303, "short", "a b"), (304, "short", "a b c d"), (305, "none", "")]
+    df = spark.createDataFrame([(row, host, [x] if x else []) for row, host, x in pages], "row LONG, host STRING, blocks ARRAY<STRING>")
+    found = main_text.host_repeats(df, 4, block_bytes=block_bytes).collect()
+    assert len({x.row for x in found}) == len(found)
+    assert {x.row: sorted(x.starts) for x in found if x.starts} == plain_host_repeats(pages, 4)
+
+
 def test_pages_keep_what_few_pages_of_a_host_share(spark):
     menu = "home news sport weather travel food music film books games"
     quote = "one two three four five six seven eight nine ten eleven"
