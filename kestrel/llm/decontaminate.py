@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kestrel.llm.spans import Record, SpanHashes, quoted, stored, text_bytes
+from kestrel.llm.spans import Record, SpanHashes, named_back, quoted, renamed, stored, text_bytes
 
 _LETTERS = bytes(b | 0x20 if 0x41 <= b <= 0x5A else b for b in range(256))
 FOLDED = bytes(b if 0x30 <= b <= 0x39 or 0x61 <= b <= 0x7A or b >= 0x80 else 0x20 for b in _LETTERS)
@@ -130,11 +130,11 @@ def mark_contamination(docs: DataFrame, benchmark: DataFrame, window_words: int
                              quoted(item_text).alias("text")).filter("text is not null")
     size = items.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     blocks = 1 + size // block_bytes
-    text = quoted(text_column)
+    rows, text = renamed(docs, text_column)
     if blocks == 1:
-        found = docs.withColumn("_found", _scanner(docs, items, window_words)(text))
-        return found.withColumn("benchmark", _judged(F.col("_found"), one_in)).drop("_found")
-    numbered = docs.withColumn("_row", F.monotonically_increasing_id())
+        found = rows.withColumn("_found", _scanner(docs, items, window_words)(text))
+        return named_back(found.withColumn("benchmark", _judged(F.col("_found"), one_in)), docs, "benchmark")
+    numbered = rows.withColumn("_row", F.monotonically_increasing_id())
     parts = []
     for block in range(blocks):
         mine = items.filter(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == block)
@@ -144,8 +144,9 @@ def mark_contamination(docs: DataFrame, benchmark: DataFrame, window_words: int
              .agg(F.max("n_words").alias("n_words"), F.flatten(F.collect_list("runs")).alias("runs"),
                   F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"))
              .withColumn("runs", _joined("runs")))
-    return (numbered.join(found.select("_row", F.struct("n_words", "runs", "items").alias("_found")), "_row")
-            .withColumn("benchmark", _judged(F.col("_found"), one_in)).drop("_row", "_found"))
+    judged = (numbered.join(found.select("_row", F.struct("n_words", "runs", "items").alias("_found")), "_row")
+              .withColumn("benchmark", _judged(F.col("_found"), one_in)))
+    return named_back(judged, docs, "benchmark")
 
 
 def _scanner(docs: DataFrame, items: DataFrame, window_words: int):
@@ -165,9 +166,10 @@ def _judged(found: Column, one_in: int) -> Column:
                     found["runs"].alias("runs"), ((hit > 0) & (hit * one_in >= found["n_words"])).alias("contaminated"))
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text_column: str = "text", **options) -> DataFrame:
     """The rows of ``docs`` that are not contaminated."""
-    return mark_contamination(docs, benchmark, **options).filter("not benchmark.contaminated").drop("benchmark")
+    rows, text = renamed(docs, text_column)
+    return named_back(mark_contamination(rows, benchmark, text_column=text, **options).filter("not benchmark.contaminated"), docs)
 
 
 @F.arrow_udf(T.StringType())
@@ -187,5 +189,6 @@ def without_runs(texts: pa.Array, runs: pa.Array) -> pa.Array:
 
 def cut_passages(docs: DataFrame, benchmark: DataFrame, text_column: str = "text", **options) -> DataFrame:
     """Every row of ``docs``, with the benchmark passages cut out of its text."""
-    marked = mark_contamination(docs, benchmark, text_column=text_column, **options)
-    return marked.withColumn(text_column, without_runs(quoted(text_column), F.col("benchmark.runs"))).drop("benchmark")
+    rows, text = renamed(docs, text_column)
+    marked = mark_contamination(rows, benchmark, text_column=text, **options)
+    return named_back(marked.withColumn(text, without_runs(text, "benchmark.runs")), docs)

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kestrel.llm.spans import quoted
+from kestrel.llm.spans import named_back, renamed
 
 WHITE_SPACE = b" \t\n\r\x0b\x0c"
 TRIE_BYTES = 1 << 23  # text that a task holds before it passes its terminals on
@@ -150,19 +150,21 @@ def mark_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     of rows that repeat the same id and text, the first.  Rows are told apart
     by their place in the input, so ``docs`` should be read from storage.
     """
-    numbered = docs.withColumn("_row", F.monotonically_increasing_id())
+    table, id_column, text_column = renamed(docs, id_column, text_column)
+    numbered = table.withColumn("_row", F.monotonically_increasing_id())
     rows = numbered.select(F.col(id_column).cast("long").alias("id"), F.col("_row").alias("row"),
                            F.col(text_column).alias("text"))
     owners = (rows.mapInArrow(_fold_rows, _OWNERS)
               .repartition("size", "digest").sortWithinPartitions("size", "digest")
               .mapInArrow(_fold_owners, "text_digest binary, keep_id long, keep_row long, group_size long")
               .select(F.col("text_digest").alias("_digest"), F.struct("*").alias("_owner")))
-    return (numbered.withColumn("_digest", text_digest(text_column)).join(owners, "_digest")
-            .withColumn("copies", F.struct("_owner.text_digest", "_owner.keep_id", "_owner.group_size",
-                                           (F.col("_row") == F.col("_owner.keep_row")).alias("kept")))
-            .drop("_digest", "_row", "_owner"))
+    marked = (numbered.withColumn("_digest", text_digest(text_column)).join(owners, "_digest")
+              .withColumn("copies", F.struct("_owner.text_digest", "_owner.keep_id", "_owner.group_size",
+                                             (F.col("_row") == F.col("_owner.keep_row")).alias("kept"))))
+    return named_back(marked, docs, "copies")
 
 
 def drop_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """The rows of ``docs`` that stay, one of each text."""
-    return mark_duplicates(docs, id_column, text_column).filter("copies.kept").select(*map(quoted, docs.columns))
+    table, own_id, own_text = renamed(docs, id_column, text_column)
+    return named_back(mark_duplicates(table, own_id, own_text).filter("copies.kept"), docs)

@@ -131,7 +131,7 @@ def bands(measured: DataFrame, reach: float = 3.0, least_texts: int = 100) -> Da
 
 def judge_quality(docs: DataFrame, model_path: str, text_column: str = "text", lang_column: str = "lang", least_words: int = 20,
                   repeated_percent: int = 30, reach: float = 3.0, least_texts: int = 100) -> DataFrame:
-    """Every row of ``docs`` with struct ``quality`` in place of its text.
+    """Every row of ``docs`` with struct ``quality`` in place of its text and of any column of that name.
 
     Words stand between ASCII white space.  ``base_failed`` marks texts with fewer
     than ``least_words`` words, or with more than ``repeated_percent`` percent of
@@ -140,7 +140,7 @@ def judge_quality(docs: DataFrame, model_path: str, text_column: str = "text", l
     texts with about as many tokens.  A null language is one of its own.  Null and
     empty texts fail; classes with few texts reject none.
     """
-    others = [x for x in docs.columns if x != text_column]
+    others = [x for x in docs.columns if x not in (text_column, "quality")]
     measured = stored(docs.select(
         F.struct(*map(quoted, others)).alias("row"), F.coalesce(quoted(lang_column), F.lit("und")).alias("lang"),
         measure(docs.sparkSession, model_path)(quoted(text_column)).alias("found")).withColumn(

@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kestrel.llm.spans import Record, SpanHashes, row_key, scramble, stored, text_bytes
+from kestrel.llm.spans import Record, SpanHashes, named_back, renamed, row_key, scramble, stored, text_bytes
 
 COVER_MODULUS = 7
 COVER = (0, 1, 3)  # every difference modulo 7 is a difference of two of these
@@ -336,7 +336,9 @@ def remove_repeats(docs: DataFrame, length: int = 400, id_column: str = "doc_id"
     short text loses nothing; a null text has no bytes.  Rows that repeat both
     id and text are copies of each other like any others.
     """
-    found = repeated_spans(docs, length, id_column, text_column, bucket_contexts)
+    rows, id_column, text_column = renamed(docs, id_column, text_column)
+    found = repeated_spans(rows, length, id_column, text_column, bucket_contexts)
     spans = found.groupBy(F.col("key").alias("_key")).agg(F.collect_list(F.struct("start", "stop")).alias("_spans"))
-    return (docs.withColumn("_key", row_key(id_column, text_column)).join(spans, "_key", "left")
-            .withColumn("repeats", _keep(F.col(text_column), F.col("_spans"))).drop("_key", "_spans"))
+    kept = (rows.withColumn("_key", row_key(id_column, text_column)).join(spans, "_key", "left")
+            .withColumn("repeats", _keep(F.col(text_column), F.col("_spans"))))
+    return named_back(kept, docs, "repeats")

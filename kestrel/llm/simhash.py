@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kestrel.llm.components import components
-from kestrel.llm.spans import stored
+from kestrel.llm.spans import named_back, renamed, stored
 
 SEED = 42
 BITS = 64
@@ -122,5 +122,5 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int
                          text_column: str = "text") -> DataFrame:
     """The rows of ``docs`` that stay, one of each group; ``docs`` should be read from storage."""
     kept = near_duplicates(docs, shingle_words, max_bits, id_column, text_column).filter("kept")
-    numbered = docs.withColumn("_row", F.monotonically_increasing_id())
-    return numbered.join(kept.select(F.col("row").alias("_row")), "_row", "left_semi").drop("_row")
+    numbered = renamed(docs)[0].withColumn("_row", F.monotonically_increasing_id())
+    return named_back(numbered.join(kept.select(F.col("row").alias("_row")), "_row", "left_semi"), docs)

@@ -73,6 +73,17 @@ def quoted(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def renamed(docs: DataFrame, *used: str) -> tuple:
+    """``docs`` under column names that no operator uses inside, and the new names of the columns ``used``."""
+    new = {name: f"own_{i}" for i, name in enumerate(docs.columns)}
+    return docs.toDF(*new.values()), *(new[x] for x in used)
+
+
+def named_back(rows: DataFrame, docs: DataFrame, *added: str) -> DataFrame:
+    """Rows of :func:`renamed` under the names of ``docs``, and columns ``added``, which replace any of the same name."""
+    return rows.select(*(F.col(f"own_{i}").alias(name) for i, name in enumerate(docs.columns) if name not in added), *added)
+
+
 def text_bytes(array: pa.Array):
     """The UTF-8 bytes of each string of an Arrow array as numpy views; null gives no bytes."""
     empty = np.zeros(0, np.uint8)

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kestrel.llm.spans import Record, quoted, stored
+from kestrel.llm.spans import Record, named_back, quoted, renamed, stored
 
 # Pronouns that address the reader, in English, German, French and Spanish.
 SECOND_PERSON = ("you", "your", "yours", "yourself", "du", "dich", "dir", "dein", "deine", "ihr", "euch", "tu", "toi",
@@ -130,9 +130,9 @@ class ToxicityModel:
 
     def score(self, docs: DataFrame, text_column: str = "text") -> DataFrame:
         """Adds ``score``, from 0 to 1, to every row; null counts as an empty text, which is scored too."""
-        rows = docs.withColumn("_dense", dense_features(quoted(text_column), self.lexicon))
-        scored = self.curve.transform(_raw_scores(self.trees, rows))
-        return scored.withColumn("score", F.col("_score")).select(*map(quoted, docs.columns), "score")
+        table, text = renamed(docs, text_column)
+        scored = self.curve.transform(_raw_scores(self.trees, table.withColumn("_dense", dense_features(F.col(text), self.lexicon))))
+        return named_back(scored.withColumnRenamed("_score", "score"), docs, "score")
 
 
 class ConstantModel:
@@ -190,4 +190,5 @@ def fit(labelled: DataFrame, label_column: str = "toxic", text_column: str = "te
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel | ConstantModel, threshold: float = 0.7, text_column: str = "text") -> DataFrame:
     """The rows of ``docs`` that score below ``threshold``."""
-    return model.score(docs, text_column).filter(F.col("score") < threshold).drop("score")
+    table, text = renamed(docs, text_column)
+    return named_back(model.score(table, text).filter(F.col("score") < threshold), docs)
