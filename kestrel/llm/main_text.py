@@ -2,17 +2,24 @@
 
 A page's markup is read into blocks of text.  Blocks inside elements that never
 hold an article's text (menus, footers, forms, adverts and the like) are left
-out.  Where a page marks its article, the remaining blocks there are its text.
-Where it does not, boilerplate is what a host repeats: suffix arrays over the
-words of a host's pages find long runs that more than half of its different
-pages share, and the words that such runs cover are removed.  A large host's
-pages are dealt to many parts, each with its own suffix array.
+out, and so are those outside the article where a page marks one.
+
+What is left may still hold boilerplate without a mark: lines that a host
+repeats.  Suffix arrays over the words of a host's pages find long runs that
+more than half of its different pages share.  Where no article is marked, the
+words that such runs cover are removed.  In a marked article only whole blocks
+that they cover go, such as a notice below every article; shared words inside a
+block belong to it.  Where runs cover most words of a host's articles, these are
+versions of one article, and stay whole.  A large host's pages are dealt to many
+parts, each with its own suffix array.
 """
 
 from __future__ import annotations
 
 import re
+import zlib
 from collections import Counter, defaultdict
+from collections.abc import Iterator
 from functools import lru_cache
 from html.parser import HTMLParser
 
@@ -38,8 +45,9 @@ _MARKS = """ads?|advert[a-z]*|sponsor[a-z]*|promo[a-z]*|banner|breadcrumbs?|comm
 _PLACES = """site|page|main|global|primary|secondary|top|bottom|left|right|header|inner|outer|box|container|wrapper|wrap|area|section
     |block|bar|body|content|text|list|items?|links?|icons?|buttons?|form|posts?|articles?|entry|story|stories|slot|unit|div|[0-9]+"""
 MARKED_OUT = re.compile(rf"(?:(?:{_PLACES})[_-]+)*(?:{_MARKS})(?:[_-]+(?:{_MARKS}|{_PLACES}))*", re.X | re.I)
-HOST_SALTS = 64
+ARTICLES = 10  # different articles of a host that tell its notices from passages that one article takes from another
 _SPACE = re.compile(r"\s+")
+_DEALT = {"host": "string", "parts": "long", "part": "long", "least": "int", "row": "long"}
 _PARSED = Record(marked=T.BooleanType(), blocks=T.ArrayType(T.StringType()))
 
 
@@ -158,18 +166,24 @@ def _parse(pages: pa.Array) -> pa.Array:
 
 def _unique_words(run_words: int):
     @F.arrow_udf(T.ArrayType(T.StringType()))
-    def run(pages: pa.Array, repeats: pa.Array) -> pa.Array:
-        """Blocks without the words that repeated runs cover; each page's words are counted through."""
+    def run(pages: pa.Array, repeats: pa.Array, marked: pa.Array) -> pa.Array:
+        """Blocks without what repeated runs cover: words, or whole blocks of a marked article.
+
+        Each page's words are counted through.
+        """
         out = []
-        for blocks, starts in zip(pages.to_pylist(), repeats.to_pylist(), strict=True):
-            covered = {at + i for at in starts or () for i in range(run_words)}
+        for blocks, starts, article in zip(pages.to_pylist(), repeats.to_pylist(), marked.to_pylist(), strict=True):
+            if not starts:
+                out.append(blocks)
+                continue
+            covered = {at + i for at in starts for i in range(run_words)}
             kept, at = [], 0
             for block in blocks:
                 words = block.split(" ")
                 left = " ".join(x for i, x in enumerate(words, at) if i not in covered)
                 at += len(words)
                 if left:
-                    kept.append(left)
+                    kept.append(block if article else left)
             out.append(kept)
         return pa.array(out, pa.list_(pa.string()))
 
@@ -209,55 +223,85 @@ def _starts(words: list[str], runs: set[str], run_words: int) -> dict[int, str]:
     return {at: run for at, run in found if run in runs}
 
 
-def host_repeats(pages: DataFrame, run_words: int, share: float = 0.5, block_bytes: int = 1 << 22) -> DataFrame:
+def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compressed texts, as those of all pages move between tasks; a task hands on one row of each key."""
+    seen = set()
+    for batch in batches:
+        keys = batch.column("key").to_pylist()
+        new = [i for i, key in enumerate(keys) if key not in seen and not seen.add(key)]
+        rows = batch.take(pa.array(new, pa.int64()))
+        packed = pa.array([zlib.compress(x.encode(), 1) for x in rows.column("text").to_pylist()], pa.binary())
+        yield pa.RecordBatch.from_arrays([*(rows.column(x) for x in _DEALT), packed], [*_DEALT, "packed"])
+
+
+def _texts(pages: pa.Table) -> list[str]:
+    return [zlib.decompress(x).decode() for x in pages["packed"].to_pylist()]
+
+
+def host_repeats(pages: DataFrame, run_words: int, share: float = 0.5, block_bytes: int = 1 << 22, least: str = "2") -> DataFrame:
     """(row, starts): word positions where a run begins that more than ``share`` of the host's different pages hold.
 
-    ``pages`` has row, host and blocks.  Pages with the same words count once,
+    Beside them stand the host, the page's ``words`` and how many of these the
+    runs cover.  ``pages`` has row, host and blocks.  Pages with the same words count once,
     and a run needs two pages at least.  A page with fewer words is one run.
+    Hosts with fewer than ``least`` different pages, an expression over the
+    columns of ``pages``, repeat nothing.
 
     A host's pages are dealt to parts of about ``block_bytes``, each with a
     suffix array of its own.  What more than a share of all pages hold, at least
     that share holds in some part; such runs are then counted in every part.
     """
-    host = ["host", "parts", "total"]
-    streams = pages.select("row", "host", F.array_join("blocks", " ").alias("text")).filter("text <> ''")
-    contents = streams.groupBy("host", F.md5("text").alias("content")).agg(
-        F.min("row").alias("row"), F.sum(F.octet_length("text")).alias("bytes"))
-    # Each host's totals are given out in salted copies, so that the pages of a large host are spread over tasks.
-    totals = (contents.groupBy("host").agg(F.count("*").alias("total"), F.ceil(F.sum("bytes") / block_bytes).alias("parts"))
-              .filter("total > 1").withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(HOST_SALTS - 1)))))
-    dealt = stored(
-        streams.withColumn("salt", F.pmod("row", F.lit(HOST_SALTS)).cast("int")).join(totals, ["host", "salt"])
-        .join(contents.select("row", F.lit(True).alias("first")), "row", "left")
-        .select(*host, F.pmod(F.xxhash64("row"), "parts").alias("part"), "row", F.col("first").isNotNull().alias("first"), "text"),
-        "page-words")
-    different = dealt.filter("first")
+    texts = (pages.select("row", "host", F.array_join("blocks", " ").alias("text"), F.expr(least).cast("int").alias("least"))
+             .filter("text <> ''").withColumn("content", F.unhex(F.md5(F.concat_ws("\n", "host", "text")))))
+    contents = texts.groupBy("host", "content").agg(F.sum(F.octet_length("text")).alias("bytes"), F.max("least").alias("least"))
+    totals = stored(contents.groupBy("host").agg(F.count("*").alias("total"), F.ceil(F.sum("bytes") / block_bytes).alias("parts"),
+                                                 F.max("least").alias("least")), "page-hosts")
+    large = F.broadcast(totals.filter("parts > 1").select("host", "parts"))  # at most one for each block of text
+
+    def dealt(key: str, runs: DataFrame | None = None) -> DataFrame:
+        """One page of each key, in parts; only of hosts that have any of ``runs``, if given."""
+        rows = texts if runs is None else texts.join(runs.select("host").distinct(), "host", "left_semi")
+        rows = rows.join(large, "host", "left").withColumn("parts", F.coalesce("parts", F.lit(1).cast("long")))
+        rows = rows.withColumn("part", F.pmod(F.xxhash64(key), "parts")).select(*_DEALT, F.col(key).alias("key"), "text")
+        return rows.mapInArrow(_packed, ", ".join(f"{x} {kind}" for x, kind in _DEALT.items()) + ", packed binary")
 
     def frequent(pages: pa.Table) -> pa.Table:
-        runs = common_runs([x.split(" ") for x in pages["text"].to_pylist()], run_words, share)
-        return pages.select(host).take(np.zeros(len(runs), np.int64)).append_column("run", pa.array(runs, pa.string()))
+        different = set(_texts(pages))
+        whole = pages["parts"][0].as_py() == 1
+        few = whole and len(different) < max(2, pages["least"][0].as_py())
+        runs = [] if few else common_runs([x.split(" ") for x in different], run_words, share)
+        return pages.select(["host", "parts"]).take(np.zeros(len(runs), np.int64)).append_column("run", pa.array(runs, pa.string()))
 
     def counted(pages: pa.Table, runs: pa.Table) -> pa.Table:
         wanted = set(runs["run"].to_pylist())
-        held = Counter(run for x in pages["text"].to_pylist() for run in set(_starts(x.split(" "), wanted, run_words).values()))
-        return (pages.select(host).take(np.zeros(len(held), np.int64)).append_column("run", pa.array(held.keys(), pa.string()))
-                .append_column("pages", pa.array(held.values(), pa.int64())))
+        held = Counter(run for x in set(_texts(pages)) for run in set(_starts(x.split(" "), wanted, run_words).values()))
+        return (pages.select(["host", "parts"]).take(np.zeros(len(held), np.int64))
+                .append_column("run", pa.array(held.keys(), pa.string())).append_column("pages", pa.array(held.values(), pa.int64())))
 
     def located(pages: pa.Table, runs: pa.Table) -> pa.Table:
         wanted = set(runs["run"].to_pylist())
-        starts = [list(_starts(x.split(" "), wanted, run_words)) for x in pages["text"].to_pylist()]
-        return pa.table({"row": pages["row"], "starts": pa.array(starts, pa.list_(pa.int32()))})
-
-    def with_runs(pages: DataFrame, runs: DataFrame):
+        texts = [x.split(" ") for x in _texts(pages)]
+        starts = [list(_starts(x, wanted, run_words)) for x in texts]
+        covered = [len({at + i for at in found for i in range(run_words) if at + i < len(x)})
+                   for x, found in zip(texts, starts, strict=True)]
+        found = pages.select(["host", "row"]).append_column("starts", pa.array(starts, pa.list_(pa.int32())))
+        found = found.append_column("words", pa.array(map(len, texts), pa.int64())).append_column("covered", pa.array(covered, pa.int64()))
+        return found.filter(pa.array([bool(x) for x in starts], pa.bool_()))
+
+    def with_runs(key: str, runs: DataFrame):
         """Each part's pages beside all runs of their host."""
         parts = runs.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
-        return pages.groupBy("host", "part").cogroup(parts.groupBy("host", "part"))
+        return dealt(key, runs).groupBy("host", "part").cogroup(parts.groupBy("host", "part"))
 
-    run_type = "host string, parts long, total long, run string"
-    candidates = different.groupBy("host", "part").applyInArrow(frequent, run_type).distinct()
-    shared = (with_runs(different, candidates).applyInArrow(counted, run_type + ", pages long").groupBy(*host, "run")
-              .agg(F.sum("pages").alias("pages")).filter((F.col("pages") > 1) & (F.col("pages") > F.col("total") * share)))
-    return with_runs(dealt, shared).applyInArrow(located, "row long, starts array<int>")
+    run_type = "host string, parts long, run string"
+    candidates = stored(dealt("content").groupBy("host", "part").applyInArrow(frequent, run_type).distinct(), "page-runs")
+    shared = stored(
+        with_runs("content", candidates).applyInArrow(counted, run_type + ", pages long").groupBy("host", "parts", "run")
+        .agg(F.sum("pages").alias("pages")).join(totals.select("host", "total", "least"), "host")
+        .filter((F.col("total") >= F.col("least")) & (F.col("pages") > 1) & (F.col("pages") > F.col("total") * share))
+        .select("host", "parts", "run"), "shared-runs")
+    return stored(with_runs("row", shared).applyInArrow(
+        located, "host string, row long, starts array<int>, words long, covered long"), "page-repeats")
 
 
 def extract_main_text(pages: DataFrame, html_column: str = "html", url_column: str = "url", run_words: int = 10) -> DataFrame:
@@ -265,15 +309,19 @@ def extract_main_text(pages: DataFrame, html_column: str = "html", url_column: s
 
     White space inside a block becomes one space; blocks are joined by line
     feeds.  Null and empty pages, and pages without any text of their own, have
-    an empty text.  Pages whose url names no host share one group.
+    an empty text.  Pages whose url names no host share one group.  A host's
+    marked articles are compared with each other, its other pages likewise.
     """
     others = [x for x in pages.columns if x not in (html_column, "main_text")]
     host = F.coalesce(F.lower(F.regexp_extract(quoted(url_column), r"^\w+://([^/?#]+)", 1)), F.lit(""))
     parsed = stored(pages.select(
         F.struct(*map(quoted, others)).alias("page"), F.monotonically_increasing_id().alias("row"), host.alias("host"),
-        _parse(quoted(html_column)).alias("parsed")).select("page", "row", "host", "parsed.*"), "page-blocks")
-    unmarked = parsed.filter("not marked")
-    cleaned = unmarked.join(host_repeats(unmarked, run_words), "row", "left").withColumn(
-        "blocks", _unique_words(run_words)("blocks", "starts"))
-    return (parsed.filter("marked").select("page", "blocks").unionByName(cleaned.select("page", "blocks"))
-            .select("page.*", F.array_join("blocks", "\n").alias("main_text")))
+        _parse(quoted(html_column)).alias("parsed"))
+        .select("page", "row", F.concat(F.when(F.col("parsed.marked"), "articles ").otherwise("pages "), "host").alias("host"),
+                "parsed.*"), "page-blocks", "zstd")
+    repeats = host_repeats(parsed, run_words, least=f"if(marked, {ARTICLES}, 2)")
+    versions = repeats.groupBy("host").agg(F.sum("words").alias("words"), F.sum("covered").alias("covered")).filter(
+        "host like 'articles %' and 2 * covered > words")
+    repeats = repeats.join(versions, "host", "left_anti").select("row", "starts")
+    cleaned = parsed.join(repeats, "row", "left").withColumn("blocks", _unique_words(run_words)("blocks", "starts", "marked"))
+    return cleaned.select("page.*", F.array_join("blocks", "\n").alias("main_text"))

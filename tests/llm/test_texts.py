@@ -143,6 +143,22 @@ def test_pages_keep_what_few_pages_of_a_host_share(spark):
     assert {x.row: x.main_text for x in found} == dict(enumerate([*own, quote, quote]))
 
 
+def test_notices_inside_marked_articles(spark):
+    notice = "<p>Sign up for our <b>letter</b> and read the best stories of the week first</p>"
+    shared = "as the council of the town said in a statement on its own site"
+    page = "<nav>menu</nav><article><p>own {0}</p><p>{1} {0}</p>{2}<p>{3}</p></article>"
+    own = [" ".join(f"w{i}x{at}" for at in range(30)) for i in range(12)]
+    rows = [(i, "https://h.example/x", page.format(i, shared, notice if i % 4 else "", own[i])) for i in range(12)]
+    few = "Sign up for our letter and read the best stories of the week first"  # two of three articles prove nothing
+    rows += [(20 + i, "https://few.example/x", f"<article><p>{few if i else 'own'}</p><p>{i}</p></article>") for i in range(3)]
+    rows += [(30 + i, "https://versions.example/x", f"<article><p>{few}</p><p>{i}</p></article>") for i in range(12)]
+    rows.append((50, "https://h.example/x", f"<article><p>short</p>{notice}</article>"))
+    found = main_text.extract_main_text(spark.createDataFrame(rows, "row INT, url STRING, html STRING")).collect()
+    assert {x.row: x.main_text for x in found} == {
+        50: "short", **{i: f"own {i}\n{shared} {i}\n{own[i]}" for i in range(12)}, 20: "own\n0", 21: f"{few}\n1", 22: f"{few}\n2",
+        **{30 + i: f"{few}\n{i}" for i in range(12)}}
+
+
 def test_names_of_elements_around_an_article():
     article = "<article><p>own text</p></article>"
     for name in ("layout has-sidebar", "no-sidebar", "content-with-sidebar", "sidebar", "widget"):
