Spike job: find the last values of each block before the shuffle

Symptom: sensor_spike_job wrote 469 MB of shuffle data for a readings table of 0.05 GB.
Evidence: every reading was shuffled twice for each of its two scans, the second time only to read the last values of each block, and the backward scan carried time and arrival number twice.
Fix: a row-number limit picks the last values of a block inside each task, before the shuffle, and the backward scan turns time and arrival number in place; keyed_history uses the same scan.
Effect: at 1 GB of input CPU 755 -> 724 s, shuffle 4.36 -> 2.52 GB, spill 0.00 -> 0.00 GB, read 1.29 -> 1.29 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 404 -> 404 MB; at 6 GB of input CPU 3732 -> 3218 s, shuffle 26.61 -> 15.83 GB, spill 0.00 -> 0.00 GB, read 7.76 -> 7.76 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 405 -> 470 MB; with hot keys, at 1 GB of input CPU 771 -> 710 s, shuffle 4.29 -> 2.50 GB, spill 0.00 -> 0.00 GB, read 1.29 -> 1.29 GB, longest task 10 -> 13 s, peak JVM execution memory of a task 405 -> 405 MB.

@@ -76,9 +76,11 @@ def neighbourhood_median(df: DataFrame, key: str, order: str, ts: str, value: st
     Rows of one time are ordered by arrival.  The values before and after come from
     two scans over blocks of event time, one in each direction.
     """
+    # Time and arrival are turned in place, so that the second scan shuffles them once.
+    turn = {x: -F.col(x) for x in (ts, order)}
     before = keyed_running(df, [key], [ts, order], [Scan("_before", "last_n", F.col(value), reach + 1)], block_rows)
-    turned = before.withColumn("_ts", -F.col(ts)).withColumn("_order", -F.col(order))
-    around = keyed_running(turned, [key], ["_ts", "_order"], [Scan("_after", "last_n", F.col(value), reach + 1)], block_rows)
+    after = Scan("_after", "last_n", turn.get(value, F.col(value)), reach + 1)
+    around = keyed_running(before.withColumns(turn), [key], [ts, order], [after], block_rows).withColumns(turn)
     # The row's own value is the last of both lists and counts once.
     values = F.array_sort(F.concat("_before", F.slice("_after", 1, F.size("_after") - 1)))
     middle = lambda shift: F.get("_values", ((F.size("_values") - shift) / 2).cast("int"))

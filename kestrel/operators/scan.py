@@ -21,6 +21,7 @@ row count (:func:`plan_blocks`); every table gets the same plan, whatever its si
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -143,60 +144,48 @@ def keyed_running(df: DataFrame, keys: list[str], order: list[str], scans: list[
     before = w.rowsBetween(Window.unboundedPreceding, -1)
 
     local_cols = {}
-    total_cols = {}  # value of the block total, read at the block's last row
     for s in scans:
         v, c = s.value, f"_l_{s.name}"
         if s.kind in ("sum", "min", "max"):
             local_cols[c] = getattr(F, s.kind)(v).over(upto)
-            total_cols[s.name] = F.col(c)
         elif s.kind in ("max_before", "min_before"):
             agg = F.max if s.kind == "max_before" else F.min
             local_cols[c] = agg(v).over(before)
-            local_cols[c + "_t"] = agg(v).over(upto)
-            total_cols[s.name] = F.col(c + "_t")
         elif s.kind == "count":
             local_cols[c] = F.row_number().over(w).cast("long")
-            total_cols[s.name] = F.col(c)
         elif s.kind == "first":
             local_cols[c] = F.first(v).over(upto)
-            total_cols[s.name] = F.col(c)
         elif s.kind == "prev":
             local_cols[c] = F.lag(v).over(w)
-            local_cols[c + "_v"] = v
-            total_cols[s.name] = F.col(c + "_v")
         elif s.kind == "last_n":
             local_cols[c] = F.collect_list(v).over(w.rowsBetween(-(s.n - 1), 0))
-            total_cols[s.name] = F.col(c)
         else:
             raise ValueError(f"unknown scan kind {s.kind!r}")
     local_cols["_l_pos"] = F.row_number().over(w)
     local = d.select("*", *[col.alias(name) for name, col in local_cols.items()])
 
-    # Block totals.  They are aggregates of the input rows, so Spark combines
-    # them inside each task before its small exchange and the rows are
-    # shuffled only once (for the window above).  The last ``n`` values of a
-    # block are the exception: they are read at the block's last row.
+    # Block totals.  They come from the input rows and are cut down inside each
+    # task before their small exchange, so the rows are shuffled only once (for
+    # the window above).
     okey = F.col(order[0]) if len(order) == 1 else F.struct(*order)
-    if any(s.kind == "last_n" for s in scans):
-        last = F.max_by(F.struct(*[col.alias(name) for name, col in total_cols.items()]), F.struct(*order))
-        totals = local.groupBy(*part).agg(last.alias("_t")).select(*part, "_t.*")
-    else:
-        aggs = []
-        for s in scans:
-            v = s.value
-            if s.kind == "sum":
-                aggs.append(F.sum(v).alias(s.name))
-            elif s.kind in ("min", "min_before"):
-                aggs.append(F.min(v).alias(s.name))
-            elif s.kind in ("max", "max_before"):
-                aggs.append(F.max(v).alias(s.name))
-            elif s.kind == "count":
-                aggs.append(F.count(F.lit(1)).alias(s.name))
-            elif s.kind == "first":
-                aggs.append(F.min_by(v, okey).alias(s.name))
-            elif s.kind == "prev":
-                aggs.append(F.max_by(v, okey).alias(s.name))
-        totals = d.groupBy(*part).agg(*aggs)
+    aggs, lasts = [], []
+    for s in scans:
+        v = s.value
+        if s.kind == "sum":
+            aggs.append(F.sum(v).alias(s.name))
+        elif s.kind in ("min", "min_before"):
+            aggs.append(F.min(v).alias(s.name))
+        elif s.kind in ("max", "max_before"):
+            aggs.append(F.max(v).alias(s.name))
+        elif s.kind == "count":
+            aggs.append(F.count(F.lit(1)).alias(s.name))
+        elif s.kind == "first":
+            aggs.append(F.min_by(v, okey).alias(s.name))
+        elif s.kind == "prev":
+            aggs.append(F.max_by(v, okey).alias(s.name))
+        elif s.kind == "last_n":
+            lasts.append(_last_of_blocks(d, part, order, s))
+    totals = reduce(lambda a, b: a.join(b, part), [*([d.groupBy(*part).agg(*aggs)] if aggs else []), *lasts])
 
     # Exclusive prefix over each key's blocks.
     wb = Window.partitionBy(*keys).orderBy(BLOCK) if keys else Window.orderBy(BLOCK)
@@ -244,6 +233,18 @@ def keyed_running(df: DataFrame, keys: list[str], order: list[str], scans: list[
     return joined.select(*df.columns, *out)
 
 
+def _last_of_blocks(rows: DataFrame, part: list[str], order: list[str], scan: Scan) -> DataFrame:
+    """The last ``n`` values of each key and block, oldest first.
+
+    Spark applies the limit on the row number inside each task too, so a block
+    sends at most ``n`` rows from each task.
+    """
+    from_end = F.row_number().over(Window.partitionBy(*part).orderBy(*map(F.desc, order)))
+    ends = rows.select(*part, scan.value.alias("_value"), from_end.alias("_from_end")).where(F.col("_from_end") <= scan.n)
+    values = F.sort_array(F.collect_list(F.struct("_from_end", "_value")), asc=False)["_value"]
+    return ends.groupBy(*part).agg(F.array_compact(values).alias(scan.name))
+
+
 def _streaming_running(df: DataFrame, keys: list[str], order: list[str], scans: list[Scan]) -> DataFrame:
     """Running values on a stream: one state machine per key keeps the carried values."""
     from pyspark.sql.types import ArrayType, LongType, StructField, StructType

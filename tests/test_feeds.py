@@ -50,6 +50,17 @@ def test_smoothing_does_not_depend_on_the_blocks(spark, block_rows, monkeypatch)
     assert found.keys() == want.keys() and all(math.isclose(found[i], want[i], rel_tol=1e-12) for i in want)
 
 
+def test_medians_of_odd_rows(spark):
+    # Readings without a time or a sensor, and one stored twice.
+    rows = [(1, "a", 10, 1.0), (2, "a", 20, 9.0), (2, "a", 20, 9.0), (3, "a", 30, 4.0), (4, "a", None, 6.0), (5, None, 10, 2.0), (6, None, 30, 4.0)]
+    df = spark.createDataFrame(rows, "seq LONG, id STRING, ts LONG, temperature DOUBLE")
+    found = feeds.neighbourhood_median(df, "id", "seq", "ts", "temperature", 1)
+    assert found.columns == ["seq", "id", "ts", "temperature", "typical"]
+    assert _rows(found) == _rows(spark.createDataFrame([(*x, y) for x, y in zip(rows, (6.0, 4.0, 9.0, 6.0, 6.0, 3.0, 3.0))], found.schema))
+    times = feeds.neighbourhood_median(df.where("seq < 4"), "id", "seq", "ts", "ts", 1).select("seq", "typical")
+    assert _rows(times) == [(1, 15.0), (2, 20.0), (2, 20.0), (3, 25.0)]
+
+
 def test_lines_from_cut_segments(spark):
     # Made-up segments: CR LF cut in two, an empty segment, a line without its newline, a CR inside a line.
     rows = [(1, 7, "ab"), (2, 8, "x\ny"), (3, 7, "c\r"), (4, 7, "\n\nd\re "), (5, 7, ""), (6, 8, "\n"), (7, 7, "f"), (8, 9, "")]

@@ -33,6 +33,14 @@ def test_blocked_scans_partition_by_key_and_block(spark):
     assert "EvalPython" not in plan
 
 
+def test_last_values_of_blocks_are_found_before_the_shuffle(spark):
+    df = valid(spark, data_dir("sf0.01"), ["seq", "id", "temperature"])
+    plan = _plan(running.keyed_history(df, "id", "seq", "temperature", 5, block_rows=4000)).splitlines()
+    below = [under for line, under in zip(plan, plan[1:]) if "Exchange hashpartitioning(id#" in line and "_arrival_block" in line]
+    # One exchange carries all rows, the other at most five rows of a block from each task.
+    assert len(below) == 2 and len([x for x in below if "WindowGroupLimit" in x and "row_number(), 5, Partial" in x]) == 1
+
+
 def test_global_watermark_never_windows_the_whole_table_in_one_task(spark):
     df = read_table(spark, data_dir("sf0.01"), "readings", ["seq", "id", "ts"])
     out = watermarks.arrival_watermark(df, "seq", "ts", 1, block_rows=4000)
