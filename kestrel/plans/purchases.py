@@ -77,7 +77,11 @@ def purchase_report(spark: SparkSession, root: str) -> DataFrame:
     """
     bought = distinct_purchases(topic_messages(spark, root)).groupBy("items", F.substring("create_date", 1, 13).alias("hour"), "userid").agg(
         F.count(F.lit(1)).alias("n"))
-    return bought.rollup("items", "hour").agg(F.sum("n").alias("purchases"), F.count_distinct("userid").alias("buyers"))
+    # ``bought`` holds a buyer once per item and hour, so only the other levels need their buyers told apart.
+    buyers = F.when(F.grouping("userid") == 1, F.count(F.lit(1))).otherwise(1)
+    levels = bought.groupingSets([["items", "hour"], ["items", "userid"], ["userid"]], "items", "hour", "userid").agg(
+        F.grouping_id().alias("level"), F.sum("n").alias("purchases"), buyers.alias("buyers"))
+    return levels.groupBy("level", "items", "hour").agg(F.sum("purchases").alias("purchases"), F.sum("buyers").alias("buyers")).drop("level")
 
 
 PURCHASE_REPORT_SQL = f"""

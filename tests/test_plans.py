@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from kestrel.operators import running, watermarks
-from kestrel.plans import sensors
+from kestrel.plans import purchases, sensors
 from kestrel.plans.inputs import valid
 from kestrel.sources.tables import read_table
 from oracle import data_dir
@@ -50,3 +50,23 @@ def test_global_watermark_never_windows_the_whole_table_in_one_task(spark):
     assert "hashpartitioning(_arrival_block" in plan
     assert "BroadcastExchange" in plan or "BroadcastHashJoin" in plan
     assert out.where(F.col("wm").isNull()).count() == 1
+
+
+def test_purchase_report_does_not_shuffle_the_buyers_of_every_hour_again(spark):
+    plan = _plan(purchases.purchase_report(spark, data_dir("sf0.001")))
+    # Hourly rows leave the buyer behind; a distinct count would send every buyer of every hour once more.
+    assert "count(distinct" not in plan
+    assert [x for x in plan.splitlines() if "Expand [" in x and ", null, 1]" in x]
+
+
+def test_purchase_report_of_odd_messages(spark, tmp_path):
+    # Made-up purchases: one sent twice, one without item and date, and three that are no purchases.
+    texts = ["7\tPen\t2026-03-14 00:00:00\t\n", "7\tPen\t2026-03-14 00:00:00\t\n", "7\tPen\t2026-03-14 00:00:09\t\n",
+             "7\tPen\t2026-03-14 01:00:00\t\n", "8\tPen\t2026-03-14 00:10:00\t\n", "7\t\t\t\n", None, "", "x\tPen\t2026-03-14 00:00:00\t\n"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "msg_id LONG, message STRING").withColumn("received_at", F.timestamp_seconds("msg_id"))
+    rows.write.parquet(f"{tmp_path}/some/purchase_messages.parquet")
+    found = {tuple(x) for x in purchases.purchase_report(spark, f"{tmp_path}/some").select("items", "hour", "purchases", "buyers").collect()}
+    assert found == {("Pen", "2026-03-14 00", 3, 2), ("Pen", "2026-03-14 01", 1, 1), ("", "1970-01-01 00", 1, 1),
+                     ("Pen", None, 4, 2), ("", None, 1, 1), (None, None, 5, 2)}
+    rows.where("msg_id > 5").write.parquet(f"{tmp_path}/none/purchase_messages.parquet")
+    assert purchases.purchase_report(spark, f"{tmp_path}/none").count() == 0
